@@ -1,0 +1,186 @@
+"""Reference SQL for the jobs whose result SQL can state, written for DuckDB over the same tables
+(each registered as a view under its table name). Tests run both and compare the rows.
+
+The SQL is deliberately naive (a whole-table window, a plain self-join): it states what a job
+returns, not how the job computes it at scale.
+"""
+
+# One row per line place: copies of a place agree in every column.
+_PLACES = "SELECT DISTINCT file_id, \"offset\", line FROM {t}"
+
+# Words: maximal runs of characters other than space, tab, LF, CR and form feed.
+_WORDS = "unnest(regexp_extract_all(line, '[^ \\t\\n\\r\\f]+'))"
+
+# Valid 32-bit integers: optional sign, ASCII digits, in range.
+_INT = "CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') AND TRY_CAST({c} AS BIGINT) BETWEEN -2147483648 AND 2147483647 THEN TRY_CAST({c} AS BIGINT)::INTEGER END"
+
+_PROSE = _PLACES.format(t="prose_lines")
+_RECORDS = _PLACES.format(t="record_lines")
+_NUMBERS = f"SELECT file_id, \"offset\", line, {_INT.format(c='line')} AS value FROM ({_PLACES.format(t='number_lines')})"
+_TOKS = "regexp_extract_all(line, '[^ \\t\\n\\r\\f]+')"
+_SCORES = (
+    f"SELECT file_id, \"offset\", line, t[1] AS name, {_INT.format(c='t[2]')} AS score "
+    f"FROM (SELECT *, {_TOKS} AS t FROM ({_PLACES.format(t='score_lines')}))"
+)
+_VALID_SCORES = f"SELECT * FROM ({_SCORES}) WHERE score IS NOT NULL"
+_EDGE_FIELDS = f"SELECT file_id, \"offset\", line, string_split(rtrim(line, ' '), ' ') AS f FROM ({_PLACES.format(t='edge_lines')})"
+_EDGES = f"SELECT file_id, \"offset\", f[1] AS child, f[2] AS parent FROM ({_EDGE_FIELDS}) WHERE len(f) = 2 AND f[1] <> 'child'"
+_FEED = (
+    f"SELECT file_id, \"offset\", string_split(rtrim(line, ' '), ' ') AS f FROM "
+    f"(SELECT * FROM ({_PLACES.format(t='factory_lines')}) UNION ALL SELECT * FROM ({_PLACES.format(t='address_lines')})) "
+    "WHERE NOT contains(line, 'factoryname') AND NOT contains(line, 'address')"
+)
+_ROUTED = (
+    "SELECT file_id, \"offset\", CASE WHEN regexp_matches(f[1], '[^0-9]') THEN 'left' ELSE 'right' END AS side, "
+    "CASE WHEN regexp_matches(f[1], '[^0-9]') THEN f[2] ELSE f[1] END AS address_id, "
+    "CASE WHEN regexp_matches(f[1], '[^0-9]') THEN f[1] ELSE f[2] END AS name "
+    f"FROM ({_FEED}) WHERE len(f) = 2"
+)
+_FACTORIES = f"SELECT name AS factory, address_id FROM ({_ROUTED}) WHERE side = 'left'"
+_ADDRESSES = f"SELECT address_id, name AS address FROM ({_ROUTED}) WHERE side = 'right'"
+_LISTING = "SELECT DISTINCT * FROM landed_files"
+
+WORD_COUNT_SQL = f"SELECT word, count(*)::BIGINT AS n FROM (SELECT {_WORDS} AS word FROM ({_PROSE})) GROUP BY word"
+WORD_COUNT_PER_FILE_SQL = f"SELECT file_id, word, count(*)::BIGINT AS n FROM (SELECT file_id, {_WORDS} AS word FROM ({_PROSE})) GROUP BY file_id, word"
+WORD_FILE_FREQUENCY_SQL = f"SELECT word, count(DISTINCT file_id)::BIGINT AS files, count(*)::BIGINT AS n FROM (SELECT file_id, {_WORDS} AS word FROM ({_PROSE})) GROUP BY word"
+TOP_WORDS_SQL = f"SELECT row_number() OVER (ORDER BY n DESC, word)::INTEGER AS rank, word, n FROM ({WORD_COUNT_SQL}) ORDER BY n DESC, word LIMIT 100"
+LINE_TOKENS_SQL = (
+    f"SELECT file_id, \"offset\", (generate_subscripts(t, 1) - 1)::INTEGER AS position, unnest(t) AS word "
+    f"FROM (SELECT file_id, \"offset\", {_TOKS} AS t FROM ({_PROSE}))"
+)
+VOCABULARY_SUMMARY_SQL = (
+    f"SELECT count(*)::BIGINT AS lines, count(*) FILTER (WHERE line = '')::BIGINT AS empty_lines, "
+    f"count(*) FILTER (WHERE line <> '' AND len({_TOKS}) = 0)::BIGINT AS blank_lines, "
+    f"sum(len({_TOKS}))::BIGINT AS words, "
+    f"(SELECT count(DISTINCT w) FROM (SELECT {_WORDS} AS w FROM ({_PROSE})))::BIGINT AS distinct_words FROM ({_PROSE})"
+)
+EXPORT_TSV_SQL = f"SELECT word || chr(9) || n::VARCHAR AS line FROM ({WORD_COUNT_SQL})"
+
+DISTINCT_LINES_SQL = "SELECT DISTINCT line FROM record_lines"
+DISTINCT_LINES_PER_FILE_SQL = f"SELECT file_id, count(*)::BIGINT AS lines, count(DISTINCT line)::BIGINT AS distinct_lines FROM ({_RECORDS}) GROUP BY file_id"
+RANKED_DISTINCT_LINES_SQL = f"SELECT row_number() OVER (ORDER BY line)::BIGINT AS rank, line FROM ({DISTINCT_LINES_SQL})"
+REPEATED_LINES_SQL = f"SELECT line, count(*)::BIGINT AS occurrences FROM ({_RECORDS}) GROUP BY line HAVING count(*) >= 2"
+CROSS_FILE_LINES_SQL = "SELECT line, count(DISTINCT file_id)::BIGINT AS files FROM record_lines GROUP BY line HAVING count(DISTINCT file_id) >= 2"
+FIRST_OCCURRENCE_SQL = (
+    "SELECT line, arg_min(file_id, (first_listed, file_id, \"offset\")) AS file_id, "
+    "arg_min(\"offset\", (first_listed, file_id, \"offset\")) AS \"offset\" FROM "
+    "(SELECT r.*, o.first_listed FROM record_lines r LEFT JOIN "
+    "(SELECT file_id, min(listed_at) AS first_listed FROM landed_files WHERE dataset = 'records' GROUP BY file_id) o USING (file_id)) "
+    "GROUP BY line"
+)
+
+LOAD_NUMBERS_SQL = f"SELECT file_id, \"offset\", value FROM ({_NUMBERS}) WHERE value IS NOT NULL"
+NUMBER_REJECTS_SQL = f"SELECT file_id, \"offset\", line FROM ({_NUMBERS}) WHERE value IS NULL"
+RANKED_SORT_SQL = f"SELECT row_number() OVER (ORDER BY value)::BIGINT AS rank, value FROM ({LOAD_NUMBERS_SQL})"
+NUMBER_VALUE_COUNTS_SQL = f"SELECT value, count(*)::BIGINT AS n FROM ({LOAD_NUMBERS_SQL}) GROUP BY value"
+NUMBER_SUMMARY_SQL = (
+    f"SELECT count(value)::BIGINT AS valid, count(*) FILTER (WHERE value IS NULL)::BIGINT AS invalid, "
+    f"count(DISTINCT value)::BIGINT AS distinct_values, min(value) AS minimum, max(value) AS maximum, "
+    f"sum(value)::BIGINT AS total FROM ({_NUMBERS})"
+)
+RANGE_SHARDS_SQL = (
+    f"SELECT value, ((value::BIGINT - lo) // ((hi - lo) // 8 + 1))::INTEGER AS shard FROM ({LOAD_NUMBERS_SQL}), "
+    f"(SELECT min(value)::BIGINT AS lo, max(value)::BIGINT AS hi FROM ({LOAD_NUMBERS_SQL}))"
+)
+EQUAL_COUNT_SHARDS_SQL = (
+    f"SELECT value, ((rank - 1) * 8 // n)::INTEGER AS shard FROM "
+    f"(SELECT value, row_number() OVER (ORDER BY value) AS rank, count(*) OVER () AS n FROM ({LOAD_NUMBERS_SQL}))"
+)
+NUMBER_QUANTILES_SQL = (
+    f"SELECT p, value FROM (SELECT value, row_number() OVER (ORDER BY value) AS rank, count(*) OVER () AS n FROM ({LOAD_NUMBERS_SQL})), "
+    "(SELECT unnest([0.0, 0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99, 1.0])::DOUBLE AS p) "
+    "WHERE rank = greatest(1, ceil(p::DECIMAL(10,4) * n))"
+)
+
+LOAD_SCORES_SQL = f"SELECT file_id, \"offset\", name, score FROM ({_VALID_SCORES})"
+SCORE_REJECTS_SQL = f"SELECT file_id, \"offset\", line FROM ({_SCORES}) WHERE line <> '' AND score IS NULL"
+SCORE_AVERAGE_SQL = f"SELECT name, (sum(score)::BIGINT // count(*))::BIGINT AS average FROM ({_VALID_SCORES}) GROUP BY name"
+SCORE_SUMMARY_SQL = (
+    f"SELECT name, count(*)::BIGINT AS scores, sum(score)::BIGINT AS total, min(score) AS minimum, max(score) AS maximum, "
+    f"(sum(score)::BIGINT // count(*))::BIGINT AS average FROM ({_VALID_SCORES}) GROUP BY name"
+)
+SCORE_AVERAGE_RANKED_SQL = f"SELECT row_number() OVER (ORDER BY average DESC, name)::BIGINT AS rank, name, average FROM ({SCORE_AVERAGE_SQL})"
+SCORE_HISTOGRAM_SQL = f"SELECT (10 * floor(score / 10))::BIGINT AS band, count(*)::BIGINT AS n FROM ({_VALID_SCORES}) GROUP BY 1"
+
+LOAD_EDGES_SQL = _EDGES
+EDGE_DROPS_SQL = f"SELECT file_id, \"offset\", line FROM ({_EDGE_FIELDS}) WHERE NOT (len(f) = 2 AND f[1] <> 'child')"
+GRANDPARENTS_SQL = f"SELECT a.child AS grandchild, b.parent AS grandparent FROM ({_EDGES}) a JOIN ({_EDGES}) b ON a.parent = b.child"
+DISTINCT_GRANDPARENTS_SQL = f"SELECT grandchild, grandparent, count(*)::BIGINT AS paths FROM ({GRANDPARENTS_SQL}) GROUP BY ALL"
+GRANDCHILD_COUNTS_SQL = f"SELECT grandparent, count(DISTINCT grandchild)::BIGINT AS grandchildren FROM ({GRANDPARENTS_SQL}) GROUP BY grandparent"
+GREAT_GRANDPARENTS_SQL = (
+    f"SELECT a.child AS descendant, c.parent AS ancestor, count(*)::BIGINT AS paths FROM ({_EDGES}) a "
+    f"JOIN ({_EDGES}) b ON a.parent = b.child JOIN ({_EDGES}) c ON b.parent = c.child GROUP BY ALL"
+)
+PARENT_FAN_OUT_SQL = (
+    f"WITH e AS (SELECT DISTINCT child, parent FROM ({_EDGES})), p AS (SELECT child AS person FROM e UNION SELECT parent FROM e) "
+    "SELECT person, (SELECT count(*) FROM e WHERE e.parent = p.person)::BIGINT AS children, "
+    "(SELECT count(*) FROM e WHERE e.child = p.person)::BIGINT AS parents FROM p"
+)
+SIBLING_COUNTS_SQL = (
+    f"WITH e AS (SELECT DISTINCT child, parent FROM ({_EDGES})) "
+    "SELECT a.child, count(DISTINCT b.child) FILTER (WHERE b.child <> a.child)::BIGINT AS siblings "
+    "FROM e a JOIN e b ON a.parent = b.parent GROUP BY a.child"
+)
+ANCESTORS_SQL = (
+    f"WITH RECURSIVE e AS (SELECT DISTINCT child, parent FROM ({_EDGES})), "
+    "walk(person, ancestor, generations) USING KEY (person, ancestor) AS ("
+    "SELECT child, parent, 1 FROM e UNION "
+    "SELECT w.person, e.parent, w.generations + 1 FROM walk w JOIN e ON w.ancestor = e.child "
+    "LEFT JOIN recurring.walk r ON r.person = w.person AND r.ancestor = e.parent WHERE r.person IS NULL) "
+    "SELECT person, ancestor, min(generations)::INTEGER AS generations FROM walk GROUP BY ALL"
+)
+SELF_ANCESTORS_SQL = f"SELECT person, generations AS cycle FROM ({ANCESTORS_SQL}) WHERE person = ancestor"
+
+ROUTE_REGISTRY_LINES_SQL = _ROUTED
+FACTORY_ADDRESSES_SQL = f"SELECT factory, address FROM ({_FACTORIES}) JOIN ({_ADDRESSES}) USING (address_id)"
+FACTORIES_WITHOUT_ADDRESS_SQL = f"SELECT factory, address_id FROM ({_FACTORIES}) f WHERE address_id NOT IN (SELECT address_id FROM ({_ADDRESSES}))"
+FACTORY_ADDRESSES_LEFT_SQL = f"SELECT factory, address_id, address FROM ({_FACTORIES}) LEFT JOIN ({_ADDRESSES}) USING (address_id)"
+ADDRESS_ID_CONFLICTS_SQL = (
+    f"SELECT address_id, list_sort(list(DISTINCT address)) AS names FROM ({_ADDRESSES}) GROUP BY address_id HAVING count(DISTINCT address) >= 2"
+)
+FACTORIES_PER_ADDRESS_SQL = (
+    f"SELECT a.address_id, (SELECT count(*) FROM ({_FACTORIES}) f WHERE f.address_id = a.address_id)::BIGINT AS factories "
+    f"FROM (SELECT DISTINCT address_id FROM ({_ADDRESSES})) a"
+)
+
+CURRENT_LISTING_SQL = f"SELECT file_id, path, dataset, size_bytes, modified_at, listed_at FROM ({_LISTING})"
+LATE_FILES_SQL = (
+    "SELECT file_id, path, dataset, modified_at, listed_at, "
+    "((epoch_us(listed_at) - epoch_us(modified_at)) // 1000000)::BIGINT AS delay_seconds "
+    f"FROM ({_LISTING}) WHERE modified_at IS NOT NULL AND epoch_us(listed_at) - epoch_us(modified_at) > 86400000000"
+)
+DAILY_LANDING_STATS_SQL = (
+    "SELECT dataset, listed_at::DATE AS day, count(*)::BIGINT AS files, coalesce(sum(size_bytes), 0)::BIGINT AS bytes, "
+    f"count(*) FILTER (WHERE size_bytes IS NULL)::BIGINT AS unknown_sizes FROM ({_LISTING}) GROUP BY ALL"
+)
+_ALL_LINES = " UNION ALL ".join(
+    f"SELECT '{ds}' AS dataset, * FROM ({_PLACES.format(t=t)})"
+    for ds, t in [("prose", "prose_lines"), ("records", "record_lines"), ("numbers", "number_lines"), ("scores", "score_lines"),
+                  ("edges", "edge_lines"), ("factories", "factory_lines"), ("addresses", "address_lines")]
+)
+FILE_LINE_COUNTS_SQL = (
+    "SELECT f.file_id, f.dataset, coalesce(l.lines, 0)::BIGINT AS lines, coalesce(l.bytes, 0)::BIGINT AS bytes, "
+    "CASE WHEN f.size_bytes IS NULL THEN NULL ELSE coalesce(l.bytes, 0) = f.size_bytes END AS size_ok "
+    f"FROM ({_LISTING}) f LEFT JOIN (SELECT file_id, dataset, count(*) AS lines, sum(strlen(line) + 1) AS bytes FROM ({_ALL_LINES}) GROUP BY ALL) l "
+    "USING (file_id, dataset)"
+)
+FILE_TEXT_PROFILE_SQL = (
+    "SELECT f.file_id, coalesce(l.lines, 0)::BIGINT AS lines, coalesce(l.empty_lines, 0)::BIGINT AS empty_lines, "
+    "coalesce(l.words, 0)::BIGINT AS words, coalesce(l.bytes, 0)::BIGINT AS bytes, coalesce(l.longest, 0)::INTEGER AS longest, "
+    "CASE WHEN f.size_bytes IS NULL THEN NULL ELSE coalesce(l.bytes, 0) = f.size_bytes END AS size_ok "
+    f"FROM (SELECT * FROM ({_LISTING}) WHERE dataset = 'prose') f LEFT JOIN "
+    f"(SELECT file_id, count(*) AS lines, count(*) FILTER (WHERE line = '') AS empty_lines, sum(len({_TOKS})) AS words, "
+    f"sum(strlen(line) + 1) AS bytes, max(length(line)) AS longest FROM ({_PROSE}) GROUP BY file_id) l USING (file_id)"
+)
+
+_SUPPLEMENTARY = "len(regexp_extract_all({c}, '[\\x{{10000}}-\\x{{10FFFF}}]'))"
+TEXT_LENGTHS_SQL = (
+    f"SELECT file_id, \"offset\", length(line)::INTEGER AS code_points, "
+    f"(length(line) + {_SUPPLEMENTARY.format(c='line')})::INTEGER AS utf16_units, strlen(line)::INTEGER AS utf8_bytes FROM ({_PROSE})"
+)
+TEXT_OFFSETS_SQL = (
+    f"SELECT file_id, \"offset\", coalesce(length(p), -1)::INTEGER AS code_points, "
+    f"coalesce(length(p) + {_SUPPLEMENTARY.format(c='p')}, -1)::INTEGER AS utf16_units, coalesce(strlen(p), -1)::INTEGER AS utf8_bytes "
+    f"FROM (SELECT file_id, \"offset\", CASE WHEN contains(line, 'é') THEN split_part(line, 'é', 1) END AS p FROM ({_PROSE}))"
+)
+SORTED_LINES_SQL = f"SELECT row_number() OVER (ORDER BY line)::BIGINT AS position, line FROM ({_PROSE})"

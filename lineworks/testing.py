@@ -1,0 +1,63 @@
+"""Helpers to compare a job's rows with reference SQL run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import math
+import os
+from collections import Counter
+
+from pyspark.sql import DataFrame
+
+
+def duckdb_rows(sql: str, base: str) -> tuple[list[str], list[tuple]]:
+    """Runs ``sql`` in DuckDB with every Parquet table of ``base`` registered under its name."""
+    import duckdb
+
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in sorted(glob.glob(os.path.join(base, "*.parquet"))):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, decimal.Decimal):
+        return int(v) if v == v.to_integral_value() else float(v)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, bytearray):
+        return bytes(v)
+    return v
+
+
+def spark_rows(df: DataFrame) -> tuple[list[str], list[tuple]]:
+    return df.columns, [tuple(r) for r in df.collect()]
+
+
+def compare(df: DataFrame, sql: str, base: str) -> str | None:
+    """None when ``df`` and the SQL give the same columns and the same multiset of rows."""
+    s_cols, s_rows = spark_rows(df)
+    d_cols, d_rows = duckdb_rows(sql, base)
+    if [c.lower() for c in s_cols] != [c.lower() for c in d_cols]:
+        return f"columns differ: {s_cols} vs {d_cols}"
+    a = Counter(tuple(_norm(v) for v in r) for r in s_rows)
+    b = Counter(tuple(_norm(v) for v in r) for r in d_rows)
+    if a == b:
+        return None
+    extra, missing = a - b, b - a
+    return (
+        f"{len(s_rows)} rows vs {len(d_rows)}; only in job: {sum(extra.values())} e.g. {list(extra)[:3]}; "
+        f"only in SQL: {sum(missing.values())} e.g. {list(missing)[:3]}"
+    )
