@@ -64,6 +64,6 @@ def first_occurrence(spark: SparkSession, base: str) -> DataFrame:
     return first.select("line", F.col("m.file_id").alias("file_id"), F.col("m.offset").alias("offset"))
 
 
-def approx_distinct_lines(spark: SparkSession, base: str, rsd: float = 0.005) -> DataFrame:
-    """``distinct_lines``: HyperLogLog++ estimate of the number of distinct line values."""
-    return raw_lines(spark, base, RECORDS).agg(F.approx_count_distinct("line", rsd).cast("double").alias("distinct_lines"))
+def approx_distinct_lines(spark: SparkSession, base: str, lg_k: int = 16) -> DataFrame:
+    """``distinct_lines``: HyperLogLog estimate (2^lg_k registers, standard error 1.04 / 2^(lg_k/2), 0.4% by default) of the number of distinct line values."""
+    return raw_lines(spark, base, RECORDS).agg(F.hll_sketch_estimate(F.hll_sketch_agg("line", lg_k)).cast("double").alias("distinct_lines"))

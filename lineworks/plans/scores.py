@@ -84,7 +84,7 @@ def merged_score_partials(spark: SparkSession, base: str) -> DataFrame:
     return merge_avg_partials(score_partials(spark, base), ["name"], "total", "scores")
 
 
-def approx_score_name_count(spark: SparkSession, base: str, rsd: float = 0.005) -> DataFrame:
-    """``names``: HyperLogLog++ estimate of the distinct names with a valid score."""
+def approx_score_name_count(spark: SparkSession, base: str, lg_k: int = 16) -> DataFrame:
+    """``names``: HyperLogLog estimate (2^lg_k registers, standard error 1.04 / 2^(lg_k/2), 0.4% by default) of the distinct names with a valid score."""
     valid = parse_scores(raw_lines(spark, base, SCORES), "line")
-    return valid.agg(F.approx_count_distinct("name", rsd).cast("double").alias("names"))
+    return valid.agg(F.hll_sketch_estimate(F.hll_sketch_agg("name", lg_k)).cast("double").alias("names"))

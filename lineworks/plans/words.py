@@ -105,8 +105,8 @@ def vocabulary_summary(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def approx_distinct_words(spark: SparkSession, base: str, rsd: float = 0.005) -> DataFrame:
-    """``distinct_words``: HyperLogLog++ estimate of the number of distinct words.
+def approx_distinct_words(spark: SparkSession, base: str, lg_k: int = 16) -> DataFrame:
+    """``distinct_words``: HyperLogLog estimate (2^lg_k registers, standard error 1.04 / 2^(lg_k/2), 0.4% by default) of the number of distinct words.
 
     Each task keeps one sketch (a few tens of KB) and only sketches are shuffled. Copies of a
     line add no new words, so the raw lines are read without deduplication.
@@ -114,7 +114,7 @@ def approx_distinct_words(spark: SparkSession, base: str, rsd: float = 0.005) ->
     from lineworks.sources.tables import raw_lines
 
     toks = tokenize(raw_lines(spark, base, PROSE))
-    return toks.agg(F.approx_count_distinct("word", rsd).cast("double").alias("distinct_words"))
+    return toks.agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double").alias("distinct_words"))
 
 
 def approx_top_words(spark: SparkSession, base: str) -> DataFrame:
