@@ -17,14 +17,14 @@ from lineworks.operators import graph
 from lineworks.operators.joins import path_counts, two_hop_join, weighted_edges
 from lineworks.operators.parse import drop_header_rows, parse_pairs
 from lineworks.sources.sinks import tsv_sink_header, write_table
-from lineworks.sources.tables import lines
+from lineworks.sources.tables import raw_lines, unique_lines
 
 EDGES = "edge_lines"
 HEADER_CHILD = "child"
 
 
 def _edge_lines(spark: SparkSession, base: str) -> DataFrame:
-    return lines(spark, base, EDGES)
+    return raw_lines(spark, base, EDGES)
 
 
 def parse_edges(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -34,14 +34,14 @@ def parse_edges(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def load_edges(spark: SparkSession, base: str) -> DataFrame:
     """``file_id``, ``offset``, ``child``, ``parent`` for every kept line."""
-    return parse_edges(_edge_lines(spark, base), ("file_id", "offset"))
+    return unique_lines(parse_edges(_edge_lines(spark, base), ("file_id", "offset")))
 
 
 def edge_drops(spark: SparkSession, base: str) -> DataFrame:
     """``file_id``, ``offset``, ``line`` for every line the edge parser does not keep."""
     f = field_split("line")
     kept = (F.size(f) == 2) & (F.get(f, 0) != HEADER_CHILD)
-    return _edge_lines(spark, base).filter(~kept).select("file_id", "offset", "line")
+    return unique_lines(_edge_lines(spark, base).filter(~kept).select("file_id", "offset", "line"))
 
 
 def run_load_edges(spark: SparkSession, base: str, table: str) -> None:
@@ -49,7 +49,8 @@ def run_load_edges(spark: SparkSession, base: str, table: str) -> None:
 
 
 def edges(spark: SparkSession, base: str) -> DataFrame:
-    return parse_edges(_edge_lines(spark, base))
+    """Kept edges, one per kept line place: ``child``, ``parent``."""
+    return load_edges(spark, base).select("child", "parent")
 
 
 def grandparents(spark: SparkSession, base: str) -> DataFrame:

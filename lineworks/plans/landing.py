@@ -56,14 +56,13 @@ def daily_landing_stats(spark: SparkSession, base: str) -> DataFrame:
 def all_lines(spark: SparkSession, base: str) -> DataFrame:
     """The lines of every lines table with the ``dataset`` that names it, each place once."""
     parts = [raw_lines(spark, base, table).withColumn("dataset", F.lit(ds)) for ds, table in LINES_TABLES.items()]
-    return unique_lines(reduce(DataFrame.unionByName, parts))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def file_line_counts(spark: SparkSession, base: str) -> DataFrame:
     """``file_id``, ``dataset``, ``lines``, ``bytes`` and ``size_ok`` (bytes = listed size) per listed file."""
-    per_file = all_lines(spark, base).groupBy("file_id", "dataset").agg(
-        F.count(F.lit(1)).alias("lines"), F.sum(utf8_bytes("line").cast("long") + 1).alias("bytes")
-    )
+    widths = all_lines(spark, base).select("file_id", "offset", "dataset", (utf8_bytes("line").cast("long") + 1).alias("width"))
+    per_file = unique_lines(widths).groupBy("file_id", "dataset").agg(F.count(F.lit(1)).alias("lines"), F.sum("width").alias("bytes"))
     files = listing(spark, base).select("file_id", "dataset", "size_bytes")
     joined = files.join(per_file, ["file_id", "dataset"], "left")
     lines_n = F.coalesce("lines", F.lit(0)).cast("long")
@@ -77,13 +76,19 @@ def file_line_counts(spark: SparkSession, base: str) -> DataFrame:
 def file_text_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per listed prose file: ``lines``, ``empty_lines``, ``words``, ``bytes``, ``longest``
     (code points of its longest line) and ``size_ok``; files without lines give zeros."""
-    prose = unique_lines(raw_lines(spark, base, LINES_TABLES["prose"]))
-    per_file = prose.groupBy("file_id").agg(
+    measured = raw_lines(spark, base, LINES_TABLES["prose"]).select(
+        "file_id", "offset",
+        (F.col("line") == "").alias("empty"),
+        F.size(words("line")).alias("words"),
+        (utf8_bytes("line").cast("long") + 1).alias("width"),
+        code_points("line").alias("chars"),
+    )
+    per_file = unique_lines(measured).groupBy("file_id").agg(
         F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("line") == "", 1)).alias("empty_lines"),
-        F.sum(F.size(words("line"))).cast("long").alias("words"),
-        F.sum(utf8_bytes("line").cast("long") + 1).alias("bytes"),
-        F.max(code_points("line")).alias("longest"),
+        F.count(F.when(F.col("empty"), 1)).alias("empty_lines"),
+        F.sum("words").cast("long").alias("words"),
+        F.sum("width").alias("bytes"),
+        F.max("chars").alias("longest"),
     )
     files = listing(spark, base).filter(F.col("dataset") == "prose").select("file_id", "size_bytes")
     j = files.join(per_file, "file_id", "left")

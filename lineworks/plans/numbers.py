@@ -19,7 +19,7 @@ from lineworks.operators.ranking import (
 from lineworks.functions.text import int_or_null
 from lineworks.session import scratch_path
 from lineworks.sources.sinks import tsv_sink, write_table
-from lineworks.sources.tables import lines
+from lineworks.sources.tables import raw_lines, unique_lines
 
 NUMBERS = "number_lines"
 SHARDS = 8
@@ -29,12 +29,12 @@ APPROX_QUANTILES = (0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
 def load_numbers(spark: SparkSession, base: str) -> DataFrame:
     """``file_id``, ``offset``, ``value`` for every valid line."""
-    return parse_ints(lines(spark, base, NUMBERS), "line", ["file_id", "offset"])
+    return unique_lines(parse_ints(raw_lines(spark, base, NUMBERS), "line", ["file_id", "offset"]))
 
 
 def number_rejects(spark: SparkSession, base: str) -> DataFrame:
     """``file_id``, ``offset``, ``line`` for every line that is not a valid integer."""
-    return int_rejects(lines(spark, base, NUMBERS), "line")
+    return unique_lines(int_rejects(raw_lines(spark, base, NUMBERS), "line"))
 
 
 def run_load_numbers(spark: SparkSession, base: str, table: str, quarantine: str) -> None:
@@ -68,7 +68,7 @@ def number_value_counts(spark: SparkSession, base: str) -> DataFrame:
 def number_summary(spark: SparkSession, base: str) -> DataFrame:
     """One row: ``valid``, ``invalid``, ``distinct_values``, ``minimum``, ``maximum``, ``total`` (exact)."""
     v = int_or_null("line")
-    df = lines(spark, base, NUMBERS).select(v.alias("value"))
+    df = unique_lines(raw_lines(spark, base, NUMBERS).select("file_id", "offset", v.alias("value")))
     return df.agg(
         F.count("value").alias("valid"),
         F.count(F.when(F.col("value").isNull(), 1)).alias("invalid"),

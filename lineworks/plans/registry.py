@@ -15,22 +15,22 @@ from pyspark.sql import functions as F
 from lineworks.operators.joins import lookup_join
 from lineworks.operators.parse import drop_lines_containing, parse_pairs, route_records
 from lineworks.sources.sinks import tsv_sink
-from lineworks.sources.tables import lines
+from lineworks.sources.tables import raw_lines, unique_lines
 
 FEEDS = ("factory_lines", "address_lines")
 DROP_MARKERS = ("factoryname", "address")
 
 
 def feed(spark: SparkSession, base: str) -> DataFrame:
-    """Both tables' lines as one bag, each place once."""
-    return lines(spark, base, FEEDS[0]).unionByName(lines(spark, base, FEEDS[1]))
+    """Both tables' lines as one bag, copies included (routing deduplicates its output)."""
+    return raw_lines(spark, base, FEEDS[0]).unionByName(raw_lines(spark, base, FEEDS[1]))
 
 
 def route_feed(df: DataFrame) -> DataFrame:
-    """Kept lines as ``file_id``, ``offset``, ``side``, ``address_id``, ``name``."""
+    """Kept lines as ``file_id``, ``offset``, ``side``, ``address_id``, ``name``, each place once."""
     kept = drop_lines_containing(df, "line", DROP_MARKERS)
     pairs = parse_pairs(kept, "line", ("a", "b"), ["file_id", "offset"])
-    return route_records(pairs, "a", "b", ["file_id", "offset"]).withColumnRenamed("key", "address_id")
+    return unique_lines(route_records(pairs, "a", "b", ["file_id", "offset"]).withColumnRenamed("key", "address_id"))
 
 
 def route_registry_lines(spark: SparkSession, base: str) -> DataFrame:

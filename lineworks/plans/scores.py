@@ -15,19 +15,19 @@ from lineworks.operators.aggregate import int_avg_by_key, merge_avg_partials
 from lineworks.operators.parse import parse_scores, score_rejects as reject_scores
 from lineworks.operators.ranking import rank_distinct
 from lineworks.sources.sinks import tsv_sink, write_table
-from lineworks.sources.tables import lines, raw_lines
+from lineworks.sources.tables import raw_lines, unique_lines
 
 SCORES = "score_lines"
 
 
 def load_scores(spark: SparkSession, base: str) -> DataFrame:
     """``file_id``, ``offset``, ``name``, ``score`` for every valid line."""
-    return parse_scores(lines(spark, base, SCORES), "line", ["file_id", "offset"])
+    return unique_lines(parse_scores(raw_lines(spark, base, SCORES), "line", ["file_id", "offset"]))
 
 
 def score_rejects(spark: SparkSession, base: str) -> DataFrame:
     """``file_id``, ``offset``, ``line`` for every non-empty line that is not a valid score."""
-    return reject_scores(lines(spark, base, SCORES), "line")
+    return unique_lines(reject_scores(raw_lines(spark, base, SCORES), "line"))
 
 
 def run_load_scores(spark: SparkSession, base: str, table: str, quarantine: str) -> None:

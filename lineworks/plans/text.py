@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lineworks.functions.text import code_points, utf8_bytes, utf16_units
 from lineworks.operators.ranking import global_row_number
-from lineworks.sources.tables import lines
+from lineworks.sources.tables import lines, raw_lines, unique_lines
 
 PROSE = "prose_lines"
 NEEDLE = "é"  # LATIN SMALL LETTER E WITH ACUTE, as one code point
@@ -46,12 +46,12 @@ def text_offsets_of(df: DataFrame, needle: str, col: str = "line", keep: tuple[s
 
 def text_lengths(spark: SparkSession, base: str) -> DataFrame:
     """``file_id``, ``offset``, ``code_points``, ``utf16_units``, ``utf8_bytes`` per prose line."""
-    return text_lengths_of(lines(spark, base, PROSE))
+    return unique_lines(text_lengths_of(raw_lines(spark, base, PROSE)))
 
 
 def text_offsets(spark: SparkSession, base: str, needle: str = NEEDLE) -> DataFrame:
     """``file_id``, ``offset`` and the needle's first position in three units, per prose line."""
-    return text_offsets_of(lines(spark, base, PROSE), needle)
+    return unique_lines(text_offsets_of(raw_lines(spark, base, PROSE), needle))
 
 
 def sorted_lines(spark: SparkSession, base: str) -> DataFrame:

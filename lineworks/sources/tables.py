@@ -39,11 +39,14 @@ def raw_lines(spark: SparkSession, base: str, name: str) -> DataFrame:
 def unique_lines(df: DataFrame) -> DataFrame:
     """One row per line place: drops the loader's repeated (file_id, offset) rows.
 
-    Copies agree in every column, so keeping any one is exact. Planned as a hash aggregate on
-    the two keys with a map-side partial step, so copies that share a task never cross the
-    network.
+    ``df`` must keep ``file_id`` and ``offset``. Copies agree in every column, so any projection
+    or filter of a copy equals that of the original, and a plain ``distinct`` over the projected
+    row is exact. Jobs therefore parse, filter and narrow rows first and deduplicate afterwards,
+    so the long line text does not cross the network when the job only needs a few derived
+    values. ``distinct`` is a hash aggregate with a map-side partial step (keeping one copy by
+    key with ``first`` would force a sort-based aggregate on string data).
     """
-    return df.dropDuplicates(["file_id", "offset"])
+    return df.distinct()
 
 
 def lines(spark: SparkSession, base: str, name: str) -> DataFrame:
