@@ -93,19 +93,20 @@ def components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     nodes = e.select(F.col("child").alias("person")).unionByName(e.select(F.col("parent").alias("person"))).distinct()
     label = _frozen(nodes.withColumn("family", F.col("person")))
     for _ in range(max_rounds):
-        heard = und.join(label.withColumnRenamed("person", "b"), "b").select(F.col("a").alias("person"), "family")
-        spread = heard.unionByName(label).groupBy("person").agg(F.min("family").alias("family"))
+        heard = und.join(label.withColumnRenamed("person", "b"), "b").select(
+            F.col("a").alias("person"), "family", F.lit(None).cast("string").alias("own")
+        )
+        mine = label.select("person", "family", F.col("family").alias("own"))
+        # One aggregate gives both the smallest label heard and the person's current label.
+        spread = heard.unionByName(mine).groupBy("person").agg(F.min("family").alias("family"), F.max("own").alias("old"))
         hop = label.select(F.col("person").alias("family"), F.col("family").alias("jump"))
         jumped = spread.join(hop, "family", "left").select(
-            "person", F.least(F.col("family"), F.coalesce(F.col("jump"), F.col("family"))).alias("family")
-        )
-        compared = jumped.join(label.withColumnRenamed("family", "old"), "person").withColumn(
-            "moved", F.col("family") != F.col("old")
+            "person", "old", F.least(F.col("family"), F.coalesce(F.col("jump"), F.col("family"))).alias("family")
         )
-        compared = _frozen(compared)
-        if compared.filter("moved").isEmpty():
-            return compared.select("person", "family")
-        label = compared.select("person", "family")
+        jumped = _frozen(jumped.withColumn("moved", F.col("family") != F.col("old")))
+        label = jumped.select("person", "family")
+        if jumped.filter("moved").isEmpty():
+            break
     return label
 
 

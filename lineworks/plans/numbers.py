@@ -125,19 +125,11 @@ def write_sharded_sorted(values: DataFrame, out: str, col: str = "value", shards
 
 def read_sharded_sorted(spark: SparkSession, out: str) -> DataFrame:
     """Reads a sharded export back: ``shard``, ``position`` (1.. in file order), ``value``."""
-    from lineworks.sources.text import read_text_lines
-
-    placed = read_text_lines(spark, out).withColumn("shard", F.regexp_extract("path", r"/shard=(-?[0-9]+)/", 1).cast("int"))
-    placed = placed.withColumn("file", F.regexp_extract("path", r"([^/]+)$", 1))
-    # Files of one shard in name order, lines of one file in byte order.
-    counts = placed.groupBy("shard", "file").agg(F.count(F.lit(1)).alias("k"))
-    before = Window.partitionBy("shard").orderBy("file").rowsBetween(Window.unboundedPreceding, -1)
-    counts = counts.withColumn("file_base", F.coalesce(F.sum("k").over(before), F.lit(0))).drop("k")
-    in_file = Window.partitionBy("shard", "file").orderBy("offset")
-    out_df = placed.join(counts, ["shard", "file"]).select(
-        "shard", (F.col("file_base") + F.row_number().over(in_file)).cast("long").alias("position"), F.col("line").cast("int").alias("value")
-    )
-    return out_df
+    from lineworks.sources.text import read_text_positions
+
+    shard = F.regexp_extract(F.col("path"), r"/shard=(-?[0-9]+)/", 1).cast("int")
+    placed = read_text_positions(spark, out, shard)
+    return placed.select(F.col("group").alias("shard"), "position", F.col("line").cast("int").alias("value"))
 
 
 def sharded_sorted_export(spark: SparkSession, base: str) -> DataFrame:

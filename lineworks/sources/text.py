@@ -93,3 +93,31 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str], root: str |
     if root is not None:
         out = out.withColumn("path", relative_path(F.col("path"), root))
     return out
+
+
+def read_text_positions(spark: SparkSession, path: str, group: Column | None = None) -> DataFrame:
+    """Lines of every file under ``path`` numbered in reading order: ``path``, ``group``,
+    ``position`` (1.. within the group, files of a group taken in name order) and ``line``.
+
+    ``group`` is computed from the plain ``path`` column (for example a partition folder); by
+    default each file is its own group. ``monotonically_increasing_id`` counts consecutively
+    within a task, so a line's number inside its split is its id minus the split's smallest id;
+    only one row per split is aggregated and windowed, never the lines themselves.
+    """
+    scan = (
+        spark.read.option("recursiveFileLookup", "true")
+        .text(path)
+        .select(
+            F.col("value").alias("line"),
+            decoded_path(F.col("_metadata.file_path")).alias("path"),
+            F.col("_metadata.file_block_start").alias("split"),
+        )
+        .withColumn("seq", F.monotonically_increasing_id())
+    )
+    scan = scan.withColumn("group", group if group is not None else F.col("path"))
+    splits = scan.groupBy("group", "path", "split").agg(F.count(F.lit(1)).alias("k"), F.min("seq").alias("first_seq"))
+    before = Window.partitionBy("group").orderBy("path", "split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("base", F.coalesce(F.sum("k").over(before), F.lit(0))).drop("k")
+    return scan.join(splits, ["group", "path", "split"]).select(
+        "path", "group", (F.col("base") + F.col("seq") - F.col("first_seq") + 1).alias("position"), "line"
+    )

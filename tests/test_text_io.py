@@ -63,3 +63,24 @@ def test_sharded_sorted_export(spark, tmp_path):
     assert [r.value for r in back] == sorted(values)
     for prev, cur in zip(back, back[1:]):
         assert cur.position == (prev.position + 1 if cur.shard == prev.shard else 1)
+
+
+def test_positions_across_splits_and_files(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from lineworks.sources.text import read_text_positions
+
+    root = tmp_path / "p"
+    (root / "g=1").mkdir(parents=True)
+    first = [f"a{i:05d}" for i in range(15000)]
+    second = [f"b{i}" for i in range(10)]
+    (root / "g=1" / "part-0.txt").write_text("".join(x + "\n" for x in first))
+    (root / "g=1" / "part-1.txt").write_text("".join(x + "\n" for x in second))
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "32768")
+    try:
+        group = F.regexp_extract(F.col("path"), r"/g=([0-9]+)/", 1)
+        got = sorted((r.position, r.line) for r in read_text_positions(spark, str(root), group).collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == list(enumerate(first + second, start=1))
