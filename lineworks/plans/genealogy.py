@@ -103,6 +103,11 @@ def family_components(spark: SparkSession, base: str) -> DataFrame:
     return graph.components(edges(spark, base))
 
 
+def family_sizes(spark: SparkSession, base: str) -> DataFrame:
+    """``family``, ``persons``: the size of every family of ``family_components``."""
+    return family_components(spark, base).groupBy("family").agg(F.count(F.lit(1)).alias("persons"))
+
+
 def sibling_counts(spark: SparkSession, base: str) -> DataFrame:
     """``child``, ``siblings``: exact counts of distinct persons sharing a parent."""
     return graph.sibling_counts(edges(spark, base))

@@ -43,6 +43,9 @@ _LISTING = "SELECT DISTINCT * FROM landed_files"
 WORD_COUNT_SQL = f"SELECT word, count(*)::BIGINT AS n FROM (SELECT {_WORDS} AS word FROM ({_PROSE})) GROUP BY word"
 WORD_COUNT_PER_FILE_SQL = f"SELECT file_id, word, count(*)::BIGINT AS n FROM (SELECT file_id, {_WORDS} AS word FROM ({_PROSE})) GROUP BY file_id, word"
 WORD_FILE_FREQUENCY_SQL = f"SELECT word, count(DISTINCT file_id)::BIGINT AS files, count(*)::BIGINT AS n FROM (SELECT file_id, {_WORDS} AS word FROM ({_PROSE})) GROUP BY word"
+WORD_LENGTH_HISTOGRAM_SQL = (
+    f"SELECT length(word)::INTEGER AS length, sum(n)::BIGINT AS words, count(*)::BIGINT AS distinct_words FROM ({WORD_COUNT_SQL}) GROUP BY 1"
+)
 TOP_WORDS_SQL = f"SELECT row_number() OVER (ORDER BY n DESC, word)::INTEGER AS rank, word, n FROM ({WORD_COUNT_SQL}) ORDER BY n DESC, word LIMIT 100"
 LINE_TOKENS_SQL = (
     f"SELECT file_id, \"offset\", (generate_subscripts(t, 1) - 1)::INTEGER AS position, unnest(t) AS word "
@@ -100,6 +103,10 @@ SCORE_SUMMARY_SQL = (
     f"(sum(score)::BIGINT // count(*))::BIGINT AS average FROM ({_VALID_SCORES}) GROUP BY name"
 )
 SCORE_AVERAGE_RANKED_SQL = f"SELECT row_number() OVER (ORDER BY average DESC, name)::BIGINT AS rank, name, average FROM ({SCORE_AVERAGE_SQL})"
+SCORE_MEDIAN_SQL = (
+    f"SELECT name, score AS median FROM (SELECT name, score, row_number() OVER (PARTITION BY name ORDER BY score) AS r, "
+    f"count(*) OVER (PARTITION BY name) AS n FROM ({_VALID_SCORES})) WHERE r = greatest(1, ceil(n / 2))"
+)
 SCORE_HISTOGRAM_SQL = f"SELECT (10 * floor(score / 10))::BIGINT AS band, count(*)::BIGINT AS n FROM ({_VALID_SCORES}) GROUP BY 1"
 
 LOAD_EDGES_SQL = _EDGES

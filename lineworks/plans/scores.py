@@ -8,7 +8,7 @@ averages of averages), so the result does not depend on how lines are spread ove
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineworks.operators.aggregate import int_avg_by_key, merge_avg_partials
@@ -84,6 +84,24 @@ def merged_score_partials(spark: SparkSession, base: str) -> DataFrame:
     return merge_avg_partials(score_partials(spark, base), ["name"], "total", "scores")
 
 
+def score_median(spark: SparkSession, base: str) -> DataFrame:
+    """``name``, ``median``: each name's valid score at rank ceil(n / 2) in ascending order.
+
+    Lines are first counted per (name, score), a map-side-combined aggregate, so a name that
+    holds a large share of all lines reaches the window as one row per distinct score, never
+    as all of its lines.
+    """
+    counts = load_scores(spark, base).groupBy("name", "score").agg(F.count(F.lit(1)).alias("k"))
+    upto = Window.partitionBy("name").orderBy("score").rowsBetween(Window.unboundedPreceding, 0)
+    whole = Window.partitionBy("name")
+    ranked = counts.select(
+        "name", "score", F.sum("k").over(upto).alias("upto"), (F.sum("k").over(upto) - F.col("k")).alias("below"),
+        F.sum("k").over(whole).alias("n"),
+    )
+    target = F.greatest(F.lit(1), F.ceil(F.col("n") / 2))
+    return ranked.filter((F.col("below") < target) & (target <= F.col("upto"))).select("name", F.col("score").alias("median"))
+
+
 def approx_score_name_count(spark: SparkSession, base: str, lg_k: int = 16) -> DataFrame:
     """``names``: HyperLogLog estimate (2^lg_k registers, standard error 1.04 / 2^(lg_k/2), 0.4% by default) of the distinct names with a valid score."""
     valid = parse_scores(raw_lines(spark, base, SCORES), "line")

@@ -71,6 +71,16 @@ def word_file_frequency(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def word_length_histogram(spark: SparkSession, base: str) -> DataFrame:
+    """``length`` (code points), ``words`` (occurrences), ``distinct_words`` per word length."""
+    from lineworks.functions.text import code_points
+
+    counts = word_count(spark, base)
+    return counts.groupBy(code_points("word").alias("length")).agg(
+        F.sum("n").alias("words"), F.count(F.lit(1)).alias("distinct_words")
+    )
+
+
 def top_words(spark: SparkSession, base: str, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words: ``rank`` (1..k), ``word``, ``n``; ties broken by word bytes.
 

@@ -79,3 +79,16 @@ def test_sibling_counts(spark, monkeypatch, subset_parents):
     expected = {c: len(set().union(*(kids[p] for p in ps)) - {c}) for c, ps in parents.items()}
     got = {r.child: r.siblings for r in graph.sibling_counts(edges_df(spark)).collect()}
     assert got == expected
+
+
+def test_family_sizes_match_components(spark, tmp_base):
+    from collections import Counter
+
+    from lineworks.plans import genealogy
+    from tests.helpers import write_empty_tables, write_lines_table
+
+    write_empty_tables(spark, tmp_base)
+    write_lines_table(spark, tmp_base, "edge_lines", ["child parent\n" + "".join(f"{c} {p}\n" for c, p in EDGES)])
+    families = Counter(r.family for r in genealogy.family_components(spark, tmp_base).collect())
+    assert {r.family: r.persons for r in genealogy.family_sizes(spark, tmp_base).collect()} == dict(families)
+    assert sum(families.values()) == len({n for e in EDGES for n in e})

@@ -12,6 +12,7 @@ CASES = [
     (words.word_count_per_file, ref.WORD_COUNT_PER_FILE_SQL),
     (words.word_file_frequency, ref.WORD_FILE_FREQUENCY_SQL),
     (words.top_words, ref.TOP_WORDS_SQL),
+    (words.word_length_histogram, ref.WORD_LENGTH_HISTOGRAM_SQL),
     (words.line_tokens, ref.LINE_TOKENS_SQL),
     (words.vocabulary_summary, ref.VOCABULARY_SUMMARY_SQL),
     (words.export_tsv, ref.EXPORT_TSV_SQL),
@@ -35,6 +36,7 @@ CASES = [
     (scores.score_summary, ref.SCORE_SUMMARY_SQL),
     (scores.score_average_ranked, ref.SCORE_AVERAGE_RANKED_SQL),
     (scores.score_histogram, ref.SCORE_HISTOGRAM_SQL),
+    (scores.score_median, ref.SCORE_MEDIAN_SQL),
     (scores.merged_score_partials, ref.SCORE_AVERAGE_SQL),
     (genealogy.load_edges, ref.LOAD_EDGES_SQL),
     (genealogy.edge_drops, ref.EDGE_DROPS_SQL),
