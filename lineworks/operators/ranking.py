@@ -165,3 +165,13 @@ def range_shards(values: DataFrame, col: str, shards: int, lo: int | None = None
     raw = F.expr(f"(cast(`{col}` as bigint) - ({int(lo)})) div {width}")
     shard = F.when(F.col(col).isNull(), F.lit(None)).otherwise(F.least(F.greatest(raw, F.lit(0)), F.lit(shards - 1)))
     return values.select(col, shard.cast("int").alias("shard"))
+
+
+def sort_numbers(df: DataFrame, col: str) -> DataFrame:
+    """Ascending numeric sort keeping duplicates (a range-partitioned global sort)."""
+    return df.orderBy(F.col(col).asc())
+
+
+def sort_by_key(df: DataFrame, *cols: str) -> DataFrame:
+    """Orders rows by the unsigned UTF-8 bytes of string keys ('10' < '9' < 'B' < 'a' < 'é')."""
+    return df.orderBy(*[F.col(c).asc() for c in cols])

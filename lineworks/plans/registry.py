@@ -26,11 +26,16 @@ def feed(spark: SparkSession, base: str) -> DataFrame:
     return raw_lines(spark, base, FEEDS[0]).unionByName(raw_lines(spark, base, FEEDS[1]))
 
 
+def route_lines(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Kept lines of a mixed feed as ``keep`` columns, ``side``, ``address_id`` and ``name``."""
+    kept = drop_lines_containing(df, "line", DROP_MARKERS)
+    pairs = parse_pairs(kept, "line", ("a", "b"), list(keep))
+    return route_records(pairs, "a", "b", list(keep)).withColumnRenamed("key", "address_id")
+
+
 def route_feed(df: DataFrame) -> DataFrame:
     """Kept lines as ``file_id``, ``offset``, ``side``, ``address_id``, ``name``, each place once."""
-    kept = drop_lines_containing(df, "line", DROP_MARKERS)
-    pairs = parse_pairs(kept, "line", ("a", "b"), ["file_id", "offset"])
-    return unique_lines(route_records(pairs, "a", "b", ["file_id", "offset"]).withColumnRenamed("key", "address_id"))
+    return unique_lines(route_lines(df, ("file_id", "offset")))
 
 
 def route_registry_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -22,10 +22,10 @@ def base(spark, tmp_base):
 
 def test_word_count(spark, base):
     # Delimiters are space, tab, LF, CR and form feed; vertical tab and no-break space are word characters.
-    write_lines_table(spark, base, "prose_lines", ["to be\tor  not\n\n to be,\n", "To\fbe\r\nx\u000by p q"])
+    write_lines_table(spark, base, "prose_lines", ["to be\tor  not\n\n to be,\n", "To\fbe\r\nx\u000by p\u00a0q"])
     got = rows(words.word_count(spark, base))
     assert got == Counter({("To", 1): 1, ("be", 2): 1, ("be,", 1): 1, ("not", 1): 1, ("or", 1): 1,
-                           ("p q", 1): 1, ("to", 2): 1, ("x\u000by", 1): 1})
+                           ("p\u00a0q", 1): 1, ("to", 2): 1, ("x\u000by", 1): 1})
 
 
 def test_word_count_file_is_sorted_tsv(spark, base, tmp_path):
