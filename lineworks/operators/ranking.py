@@ -8,8 +8,8 @@ checkpointed, which freezes the assignment of keys to partitions, then:
 1. the per-partition row totals (one small row per partition) become partition offsets;
 2. inside each partition a running sum gives every key ``start``, the number of rows with a
    smaller key;
-3. rows are re-expanded from ``(start, n)``. Keys with a very large ``n`` are first cut into
-   fixed-size chunks that are spread over the cluster, so no task expands a hot key alone.
+3. rows are re-expanded from ``(start, n)`` in fixed-size chunks dealt over all tasks, so no
+   task expands a hot key, or a run of heavy keys, alone.
 
 Ties take consecutive numbers, so the key at every rank is fully determined.
 """
@@ -23,8 +23,8 @@ from pyspark.sql import functions as F
 
 from lineworks.session import ensure_checkpoint_dir, shuffle_partitions
 
-# Keys repeated more often than this are expanded chunk by chunk on many tasks.
-EXPAND_CHUNK = 1 << 20
+# Copies of one key are produced in chunks of at most this many rows, spread over all tasks.
+EXPAND_CHUNK = 1 << 16
 
 
 def _cols(order: Sequence[str | Column]) -> list[Column]:
@@ -59,30 +59,26 @@ def ranked_counts(counts: DataFrame, order: Sequence[str | Column], weight: str
 def expand(df: DataFrame, start: str, count: str, alias: str = "rank") -> DataFrame:
     """Repeats each row ``count`` times, numbering the copies ``start + 1 .. start + count``.
 
-    Rows with a huge ``count`` are cut into chunks of ``EXPAND_CHUNK`` that are redistributed
-    before expansion, so the output of one hot key is produced by many tasks.
+    Counts are cut into chunks of at most ``EXPAND_CHUNK`` copies and the chunks are dealt
+    round-robin over the cluster before expansion. Range partitions hold equal numbers of keys,
+    not of rows, so without this a task holding many heavy keys would produce most of the
+    output; with it every task produces about the same number of rows.
     """
     spark = df.sparkSession
     keep = [c for c in df.columns if c not in (start, count)]
-    small = df.filter(F.col(count) <= EXPAND_CHUNK).select(
-        *keep, F.explode(F.sequence(F.col(start) + 1, F.col(start) + F.col(count))).alias(alias)
-    )
     chunk = F.lit(EXPAND_CHUNK).cast("long")
-    big = (
-        df.filter(F.col(count) > EXPAND_CHUNK)
-        .select(*keep, start, count, F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(`{count}` - 1) div {EXPAND_CHUNK}"))).alias("_k"))
-        .repartition(shuffle_partitions(spark))
-        .select(
-            *keep,
-            F.explode(
-                F.sequence(
-                    F.col(start) + F.col("_k") * chunk + 1,
-                    F.least(F.col(start) + (F.col("_k") + 1) * chunk, F.col(start) + F.col(count)),
-                )
-            ).alias(alias),
-        )
+    chunks = df.select(
+        *keep, start, count, F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(`{count}` - 1) div {EXPAND_CHUNK}"))).alias("_k")
+    ).repartition(shuffle_partitions(spark))
+    return chunks.select(
+        *keep,
+        F.explode(
+            F.sequence(
+                F.col(start) + F.col("_k") * chunk + 1,
+                F.least(F.col(start) + (F.col("_k") + 1) * chunk, F.col(start) + F.col(count)),
+            )
+        ).alias(alias),
     )
-    return small.unionByName(big)
 
 
 def replicate(df: DataFrame, count: str) -> DataFrame:
