@@ -7,9 +7,9 @@ restarting it with the same checkpoint folder resumes exactly after the last com
 * File order: the source takes new files in modification-time order. ``maxFileAge`` is set far
   beyond any landing delay, so a file listed days after it was written is still taken.
 * Running totals are kept by Spark's state store as sums and counts (never averages). Each
-  micro-batch's changed keys are written to a changelog table under ``batch=<id>``; a replayed
-  batch overwrites its own folder, so the table is exact after any restart. The current value
-  of a key is its row from the highest batch.
+  micro-batch's changed keys are appended to a changelog table under ``batch=<id>``; a replayed
+  batch can only repeat identical rows of the same batch, so the table is exact after any
+  restart. The current value of a key is its row from the highest batch.
 * Distinct lines use the stateful ``dropDuplicates`` and the file sink, which commits each
   batch's files in its own log, so every value is appended once.
 """
@@ -42,8 +42,12 @@ def landing_stream(spark: SparkSession, folder: str, files_per_trigger: int | No
 
 
 def _changelog_writer(table: str):
+    """Appends a micro-batch's changed rows under ``batch=<id>``. A batch replayed after a
+    failure recomputes exactly the same rows from the same input and prior state, so a second
+    copy only repeats identical values for that batch and nothing is ever deleted."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table.rstrip('/')}/batch={batch_id}")
+        batch.write.mode("append").parquet(f"{table.rstrip('/')}/batch={batch_id}")
 
     return write
 
