@@ -6,7 +6,7 @@ range; invalid lines are set aside with their place instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.operators.parse import int_rejects, parse_ints
@@ -17,8 +17,9 @@ from lineworks.operators.ranking import (
     range_shards as range_split,
 )
 from lineworks.functions.text import int_or_null
-from lineworks.session import scratch_path
+from lineworks.session import scratch_path, shuffle_partitions
 from lineworks.sources.sinks import tsv_sink, write_table
+from lineworks.sources.text import read_text_positions
 from lineworks.sources.tables import raw_lines, unique_lines
 
 NUMBERS = "number_lines"
@@ -116,8 +117,6 @@ def write_sharded_sorted(values: DataFrame, out: str, col: str = "value", shards
     order give all values ascending. The tie-breaker spreads a hot value over many tasks.
     """
     spark = values.sparkSession
-    from lineworks.session import shuffle_partitions
-
     tagged = range_split(values, col, shards).withColumn("_tie", F.xxhash64(F.monotonically_increasing_id()))
     laid = tagged.repartitionByRange(shuffle_partitions(spark), "shard", col, "_tie").sortWithinPartitions("shard", col, "_tie")
     laid.select("shard", F.col(col).cast("string").alias("value")).write.mode("errorifexists").partitionBy("shard").text(out)
@@ -125,8 +124,6 @@ def write_sharded_sorted(values: DataFrame, out: str, col: str = "value", shards
 
 def read_sharded_sorted(spark: SparkSession, out: str) -> DataFrame:
     """Reads a sharded export back: ``shard``, ``position`` (1.. in file order), ``value``."""
-    from lineworks.sources.text import read_text_positions
-
     shard = F.regexp_extract(F.col("path"), r"/shard=(-?[0-9]+)/", 1).cast("int")
     placed = read_text_positions(spark, out, shard)
     return placed.select(F.col("group").alias("shard"), "position", F.col("line").cast("int").alias("value"))

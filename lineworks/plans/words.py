@@ -9,12 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lineworks.functions.text import words
+from lineworks.functions.text import code_points, words
 from lineworks.operators.aggregate import sum_by_key, word_count as count_words
 from lineworks.operators.parse import tokenize, tokenize_with_position
 from lineworks.session import scratch_path
 from lineworks.sources.sinks import tsv_sink
-from lineworks.sources.tables import lines
+from lineworks.sources.tables import lines, raw_lines
 
 PROSE = "prose_lines"
 
@@ -73,8 +73,6 @@ def word_file_frequency(spark: SparkSession, base: str) -> DataFrame:
 
 def word_length_histogram(spark: SparkSession, base: str) -> DataFrame:
     """``length`` (code points), ``words`` (occurrences), ``distinct_words`` per word length."""
-    from lineworks.functions.text import code_points
-
     counts = word_count(spark, base)
     return counts.groupBy(code_points("word").alias("length")).agg(
         F.sum("n").alias("words"), F.count(F.lit(1)).alias("distinct_words")
@@ -121,8 +119,6 @@ def approx_distinct_words(spark: SparkSession, base: str, lg_k: int = 16) -> Dat
     Each task keeps one sketch (a few tens of KB) and only sketches are shuffled. Copies of a
     line add no new words, so the raw lines are read without deduplication.
     """
-    from lineworks.sources.tables import raw_lines
-
     toks = tokenize(raw_lines(spark, base, PROSE))
     return toks.agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", lg_k)).cast("double").alias("distinct_words"))
 

@@ -1,7 +1,6 @@
 """Single-operator cases: parsers, Unicode measures, byte order, range shards."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from lineworks.operators.parse import int_rejects, pair_rejects, parse_ints, parse_pairs, parse_scores, score_rejects
 from lineworks.operators.ranking import range_shards
