@@ -22,7 +22,7 @@ from decimal import ROUND_CEILING, Decimal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lineworks.session import ensure_checkpoint_dir, shuffle_partitions
+from lineworks.session import ensure_checkpoint_dir
 
 # Copies of one key are produced in chunks of at most this many rows, spread over all tasks.
 EXPAND_CHUNK = 1 << 16
@@ -40,8 +40,10 @@ def ranked_counts(counts: DataFrame, order: Sequence[str | Column], weight: str
     """
     spark = counts.sparkSession
     ensure_checkpoint_dir(spark)
+    # No fixed count: adaptive execution merges adjacent ranges to its target size, and merged
+    # ranges stay contiguous, so partition ids still follow key order.
     parts = (
-        counts.repartitionByRange(shuffle_partitions(spark), *_cols(order))
+        counts.repartitionByRange(*_cols(order))
         .withColumn("_part", F.spark_partition_id())
         # Freezes which keys landed in which range: a recomputation could sample new bounds.
         .checkpoint(eager=True)
@@ -60,17 +62,16 @@ def ranked_counts(counts: DataFrame, order: Sequence[str | Column], weight: str
 def expand(df: DataFrame, start: str, count: str, alias: str = "rank") -> DataFrame:
     """Repeats each row ``count`` times, numbering the copies ``start + 1 .. start + count``.
 
-    Counts are cut into chunks of at most ``EXPAND_CHUNK`` copies and the chunks are dealt
-    round-robin over the cluster before expansion. Range partitions hold equal numbers of keys,
+    Counts are cut into chunks of at most ``EXPAND_CHUNK`` copies and the chunks are spread
+    over the cluster by a hash of (start, chunk) before expansion. Range partitions hold equal numbers of keys,
     not of rows, so without this a task holding many heavy keys would produce most of the
     output; with it every task produces about the same number of rows.
     """
-    spark = df.sparkSession
     keep = [c for c in df.columns if c not in (start, count)]
     chunk = F.lit(EXPAND_CHUNK).cast("long")
     chunks = df.select(
         *keep, start, count, F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(`{count}` - 1) div {EXPAND_CHUNK}"))).alias("_k")
-    ).repartition(shuffle_partitions(spark))
+    ).repartition(F.col(start), F.col("_k"))
     return chunks.select(
         *keep,
         F.explode(

@@ -17,7 +17,7 @@ from lineworks.operators.ranking import (
     range_shards as range_split,
 )
 from lineworks.functions.text import int_or_null
-from lineworks.session import scratch_path, shuffle_partitions
+from lineworks.session import scratch_path
 from lineworks.sources.sinks import tsv_sink, write_table
 from lineworks.sources.text import read_text_positions
 from lineworks.sources.tables import raw_lines, unique_lines
@@ -116,9 +116,8 @@ def write_sharded_sorted(values: DataFrame, out: str, col: str = "value", shards
     range order, so the files of a shard read in name order are sorted, and shards 0..k-1 in
     order give all values ascending. The tie-breaker spreads a hot value over many tasks.
     """
-    spark = values.sparkSession
     tagged = range_split(values, col, shards).withColumn("_tie", F.xxhash64(F.monotonically_increasing_id()))
-    laid = tagged.repartitionByRange(shuffle_partitions(spark), "shard", col, "_tie").sortWithinPartitions("shard", col, "_tie")
+    laid = tagged.repartitionByRange("shard", col, "_tie").sortWithinPartitions("shard", col, "_tie")
     laid.select("shard", F.col(col).cast("string").alias("value")).write.mode("errorifexists").partitionBy("shard").text(out)
 
 

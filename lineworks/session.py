@@ -57,8 +57,3 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder under the shared checkpoint folder, for one job's output."""
     root = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The session's shuffle partition count, used to size range partitionings."""
-    return max(1, int(spark.conf.get("spark.sql.shuffle.partitions", "200")))

@@ -52,6 +52,24 @@ def _changelog_writer(table: str):
     return write
 
 
+def state_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """The session a stateful query is built in.
+
+    A stateful query fixes its number of state partitions at its first start (later restarts
+    read it from the checkpoint). With ``state_partitions`` the query is built in a child
+    session that copies the caller's settings and overrides only that number, leaving the
+    caller's session unchanged.
+    """
+    if state_partitions is None:
+        return spark
+    child = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and child.conf.isModifiable(key) and child.conf.get(key, None) != value:
+            child.conf.set(key, value)
+    child.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return child
+
+
 def _start(frame: DataFrame, checkpoint: str, available_now: bool, **sink) -> StreamingQuery:
     writer = frame.writeStream.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -60,9 +78,11 @@ def _start(frame: DataFrame, checkpoint: str, available_now: bool, **sink) -> St
     return writer.outputMode("append").format("parquet").option("path", sink["path"]).start()
 
 
-def start_word_count(spark: SparkSession, landing: str, totals: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_word_count(
+    spark: SparkSession, landing: str, totals: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keeps running word totals; each batch writes its changed words to the ``totals`` changelog."""
-    counts = landing_stream(spark, landing).select(F.explode(words("line")).alias("word")).groupBy("word").agg(
+    counts = landing_stream(state_session(spark, state_partitions), landing).select(F.explode(words("line")).alias("word")).groupBy("word").agg(
         F.count(F.lit(1)).alias("n")
     )
     return _start(counts, checkpoint, available_now, foreach_batch=_changelog_writer(totals))
@@ -80,15 +100,19 @@ def word_totals(spark: SparkSession, totals: str) -> DataFrame:
     return latest(spark, totals, "word", ["n"])
 
 
-def start_distinct_lines(spark: SparkSession, landing: str, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_distinct_lines(
+    spark: SparkSession, landing: str, out: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None
+) -> StreamingQuery:
     """Appends each line value to ``out`` in the batch where it is first seen, once."""
-    firsts = landing_stream(spark, landing).select("line").dropDuplicates(["line"])
+    firsts = landing_stream(state_session(spark, state_partitions), landing).select("line").dropDuplicates(["line"])
     return _start(firsts, checkpoint, available_now, path=out)
 
 
-def start_score_totals(spark: SparkSession, landing: str, totals: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_score_totals(
+    spark: SparkSession, landing: str, totals: str, checkpoint: str, available_now: bool = True, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keeps per-name sums and counts of valid scores; changed names go to the ``totals`` changelog."""
-    valid = parse_scores(landing_stream(spark, landing), "line")
+    valid = parse_scores(landing_stream(state_session(spark, state_partitions), landing), "line")
     sums = valid.groupBy("name").agg(F.sum(F.col("score").cast("long")).alias("total"), F.count(F.lit(1)).alias("scores"))
     return _start(sums, checkpoint, available_now, foreach_batch=_changelog_writer(totals))
 
