@@ -55,13 +55,17 @@ def first_occurrence(spark: SparkSession, base: str) -> DataFrame:
     """``line``, ``file_id``, ``offset`` of each value's first place in arrival order.
 
     Files arrive in order of their earliest listing time, then file_id; lines within a file by
-    offset. The first place is the minimum of (arrival, file_id, offset), a decomposable
-    aggregate, so hot values are combined map-side.
+    offset. Files are ranked by arrival (one row per file), each (line, file) keeps its smallest
+    offset, and each line keeps the file of smallest rank. Both steps are hash aggregates on
+    fixed-width values, combined map-side, so a value repeated in every file stays cheap.
     """
     order = file_order(spark, base, "records")
-    placed = raw_lines(spark, base, RECORDS).join(order, "file_id", "left")
-    first = placed.groupBy("line").agg(F.min(F.struct("first_listed", "file_id", "offset")).alias("m"))
-    return first.select("line", F.col("m.file_id").alias("file_id"), F.col("m.offset").alias("offset"))
+    ranked = rank_distinct(order, ["first_listed", "file_id"], "file_rank").select("file_id", "file_rank")
+    per_file = raw_lines(spark, base, RECORDS).groupBy("line", "file_id").agg(F.min("offset").alias("offset"))
+    placed = per_file.join(ranked, "file_id", "left")
+    return placed.groupBy("line").agg(
+        F.min_by("file_id", "file_rank").alias("file_id"), F.min_by("offset", "file_rank").alias("offset")
+    )
 
 
 def approx_distinct_lines(spark: SparkSession, base: str, lg_k: int = 16) -> DataFrame:

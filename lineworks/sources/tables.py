@@ -55,8 +55,9 @@ def lines(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def listing(spark: SparkSession, base: str) -> DataFrame:
-    """The file listing with one row per file (repeated listing rows are identical)."""
-    return read_table(spark, base, "landed_files").dropDuplicates(["file_id"])
+    """The file listing with one row per file (repeated listing rows are identical copies, so a
+    hash ``distinct`` keeps exactly one)."""
+    return read_table(spark, base, "landed_files").distinct()
 
 
 def file_order(spark: SparkSession, base: str, dataset: str | None = None) -> DataFrame:

@@ -91,8 +91,8 @@ def start_word_count(
 def latest(spark: SparkSession, changelog: str, key: str, values: list[str]) -> DataFrame:
     """The current row of every key of a changelog table: its values from the highest batch."""
     log = spark.read.parquet(changelog)
-    newest = F.max_by(F.struct(*values), "batch")
-    return log.groupBy(key).agg(newest.alias("v")).select(key, *[F.col(f"v.{c}").alias(c) for c in values])
+    # Rows of one key and batch are identical, so each value can be taken on its own.
+    return log.groupBy(key).agg(*[F.max_by(c, "batch").alias(c) for c in values])
 
 
 def word_totals(spark: SparkSession, totals: str) -> DataFrame:
