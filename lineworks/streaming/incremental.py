@@ -7,6 +7,8 @@ duplicates anything.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,40 +29,62 @@ def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
+def _manifest(table: str) -> str:
+    return f"{table.rstrip('/')}/manifest"
+
+
+def _lines(table: str) -> str:
+    return f"{table.rstrip('/')}/lines"
+
+
 def unseen_files(spark: SparkSession, landing: str, table: str) -> list[str]:
-    """Absolute paths of files under ``landing`` whose lines are not yet in ``table``.
+    """Absolute paths of files under ``landing`` not yet published in ``table``'s manifest.
 
-    The set difference is computed by Spark; only the names of new files reach the driver,
-    where the reader needs them as its input list.
+    The set difference is computed by Spark against the manifest (one row per loaded file, never
+    the lines); only the names of new files reach the driver, where the reader needs them as its
+    input list.
     """
     files = list_files(spark, landing).withColumn("rel", relative_path(F.col("path"), landing))
-    loaded = _table_or_none(spark, table)
+    loaded = _table_or_none(spark, _manifest(table))
     if loaded is not None:
-        files = files.join(loaded.select(F.col("path").alias("rel")).distinct(), "rel", "left_anti")
+        files = files.join(loaded.select(F.col("path").alias("rel")), "rel", "left_anti")
     return sorted(r["path"] for r in files.select("path").collect())
 
 
 def ingest_new_files(spark: SparkSession, landing: str, table: str, dataset_pattern: str | None = DATASET_FROM_PATH) -> int:
-    """Loads lines of files not loaded before into ``table`` (Parquet, partitioned by dataset).
+    """Loads lines of files not loaded before into ``table``; returns the number of files loaded.
 
-    Rows are ``dataset``, ``path`` (below ``landing``), ``offset`` and ``line``. Returns the
-    number of files loaded. Files are picked by name, not by time, so a file listed late with
-    an old modification time is still loaded.
+    Write, then publish: the run's lines go to a new ``lines/run=<id>`` folder (one job, committed
+    whole or not at all), and only then are the run's files appended to ``manifest``. Readers see
+    published runs only. A stop before publishing leaves an ignored folder whose files the next
+    run loads again, so no file is lost or counted twice. Files are picked by name, not by time,
+    so a file listed late with an old modification time is still loaded.
     """
     new = unseen_files(spark, landing, table)
     if not new:
         return 0
-    rows = read_text_lines(spark, new, root=landing)
+    run = uuid.uuid4().hex
+    rows = read_text_lines(spark, new, root=landing).withColumn("run", F.lit(run))
     if dataset_pattern:
         rows = rows.withColumn("dataset", F.regexp_extract("path", dataset_pattern, 1))
-        append_table(rows.select("dataset", "path", "offset", "line"), table, ["dataset"])
+        append_table(rows.select("path", "offset", "line", "run", "dataset"), _lines(table), ["run", "dataset"])
     else:
-        append_table(rows.select("path", "offset", "line"), table)
+        append_table(rows.select("path", "offset", "line", "run"), _lines(table), ["run"])
+    published = spark.createDataFrame([(run, relative) for relative in _relative(new, landing)], "run string, path string")
+    append_table(published, _manifest(table))
     return len(new)
 
 
+def _relative(paths: list[str], landing: str) -> list[str]:
+    root = "/" + (landing.split(":", 1)[1] if landing.startswith("file:") else landing).strip("/")
+    return [p[len(root):] if p.startswith(root + "/") else p for p in paths]
+
+
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table)
+    """Lines of published runs only (the run filter prunes partitions of unpublished runs)."""
+    lines = spark.read.parquet(_lines(table))
+    runs = spark.read.parquet(_manifest(table)).select("run").distinct()
+    return lines.join(runs, "run", "left_semi").drop("run")
 
 
 def merge_word_counts(totals: DataFrame, applied: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:

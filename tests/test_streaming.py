@@ -72,3 +72,19 @@ def test_upsert_and_append_are_idempotent(spark, tmp_path):
     incremental.append_distinct_lines(spark, table, new)
     incremental.append_distinct_lines(spark, table, new)
     assert sorted(r.line for r in spark.read.parquet(table).collect()) == ["x", "y"]
+
+
+def test_unpublished_run_is_ignored_and_reloaded(spark, tmp_path):
+    from lineworks.sources.sinks import append_table
+    from lineworks.sources.text import read_text_lines
+
+    root, table = str(tmp_path / "land"), str(tmp_path / "lines")
+    land(root, "/landing/prose/a.txt", "one\ntwo\n")
+    # A run that wrote its lines but stopped before publishing them.
+    orphan = read_text_lines(spark, root, root=root).selectExpr("path", "offset", "line", "'stopped' AS run", "'prose' AS dataset")
+    append_table(orphan, table + "/lines", ["run", "dataset"])
+    land(root, "/landing/prose/b.txt", "three\n")
+    assert incremental.ingest_new_files(spark, root, table) == 2
+    assert incremental.ingest_new_files(spark, root, table) == 0
+    got = sorted(tuple(r) for r in incremental.read_ingested(spark, table).select("path", "offset", "line").collect())
+    assert got == [("/landing/prose/a.txt", 0, "one"), ("/landing/prose/a.txt", 4, "two"), ("/landing/prose/b.txt", 0, "three")]
