@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.functions.text import code_points, utf8_bytes, words
-from lineworks.sources.sinks import write_table
+from lineworks.sources.sinks import append_table, write_table
 from lineworks.sources.tables import LINES_TABLES, listing, raw_lines, unique_lines
 
 DAY_SECONDS = 24 * 3600
@@ -25,9 +25,20 @@ def current_listing(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_current_listing(spark: SparkSession, base: str, table: str) -> None:
-    """Writes the listing table. The write commits atomically, so a rerun into a new folder or
-    after a failed attempt still holds exactly one row per file."""
-    write_table(current_listing(spark, base), table)
+    """Writes the listing table, one row per file; reruns append only files not yet in it.
+
+    Each run is one append job, committed whole or not at all, so after any rerun or restart
+    the table still holds exactly one row per file.
+    """
+    rows = current_listing(spark, base)
+    try:
+        present = spark.read.parquet(table).select("file_id")
+    except Exception as exc:  # the first run finds no table
+        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
+            raise
+        write_table(rows, table)
+        return
+    append_table(rows.join(present, "file_id", "left_anti"), table)
 
 
 def late_files(spark: SparkSession, base: str) -> DataFrame:

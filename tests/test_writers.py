@@ -33,7 +33,8 @@ def test_typed_tables_and_quarantines(spark, odd, tmp_path):
     assert rows(spark.read.parquet(t)) == rows(genealogy.load_edges(spark, odd))
     t = str(tmp_path / "l")
     landing.run_current_listing(spark, odd, t)
-    assert spark.read.parquet(t).count() == spark.read.parquet(t).select("file_id").distinct().count()
+    landing.run_current_listing(spark, odd, t)
+    assert rows(spark.read.parquet(t)) == rows(landing.current_listing(spark, odd))
 
 
 def test_sorted_text_outputs(spark, odd, tmp_path):
