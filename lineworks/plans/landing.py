@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from lineworks.functions.text import code_points, utf8_bytes, words
 from lineworks.sources.sinks import append_table, write_table
-from lineworks.sources.tables import LINES_TABLES, listing, raw_lines, unique_lines
+from lineworks.sources.tables import LINES_TABLES, listing, raw_lines, read_if_exists, unique_lines
 
 DAY_SECONDS = 24 * 3600
 
@@ -31,14 +31,11 @@ def run_current_listing(spark: SparkSession, base: str, table: str) -> None:
     the table still holds exactly one row per file.
     """
     rows = current_listing(spark, base)
-    try:
-        present = spark.read.parquet(table).select("file_id")
-    except Exception as exc:  # the first run finds no table
-        if "PATH_NOT_FOUND" not in str(exc) and "UNABLE_TO_INFER_SCHEMA" not in str(exc):
-            raise
+    present = read_if_exists(spark, table)
+    if present is None:
         write_table(rows, table)
-        return
-    append_table(rows.join(present, "file_id", "left_anti"), table)
+    else:
+        append_table(rows.join(present.select("file_id"), "file_id", "left_anti"), table)
 
 
 def late_files(spark: SparkSession, base: str) -> DataFrame:

@@ -60,6 +60,16 @@ def listing(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "landed_files").distinct()
 
 
+def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+    """A Parquet table, or None when nothing was written at ``path`` yet."""
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
 def file_order(spark: SparkSession, base: str, dataset: str | None = None) -> DataFrame:
     """Per file: the earliest time it was listed, which fixes arrival order (then file_id)."""
     df = read_table(spark, base, "landed_files")

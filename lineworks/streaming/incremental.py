@@ -14,21 +14,13 @@ from pyspark.sql import functions as F
 
 from lineworks.operators.aggregate import word_count
 from lineworks.sources.sinks import append_table, write_table
+from lineworks.sources.tables import read_if_exists
 from lineworks.sources.text import list_files, read_text_lines, relative_path
 
 # The dataset of a landed file is the folder right below the landing area: /landing/<dataset>/...
 DATASET_FROM_PATH = r"^/[^/]+/([^/]+)/"
 
 
-def _table_or_none(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception as exc:  # a table that was never written has no files yet
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return None
-        raise
-
-
 def _manifest(table: str) -> str:
     return f"{table.rstrip('/')}/manifest"
 
@@ -45,7 +37,7 @@ def unseen_files(spark: SparkSession, landing: str, table: str) -> list[str]:
     input list.
     """
     files = list_files(spark, landing).withColumn("rel", relative_path(F.col("path"), landing))
-    loaded = _table_or_none(spark, _manifest(table))
+    loaded = read_if_exists(spark, _manifest(table))
     if loaded is not None:
         files = files.join(loaded.select(F.col("path").alias("rel")), "rel", "left_anti")
     return sorted(r["path"] for r in files.select("path").collect())
