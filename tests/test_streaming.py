@@ -88,3 +88,21 @@ def test_unpublished_run_is_ignored_and_reloaded(spark, tmp_path):
     assert incremental.ingest_new_files(spark, root, table) == 0
     got = sorted(tuple(r) for r in incremental.read_ingested(spark, table).select("path", "offset", "line").collect())
     assert got == [("/landing/prose/a.txt", 0, "one"), ("/landing/prose/a.txt", 4, "two"), ("/landing/prose/b.txt", 0, "three")]
+
+
+def test_failed_batch_is_replayed_exactly(spark, tmp_path):
+    import pytest
+    from pyspark.errors import StreamingQueryException
+
+    root, totals, ck = str(tmp_path / "land"), str(tmp_path / "totals"), str(tmp_path / "ck")
+    land(root, "/p/1.txt", "a b a\n")
+    landing.start_word_count(spark, root, totals, ck).awaitTermination()
+    land(root, "/p/2.txt", "a c\n")
+    # A plain file where the next batch's folder must go makes that batch's write fail.
+    blocker = tmp_path / "totals" / "batch=1"
+    blocker.write_text("not a folder")
+    with pytest.raises(StreamingQueryException):
+        landing.start_word_count(spark, root, totals, ck).awaitTermination()
+    blocker.unlink()
+    landing.start_word_count(spark, root, totals, ck).awaitTermination()
+    assert {r.word: r.n for r in landing.word_totals(spark, totals).collect()} == {"a": 3, "b": 1, "c": 1}
