@@ -26,6 +26,8 @@ from lineworks.session import ensure_checkpoint_dir
 
 # Copies of one key are produced in chunks of at most this many rows, spread over all tasks.
 EXPAND_CHUNK = 1 << 16
+# Expanded rows per task: the expansion's partition count is the total divided by this.
+ROWS_PER_TASK = 1 << 24
 
 
 def _cols(order: Sequence[str | Column]) -> list[Column]:
@@ -59,19 +61,22 @@ def ranked_counts(counts: DataFrame, order: Sequence[str | Column], weight: str
     return out, acc
 
 
-def expand(df: DataFrame, start: str, count: str, alias: str = "rank") -> DataFrame:
+def expand(df: DataFrame, start: str, count: str, total: int, alias: str = "rank") -> DataFrame:
     """Repeats each row ``count`` times, numbering the copies ``start + 1 .. start + count``.
 
-    Counts are cut into chunks of at most ``EXPAND_CHUNK`` copies and the chunks are spread
-    over the cluster by a hash of (start, chunk) before expansion. Range partitions hold equal numbers of keys,
-    not of rows, so without this a task holding many heavy keys would produce most of the
-    output; with it every task produces about the same number of rows.
+    ``total`` is the sum of ``count``. Counts are cut into chunks of at most ``EXPAND_CHUNK``
+    copies and the chunks are hashed (by row and chunk index) over ceil(total / ``ROWS_PER_TASK``)
+    partitions before expansion. The count is set explicitly because adaptive execution would size partitions by
+    the small chunk descriptors, not by the rows they expand into; range partitions hold equal
+    numbers of keys, not of rows, so without the redistribution a task holding many heavy keys
+    would produce most of the output.
     """
     keep = [c for c in df.columns if c not in (start, count)]
     chunk = F.lit(EXPAND_CHUNK).cast("long")
+    partitions = max(1, -(-int(total) // ROWS_PER_TASK))
     chunks = df.select(
         *keep, start, count, F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(`{count}` - 1) div {EXPAND_CHUNK}"))).alias("_k")
-    ).repartition(F.col(start), F.col("_k"))
+    ).repartition(partitions, *keep, start, "_k")
     return chunks.select(
         *keep,
         F.explode(
@@ -83,16 +88,16 @@ def expand(df: DataFrame, start: str, count: str, alias: str = "rank") -> DataFr
     )
 
 
-def replicate(df: DataFrame, count: str) -> DataFrame:
-    """Repeats each row ``count`` times (the count column is dropped)."""
-    return expand(df.withColumn("_s", F.lit(0).cast("long")), "_s", count, "_i").drop("_i")
+def replicate(df: DataFrame, count: str, total: int) -> DataFrame:
+    """Repeats each row ``count`` times (the count column is dropped); ``total`` is the sum of counts."""
+    return expand(df.withColumn("_s", F.lit(0).cast("long")), "_s", count, total, "_i").drop("_i")
 
 
 def global_row_number(df: DataFrame, order: Sequence[str], alias: str = "rank") -> DataFrame:
     """Numbers all rows 1..N in ascending order of ``order``; equal keys take consecutive numbers."""
     counts = df.groupBy(*order).agg(F.count(F.lit(1)).alias("n"))
-    ranked, _ = ranked_counts(counts, order)
-    return expand(ranked, "start", "n", alias)
+    ranked, total = ranked_counts(counts, order)
+    return expand(ranked, "start", "n", total, alias)
 
 
 def rank_distinct(df: DataFrame, order: Sequence[str | Column], alias: str = "rank") -> DataFrame:
@@ -141,7 +146,7 @@ def equal_count_shards(values: DataFrame, col: str, shards: int) -> DataFrame:
     lo = F.greatest(F.col("start"), F.expr(f"(shard * {total} + {shards - 1}) div {shards}"))
     hi = F.least(F.col("start") + F.col("n") - 1, F.expr(f"((shard + 1) * {total} + {shards - 1}) div {shards}") - 1)
     pieces = pieces.select(col, F.col("shard").cast("int").alias("shard"), (hi - lo + 1).alias("pieces")).filter("pieces > 0")
-    return replicate(pieces, "pieces")
+    return replicate(pieces, "pieces", total)
 
 
 def range_shards(values: DataFrame, col: str, shards: int, lo: int | None = None, hi: int | None = None) -> DataFrame:

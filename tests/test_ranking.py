@@ -22,11 +22,21 @@ def test_row_number_is_partition_invariant(spark, parts):
 
 def test_hot_key_is_expanded_in_chunks(spark, monkeypatch):
     monkeypatch.setattr(ranking, "EXPAND_CHUNK", 7)
+    monkeypatch.setattr(ranking, "ROWS_PER_TASK", 10)
     values = [5] * 100 + [1, 9, 9]
     got = sorted(tuple(r) for r in ranking.global_row_number(values_df(spark, values, 4), ["value"]).select("rank", "value").collect())
     assert got == list(enumerate(sorted(values), start=1))
 
 
+def test_expansion_spreads_rows(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "EXPAND_CHUNK", 5)
+    monkeypatch.setattr(ranking, "ROWS_PER_TASK", 50)
+    df = spark.createDataFrame([(v, 100) for v in range(10)], "value int, n long")
+    out = ranking.replicate(df, "n", 1000)
+    sizes = [len(p) for p in out.rdd.glom().collect()]
+    assert sum(sizes) == 1000 and len(sizes) == 20 and max(sizes) < 200
+
+
 def test_equal_count_shards_sizes(spark):
     values = [3] * 10 + list(range(13))
     got = ranking.equal_count_shards(values_df(spark, values, 3), "value", 8).collect()
