@@ -35,7 +35,8 @@ def ancestors(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     the edges and keeps the pairs not found before. Each round's new pairs are checkpointed, and
     the rounds stop when one finds nothing, so cycles terminate.
     """
-    e = distinct_edges(edges)
+    # Parsed once: every round joins against these edges.
+    e = _frozen(distinct_edges(edges))
     up = e.select(F.col("child").alias("ancestor"), F.col("parent").alias("next"))
     frontier = _frozen(e.select(F.col("child").alias("person"), F.col("parent").alias("ancestor")))
     levels = [frontier.withColumn("generations", F.lit(1))]
