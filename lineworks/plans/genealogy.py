@@ -18,6 +18,7 @@ from lineworks.operators.joins import path_counts, two_hop_join, weighted_edges
 from lineworks.operators.parse import drop_header_rows, parse_pairs
 from lineworks.sources.sinks import tsv_sink_header, write_table
 from lineworks.sources.tables import raw_lines, unique_lines
+from lineworks.plans import sql_views as views
 
 EDGES = "edge_lines"
 HEADER_CHILD = "child"
@@ -121,3 +122,44 @@ def parent_fan_out(spark: SparkSession, base: str) -> DataFrame:
     return kids.join(pars, "person", "full").select(
         "person", F.coalesce("children", F.lit(0)).alias("children"), F.coalesce("parents", F.lit(0)).alias("parents")
     )
+
+
+# Reference SQL (DuckDB): what the jobs above return, stated over the raw tables.
+
+LOAD_EDGES_SQL = views.EDGES
+
+EDGE_DROPS_SQL = f"SELECT file_id, \"offset\", line FROM ({views.EDGE_FIELDS}) WHERE NOT (len(f) = 2 AND f[1] <> 'child')"
+
+GRANDPARENTS_SQL = f"SELECT a.child AS grandchild, b.parent AS grandparent FROM ({views.EDGES}) a JOIN ({views.EDGES}) b ON a.parent = b.child"
+
+DISTINCT_GRANDPARENTS_SQL = f"SELECT grandchild, grandparent, count(*)::BIGINT AS paths FROM ({GRANDPARENTS_SQL}) GROUP BY ALL"
+
+GRANDCHILD_COUNTS_SQL = f"SELECT grandparent, count(DISTINCT grandchild)::BIGINT AS grandchildren FROM ({GRANDPARENTS_SQL}) GROUP BY grandparent"
+
+GREAT_GRANDPARENTS_SQL = (
+    f"SELECT a.child AS descendant, c.parent AS ancestor, count(*)::BIGINT AS paths FROM ({views.EDGES}) a "
+    f"JOIN ({views.EDGES}) b ON a.parent = b.child JOIN ({views.EDGES}) c ON b.parent = c.child GROUP BY ALL"
+)
+
+PARENT_FAN_OUT_SQL = (
+    f"WITH e AS (SELECT DISTINCT child, parent FROM ({views.EDGES})), p AS (SELECT child AS person FROM e UNION SELECT parent FROM e) "
+    "SELECT person, (SELECT count(*) FROM e WHERE e.parent = p.person)::BIGINT AS children, "
+    "(SELECT count(*) FROM e WHERE e.child = p.person)::BIGINT AS parents FROM p"
+)
+
+SIBLING_COUNTS_SQL = (
+    f"WITH e AS (SELECT DISTINCT child, parent FROM ({views.EDGES})) "
+    "SELECT a.child, count(DISTINCT b.child) FILTER (WHERE b.child <> a.child)::BIGINT AS siblings "
+    "FROM e a JOIN e b ON a.parent = b.parent GROUP BY a.child"
+)
+
+ANCESTORS_SQL = (
+    f"WITH RECURSIVE e AS (SELECT DISTINCT child, parent FROM ({views.EDGES})), "
+    "walk(person, ancestor, generations) USING KEY (person, ancestor) AS ("
+    "SELECT child, parent, 1 FROM e UNION "
+    "SELECT w.person, e.parent, w.generations + 1 FROM walk w JOIN e ON w.ancestor = e.child "
+    "LEFT JOIN recurring.walk r ON r.person = w.person AND r.ancestor = e.parent WHERE r.person IS NULL) "
+    "SELECT person, ancestor, min(generations)::INTEGER AS generations FROM walk GROUP BY ALL"
+)
+
+SELF_ANCESTORS_SQL = f"SELECT person, generations AS cycle FROM ({ANCESTORS_SQL}) WHERE person = ancestor"

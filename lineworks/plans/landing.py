@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from lineworks.functions.text import code_points, utf8_bytes, words
 from lineworks.sources.sinks import append_table, write_table
 from lineworks.sources.tables import LINES_TABLES, listing, raw_lines, read_if_exists, unique_lines
+from lineworks.plans import sql_views as views
 
 DAY_SECONDS = 24 * 3600
 
@@ -110,3 +111,35 @@ def file_text_profile(spark: SparkSession, base: str) -> DataFrame:
         F.coalesce("longest", F.lit(0)).cast("int").alias("longest"),
         F.when(F.col("size_bytes").isNull(), F.lit(None)).otherwise(nbytes == F.col("size_bytes")).alias("size_ok"),
     )
+
+
+# Reference SQL (DuckDB): what the jobs above return, stated over the raw tables.
+
+CURRENT_LISTING_SQL = f"SELECT file_id, path, dataset, size_bytes, modified_at, listed_at FROM ({views.LISTING})"
+
+LATE_FILES_SQL = (
+    "SELECT file_id, path, dataset, modified_at, listed_at, "
+    "((epoch_us(listed_at) - epoch_us(modified_at)) // 1000000)::BIGINT AS delay_seconds "
+    f"FROM ({views.LISTING}) WHERE modified_at IS NOT NULL AND epoch_us(listed_at) - epoch_us(modified_at) > 86400000000"
+)
+
+DAILY_LANDING_STATS_SQL = (
+    "SELECT dataset, listed_at::DATE AS day, count(*)::BIGINT AS files, coalesce(sum(size_bytes), 0)::BIGINT AS bytes, "
+    f"count(*) FILTER (WHERE size_bytes IS NULL)::BIGINT AS unknown_sizes FROM ({views.LISTING}) GROUP BY ALL"
+)
+
+FILE_LINE_COUNTS_SQL = (
+    "SELECT f.file_id, f.dataset, coalesce(l.lines, 0)::BIGINT AS lines, coalesce(l.bytes, 0)::BIGINT AS bytes, "
+    "CASE WHEN f.size_bytes IS NULL THEN NULL ELSE coalesce(l.bytes, 0) = f.size_bytes END AS size_ok "
+    f"FROM ({views.LISTING}) f LEFT JOIN (SELECT file_id, dataset, count(*) AS lines, sum(strlen(line) + 1) AS bytes FROM ({views.ALL_LINES}) GROUP BY ALL) l "
+    "USING (file_id, dataset)"
+)
+
+FILE_TEXT_PROFILE_SQL = (
+    "SELECT f.file_id, coalesce(l.lines, 0)::BIGINT AS lines, coalesce(l.empty_lines, 0)::BIGINT AS empty_lines, "
+    "coalesce(l.words, 0)::BIGINT AS words, coalesce(l.bytes, 0)::BIGINT AS bytes, coalesce(l.longest, 0)::INTEGER AS longest, "
+    "CASE WHEN f.size_bytes IS NULL THEN NULL ELSE coalesce(l.bytes, 0) = f.size_bytes END AS size_ok "
+    f"FROM (SELECT * FROM ({views.LISTING}) WHERE dataset = 'prose') f LEFT JOIN "
+    f"(SELECT file_id, count(*) AS lines, count(*) FILTER (WHERE line = '') AS empty_lines, sum(len({views.TOKS})) AS words, "
+    f"sum(strlen(line) + 1) AS bytes, max(length(line)) AS longest FROM ({views.PROSE}) GROUP BY file_id) l USING (file_id)"
+)

@@ -21,6 +21,7 @@ from lineworks.session import scratch_path
 from lineworks.sources.sinks import tsv_sink, write_table
 from lineworks.sources.text import read_text_positions
 from lineworks.sources.tables import raw_lines, unique_lines
+from lineworks.plans import sql_views as views
 
 NUMBERS = "number_lines"
 SHARDS = 8
@@ -133,3 +134,36 @@ def sharded_sorted_export(spark: SparkSession, base: str) -> DataFrame:
     out = scratch_path(spark, "sharded-export")
     write_sharded_sorted(_values(spark, base), out)
     return read_sharded_sorted(spark, out)
+
+
+# Reference SQL (DuckDB): what the jobs above return, stated over the raw tables.
+
+LOAD_NUMBERS_SQL = f"SELECT file_id, \"offset\", value FROM ({views.NUMBERS}) WHERE value IS NOT NULL"
+
+NUMBER_REJECTS_SQL = f"SELECT file_id, \"offset\", line FROM ({views.NUMBERS}) WHERE value IS NULL"
+
+RANKED_SORT_SQL = f"SELECT row_number() OVER (ORDER BY value)::BIGINT AS rank, value FROM ({LOAD_NUMBERS_SQL})"
+
+NUMBER_VALUE_COUNTS_SQL = f"SELECT value, count(*)::BIGINT AS n FROM ({LOAD_NUMBERS_SQL}) GROUP BY value"
+
+NUMBER_SUMMARY_SQL = (
+    f"SELECT count(value)::BIGINT AS valid, count(*) FILTER (WHERE value IS NULL)::BIGINT AS invalid, "
+    f"count(DISTINCT value)::BIGINT AS distinct_values, min(value) AS minimum, max(value) AS maximum, "
+    f"sum(value)::BIGINT AS total FROM ({views.NUMBERS})"
+)
+
+RANGE_SHARDS_SQL = (
+    f"SELECT value, ((value::BIGINT - lo) // ((hi - lo) // 8 + 1))::INTEGER AS shard FROM ({LOAD_NUMBERS_SQL}), "
+    f"(SELECT min(value)::BIGINT AS lo, max(value)::BIGINT AS hi FROM ({LOAD_NUMBERS_SQL}))"
+)
+
+EQUAL_COUNT_SHARDS_SQL = (
+    f"SELECT value, ((rank - 1) * 8 // n)::INTEGER AS shard FROM "
+    f"(SELECT value, row_number() OVER (ORDER BY value) AS rank, count(*) OVER () AS n FROM ({LOAD_NUMBERS_SQL}))"
+)
+
+NUMBER_QUANTILES_SQL = (
+    f"SELECT p, value FROM (SELECT value, row_number() OVER (ORDER BY value) AS rank, count(*) OVER () AS n FROM ({LOAD_NUMBERS_SQL})), "
+    "(SELECT unnest([0.0, 0.01, 0.1, 0.25, 0.5, 0.75, 0.9, 0.99, 1.0])::DOUBLE AS p) "
+    "WHERE rank = greatest(1, ceil(p::DECIMAL(10,4) * n))"
+)

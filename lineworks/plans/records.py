@@ -10,6 +10,7 @@ from lineworks.operators.aggregate import distinct_values
 from lineworks.operators.ranking import rank_distinct
 from lineworks.sources.sinks import tsv_sink
 from lineworks.sources.tables import file_order, lines, raw_lines
+from lineworks.plans import sql_views as views
 
 RECORDS = "record_lines"
 
@@ -71,3 +72,24 @@ def first_occurrence(spark: SparkSession, base: str) -> DataFrame:
 def approx_distinct_lines(spark: SparkSession, base: str, lg_k: int = 16) -> DataFrame:
     """``distinct_lines``: HyperLogLog estimate (2^lg_k registers, standard error 1.04 / 2^(lg_k/2), 0.4% by default) of the number of distinct line values."""
     return raw_lines(spark, base, RECORDS).agg(F.hll_sketch_estimate(F.hll_sketch_agg("line", lg_k)).cast("double").alias("distinct_lines"))
+
+
+# Reference SQL (DuckDB): what the jobs above return, stated over the raw tables.
+
+DISTINCT_LINES_SQL = "SELECT DISTINCT line FROM record_lines"
+
+DISTINCT_LINES_PER_FILE_SQL = f"SELECT file_id, count(*)::BIGINT AS lines, count(DISTINCT line)::BIGINT AS distinct_lines FROM ({views.RECORDS}) GROUP BY file_id"
+
+RANKED_DISTINCT_LINES_SQL = f"SELECT row_number() OVER (ORDER BY line)::BIGINT AS rank, line FROM ({DISTINCT_LINES_SQL})"
+
+REPEATED_LINES_SQL = f"SELECT line, count(*)::BIGINT AS occurrences FROM ({views.RECORDS}) GROUP BY line HAVING count(*) >= 2"
+
+CROSS_FILE_LINES_SQL = "SELECT line, count(DISTINCT file_id)::BIGINT AS files FROM record_lines GROUP BY line HAVING count(DISTINCT file_id) >= 2"
+
+FIRST_OCCURRENCE_SQL = (
+    "SELECT line, arg_min(file_id, (first_listed, file_id, \"offset\")) AS file_id, "
+    "arg_min(\"offset\", (first_listed, file_id, \"offset\")) AS \"offset\" FROM "
+    "(SELECT r.*, o.first_listed FROM record_lines r LEFT JOIN "
+    "(SELECT file_id, min(listed_at) AS first_listed FROM landed_files WHERE dataset = 'records' GROUP BY file_id) o USING (file_id)) "
+    "GROUP BY line"
+)

@@ -16,6 +16,7 @@ from lineworks.operators.joins import lookup_join
 from lineworks.operators.parse import drop_lines_containing, parse_pairs, route_records
 from lineworks.sources.sinks import tsv_sink
 from lineworks.sources.tables import raw_lines, unique_lines
+from lineworks.plans import sql_views as views
 
 FEEDS = ("factory_lines", "address_lines")
 DROP_MARKERS = ("factoryname", "address")
@@ -100,3 +101,23 @@ def factories_per_address(spark: SparkSession, base: str) -> DataFrame:
     ids = addresses.select("address_id").distinct()
     per_id = factories.groupBy("address_id").agg(F.count(F.lit(1)).alias("factories"))
     return ids.join(per_id, "address_id", "left").select("address_id", F.coalesce("factories", F.lit(0)).alias("factories"))
+
+
+# Reference SQL (DuckDB): what the jobs above return, stated over the raw tables.
+
+ROUTE_REGISTRY_LINES_SQL = views.ROUTED
+
+FACTORY_ADDRESSES_SQL = f"SELECT factory, address FROM ({views.FACTORIES}) JOIN ({views.ADDRESSES}) USING (address_id)"
+
+FACTORIES_WITHOUT_ADDRESS_SQL = f"SELECT factory, address_id FROM ({views.FACTORIES}) f WHERE address_id NOT IN (SELECT address_id FROM ({views.ADDRESSES}))"
+
+FACTORY_ADDRESSES_LEFT_SQL = f"SELECT factory, address_id, address FROM ({views.FACTORIES}) LEFT JOIN ({views.ADDRESSES}) USING (address_id)"
+
+ADDRESS_ID_CONFLICTS_SQL = (
+    f"SELECT address_id, list_sort(list(DISTINCT address)) AS names FROM ({views.ADDRESSES}) GROUP BY address_id HAVING count(DISTINCT address) >= 2"
+)
+
+FACTORIES_PER_ADDRESS_SQL = (
+    f"SELECT a.address_id, (SELECT count(*) FROM ({views.FACTORIES}) f WHERE f.address_id = a.address_id)::BIGINT AS factories "
+    f"FROM (SELECT DISTINCT address_id FROM ({views.ADDRESSES})) a"
+)

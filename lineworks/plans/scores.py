@@ -16,6 +16,7 @@ from lineworks.operators.parse import parse_scores, score_rejects as reject_scor
 from lineworks.operators.ranking import rank_distinct
 from lineworks.sources.sinks import tsv_sink, write_table
 from lineworks.sources.tables import raw_lines, unique_lines
+from lineworks.plans import sql_views as views
 
 SCORES = "score_lines"
 
@@ -106,3 +107,26 @@ def approx_score_name_count(spark: SparkSession, base: str, lg_k: int = 16) -> D
     """``names``: HyperLogLog estimate (2^lg_k registers, standard error 1.04 / 2^(lg_k/2), 0.4% by default) of the distinct names with a valid score."""
     valid = parse_scores(raw_lines(spark, base, SCORES), "line")
     return valid.agg(F.hll_sketch_estimate(F.hll_sketch_agg("name", lg_k)).cast("double").alias("names"))
+
+
+# Reference SQL (DuckDB): what the jobs above return, stated over the raw tables.
+
+LOAD_SCORES_SQL = f"SELECT file_id, \"offset\", name, score FROM ({views.VALID_SCORES})"
+
+SCORE_REJECTS_SQL = f"SELECT file_id, \"offset\", line FROM ({views.SCORES}) WHERE line <> '' AND score IS NULL"
+
+SCORE_AVERAGE_SQL = f"SELECT name, (sum(score)::BIGINT // count(*))::BIGINT AS average FROM ({views.VALID_SCORES}) GROUP BY name"
+
+SCORE_SUMMARY_SQL = (
+    f"SELECT name, count(*)::BIGINT AS scores, sum(score)::BIGINT AS total, min(score) AS minimum, max(score) AS maximum, "
+    f"(sum(score)::BIGINT // count(*))::BIGINT AS average FROM ({views.VALID_SCORES}) GROUP BY name"
+)
+
+SCORE_AVERAGE_RANKED_SQL = f"SELECT row_number() OVER (ORDER BY average DESC, name)::BIGINT AS rank, name, average FROM ({SCORE_AVERAGE_SQL})"
+
+SCORE_MEDIAN_SQL = (
+    f"SELECT name, score AS median FROM (SELECT name, score, row_number() OVER (PARTITION BY name ORDER BY score) AS r, "
+    f"count(*) OVER (PARTITION BY name) AS n FROM ({views.VALID_SCORES})) WHERE r = greatest(1, ceil(n / 2))"
+)
+
+SCORE_HISTOGRAM_SQL = f"SELECT (10 * floor(score / 10))::BIGINT AS band, count(*)::BIGINT AS n FROM ({views.VALID_SCORES}) GROUP BY 1"

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lineworks.functions.text import code_points, utf8_bytes, utf16_units
 from lineworks.operators.ranking import global_row_number
 from lineworks.sources.tables import lines, raw_lines, unique_lines
+from lineworks.plans import sql_views as views
 
 PROSE = "prose_lines"
 NEEDLE = "é"  # LATIN SMALL LETTER E WITH ACUTE, as one code point
@@ -57,3 +58,19 @@ def text_offsets(spark: SparkSession, base: str, needle: str = NEEDLE) -> DataFr
 def sorted_lines(spark: SparkSession, base: str) -> DataFrame:
     """``position`` 1..N and ``line``: all prose lines in unsigned UTF-8 byte order."""
     return global_row_number(lines(spark, base, PROSE).select("line"), ["line"], "position").select("position", "line")
+
+
+# Reference SQL (DuckDB): what the jobs above return, stated over the raw tables.
+
+TEXT_LENGTHS_SQL = (
+    f"SELECT file_id, \"offset\", length(line)::INTEGER AS code_points, "
+    f"(length(line) + {views.SUPPLEMENTARY.format(c='line')})::INTEGER AS utf16_units, strlen(line)::INTEGER AS utf8_bytes FROM ({views.PROSE})"
+)
+
+TEXT_OFFSETS_SQL = (
+    f"SELECT file_id, \"offset\", coalesce(length(p), -1)::INTEGER AS code_points, "
+    f"coalesce(length(p) + {views.SUPPLEMENTARY.format(c='p')}, -1)::INTEGER AS utf16_units, coalesce(strlen(p), -1)::INTEGER AS utf8_bytes "
+    f"FROM (SELECT file_id, \"offset\", CASE WHEN contains(line, 'é') THEN split_part(line, 'é', 1) END AS p FROM ({views.PROSE}))"
+)
+
+SORTED_LINES_SQL = f"SELECT row_number() OVER (ORDER BY line)::BIGINT AS position, line FROM ({views.PROSE})"

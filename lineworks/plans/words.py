@@ -15,6 +15,7 @@ from lineworks.operators.parse import tokenize, tokenize_with_position
 from lineworks.session import scratch_path
 from lineworks.sources.sinks import tsv_sink
 from lineworks.sources.tables import lines, raw_lines
+from lineworks.plans import sql_views as views
 
 PROSE = "prose_lines"
 
@@ -142,3 +143,32 @@ def approx_top_words(spark: SparkSession, base: str) -> DataFrame:
         .filter(F.col("n_estimate") >= F.col("w") * F.lit(threshold))
         .drop("w")
     )
+
+
+# Reference SQL (DuckDB): what the jobs above return, stated over the raw tables.
+
+WORD_COUNT_SQL = f"SELECT word, count(*)::BIGINT AS n FROM (SELECT {views.WORDS} AS word FROM ({views.PROSE})) GROUP BY word"
+
+WORD_COUNT_PER_FILE_SQL = f"SELECT file_id, word, count(*)::BIGINT AS n FROM (SELECT file_id, {views.WORDS} AS word FROM ({views.PROSE})) GROUP BY file_id, word"
+
+WORD_FILE_FREQUENCY_SQL = f"SELECT word, count(DISTINCT file_id)::BIGINT AS files, count(*)::BIGINT AS n FROM (SELECT file_id, {views.WORDS} AS word FROM ({views.PROSE})) GROUP BY word"
+
+WORD_LENGTH_HISTOGRAM_SQL = (
+    f"SELECT length(word)::INTEGER AS length, sum(n)::BIGINT AS words, count(*)::BIGINT AS distinct_words FROM ({WORD_COUNT_SQL}) GROUP BY 1"
+)
+
+TOP_WORDS_SQL = f"SELECT row_number() OVER (ORDER BY n DESC, word)::INTEGER AS rank, word, n FROM ({WORD_COUNT_SQL}) ORDER BY n DESC, word LIMIT 100"
+
+LINE_TOKENS_SQL = (
+    f"SELECT file_id, \"offset\", (generate_subscripts(t, 1) - 1)::INTEGER AS position, unnest(t) AS word "
+    f"FROM (SELECT file_id, \"offset\", {views.TOKS} AS t FROM ({views.PROSE}))"
+)
+
+VOCABULARY_SUMMARY_SQL = (
+    f"SELECT count(*)::BIGINT AS lines, count(*) FILTER (WHERE line = '')::BIGINT AS empty_lines, "
+    f"count(*) FILTER (WHERE line <> '' AND len({views.TOKS}) = 0)::BIGINT AS blank_lines, "
+    f"sum(len({views.TOKS}))::BIGINT AS words, "
+    f"(SELECT count(DISTINCT w) FROM (SELECT {views.WORDS} AS w FROM ({views.PROSE})))::BIGINT AS distinct_words FROM ({views.PROSE})"
+)
+
+EXPORT_TSV_SQL = f"SELECT word || chr(9) || n::VARCHAR AS line FROM ({WORD_COUNT_SQL})"

@@ -5,7 +5,7 @@ import math
 
 import pytest
 
-from lineworks.plans import numbers, records, reference_sql as ref, scores, words
+from lineworks.plans import numbers, records, scores, words
 from lineworks.testing import duckdb_rows
 
 
@@ -20,9 +20,9 @@ def base(request):
 
 def test_distinct_estimates_within_two_percent(spark, base):
     cases = [
-        (words.approx_distinct_words, ref.WORD_COUNT_SQL),
-        (records.approx_distinct_lines, ref.DISTINCT_LINES_SQL),
-        (scores.approx_score_name_count, ref.SCORE_AVERAGE_SQL),
+        (words.approx_distinct_words, words.WORD_COUNT_SQL),
+        (records.approx_distinct_lines, records.DISTINCT_LINES_SQL),
+        (scores.approx_score_name_count, scores.SCORE_AVERAGE_SQL),
     ]
     for job, sql in cases:
         estimate = job(spark, base).first()[0]
@@ -31,7 +31,7 @@ def test_distinct_estimates_within_two_percent(spark, base):
 
 
 def test_heavy_hitters(spark, base):
-    counts = dict(duckdb_rows(ref.WORD_COUNT_SQL, base)[1])
+    counts = dict(duckdb_rows(words.WORD_COUNT_SQL, base)[1])
     total = sum(counts.values())
     got = {r.word: r.n_estimate for r in words.approx_top_words(spark, base).collect()}
     assert {w for w, n in counts.items() if n >= 0.002 * total} <= set(got)
@@ -40,7 +40,7 @@ def test_heavy_hitters(spark, base):
 
 
 def test_quantile_rank_error(spark, base):
-    values = sorted(v for (v,) in duckdb_rows(f"SELECT value FROM ({ref.LOAD_NUMBERS_SQL})", base)[1])
+    values = sorted(v for (v,) in duckdb_rows(f"SELECT value FROM ({numbers.LOAD_NUMBERS_SQL})", base)[1])
     n = len(values)
     rows = numbers.approx_number_quantiles(spark, base).collect()
     assert sorted(r.p for r in rows) == sorted(numbers.APPROX_QUANTILES)

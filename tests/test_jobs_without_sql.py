@@ -3,7 +3,7 @@ union-find, the sharded export as an exact round trip."""
 
 import pytest
 
-from lineworks.plans import genealogy, numbers, reference_sql as ref
+from lineworks.plans import genealogy, numbers
 from lineworks.testing import duckdb_rows
 
 
@@ -33,14 +33,14 @@ def union_find_families(edges):
 
 
 def test_family_components(spark, base):
-    edges = [(c, p) for _, _, c, p in duckdb_rows(ref.LOAD_EDGES_SQL, base)[1]]
+    edges = [(c, p) for _, _, c, p in duckdb_rows(genealogy.LOAD_EDGES_SQL, base)[1]]
     got = {r.person: r.family for r in genealogy.family_components(spark, base).collect()}
     assert got == union_find_families(edges)
 
 
 def test_sharded_sorted_export_round_trip(spark, base):
-    values = sorted(v for (v,) in duckdb_rows(f"SELECT value FROM ({ref.LOAD_NUMBERS_SQL})", base)[1])
-    shard_of = {v: s for v, s in duckdb_rows(ref.RANGE_SHARDS_SQL, base)[1]}
+    values = sorted(v for (v,) in duckdb_rows(f"SELECT value FROM ({numbers.LOAD_NUMBERS_SQL})", base)[1])
+    shard_of = {v: s for v, s in duckdb_rows(numbers.RANGE_SHARDS_SQL, base)[1]}
     rows = sorted(numbers.sharded_sorted_export(spark, base).collect(), key=lambda r: (r.shard, r.position))
     assert [r.value for r in rows] == values
     assert all(r.shard == shard_of[r.value] for r in rows)
