@@ -1,7 +1,8 @@
 """Incremental batch loads: landing-folder ingestion, word-count upserts and distinct-line appends.
 
-Each run applies only input it has not applied before and commits with one Spark write, which
-either publishes all of its files or none; a rerun after a stop therefore neither loses nor
+Each run applies only input it has not applied before. Its results become visible through one
+final Spark write (the ingestion manifest, the snapshot's applied-file list, or the append
+itself), which commits whole or not at all; a rerun after a stop therefore neither loses nor
 duplicates anything.
 """
 
@@ -80,7 +81,7 @@ def read_ingested(spark: SparkSession, table: str) -> DataFrame:
 
 
 def merge_word_counts(totals: DataFrame, applied: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Upserts a batch of lines (``file_id``, ``line``) into word totals.
+    """Upserts a batch of lines (``file_id``, ``line``, each line place once) into word totals.
 
     Files already in ``applied`` (one ``file_id`` column) are skipped; the rest are counted and
     merged with one full outer join: existing words gain the batch count, new words are
