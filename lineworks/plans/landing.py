@@ -52,6 +52,18 @@ def late_files(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def late_file_lines(spark: SparkSession, base: str) -> DataFrame:
+    """``dataset``, ``day`` (UTC listing day), ``late_files``, ``late_lines``: lines that arrived
+    through files listed more than a day after they were written, per dataset and day."""
+    late = late_files(spark, base).select("file_id", "dataset", F.to_date("listed_at").alias("day"))
+    widths = all_lines(spark, base).select("file_id", "offset", "dataset")
+    per_file = unique_lines(widths).groupBy("file_id", "dataset").agg(F.count(F.lit(1)).alias("k"))
+    joined = late.join(per_file, ["file_id", "dataset"], "left")
+    return joined.groupBy("dataset", "day").agg(
+        F.count(F.lit(1)).alias("late_files"), F.coalesce(F.sum("k"), F.lit(0)).cast("long").alias("late_lines")
+    )
+
+
 def daily_landing_stats(spark: SparkSession, base: str) -> DataFrame:
     """``dataset``, ``day`` (UTC date of listing), ``files``, ``bytes`` (known sizes), ``unknown_sizes``."""
     day = F.to_date(F.col("listed_at")).alias("day")
@@ -143,3 +155,9 @@ FILE_TEXT_PROFILE_SQL = (
     f"(SELECT file_id, count(*) AS lines, count(*) FILTER (WHERE line = '') AS empty_lines, sum(len({views.TOKS})) AS words, "
     f"sum(strlen(line) + 1) AS bytes, max(length(line)) AS longest FROM ({views.PROSE}) GROUP BY file_id) l USING (file_id)"
 )
+
+LATE_FILE_LINES_SQL = (
+    "SELECT f.dataset, f.listed_at::DATE AS day, count(*)::BIGINT AS late_files, coalesce(sum(l.k), 0)::BIGINT AS late_lines "
+    f"FROM ({LATE_FILES_SQL}) f LEFT JOIN (SELECT file_id, dataset, count(*) AS k FROM ({views.ALL_LINES}) GROUP BY ALL) l "
+    "USING (file_id, dataset) GROUP BY ALL"
+)

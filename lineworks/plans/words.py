@@ -14,7 +14,7 @@ from lineworks.operators.aggregate import sum_by_key, word_count as count_words
 from lineworks.operators.parse import tokenize, tokenize_with_position
 from lineworks.session import scratch_path
 from lineworks.sources.sinks import tsv_sink
-from lineworks.sources.tables import lines, raw_lines
+from lineworks.sources.tables import file_order, lines, raw_lines
 from lineworks.plans import sql_views as views
 
 PROSE = "prose_lines"
@@ -72,6 +72,17 @@ def word_file_frequency(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def word_count_by_day(spark: SparkSession, base: str) -> DataFrame:
+    """``day`` (UTC date a file was first listed), ``word``, ``n``: word counts per landing day.
+
+    The per-file listing day is one row per file and reaches the lines through a join that
+    adaptive execution broadcasts when the listing is small.
+    """
+    days = file_order(spark, base, "prose").select("file_id", F.to_date("first_listed").alias("day"))
+    toks = tokenize(prose(spark, base).join(days, "file_id"), "line", ["day"])
+    return toks.groupBy("day", "word").agg(F.count(F.lit(1)).alias("n"))
+
+
 def word_length_histogram(spark: SparkSession, base: str) -> DataFrame:
     """``length`` (code points), ``words`` (occurrences), ``distinct_words`` per word length."""
     counts = word_count(spark, base)
@@ -172,3 +183,10 @@ VOCABULARY_SUMMARY_SQL = (
 )
 
 EXPORT_TSV_SQL = f"SELECT word || chr(9) || n::VARCHAR AS line FROM ({WORD_COUNT_SQL})"
+
+WORD_COUNT_BY_DAY_SQL = (
+    "SELECT d.day, w.word, count(*)::BIGINT AS n FROM "
+    f"(SELECT file_id, {views.WORDS} AS word FROM ({views.PROSE})) w JOIN "
+    "(SELECT file_id, min(listed_at)::DATE AS day FROM landed_files WHERE dataset = 'prose' GROUP BY file_id) d USING (file_id) "
+    "GROUP BY ALL"
+)

@@ -13,6 +13,7 @@ CASES = [
     (words.word_file_frequency, words.WORD_FILE_FREQUENCY_SQL),
     (words.top_words, words.TOP_WORDS_SQL),
     (words.word_length_histogram, words.WORD_LENGTH_HISTOGRAM_SQL),
+    (words.word_count_by_day, words.WORD_COUNT_BY_DAY_SQL),
     (words.line_tokens, words.LINE_TOKENS_SQL),
     (words.vocabulary_summary, words.VOCABULARY_SUMMARY_SQL),
     (words.export_tsv, words.EXPORT_TSV_SQL),
@@ -57,6 +58,7 @@ CASES = [
     (landing.current_listing, landing.CURRENT_LISTING_SQL),
     (landing.late_files, landing.LATE_FILES_SQL),
     (landing.daily_landing_stats, landing.DAILY_LANDING_STATS_SQL),
+    (landing.late_file_lines, landing.LATE_FILE_LINES_SQL),
     (landing.file_line_counts, landing.FILE_LINE_COUNTS_SQL),
     (landing.file_text_profile, landing.FILE_TEXT_PROFILE_SQL),
     (text.text_lengths, text.TEXT_LENGTHS_SQL),
