@@ -120,7 +120,8 @@ def nearest_rank_quantiles(values: DataFrame, col: str, probabilities: Sequence[
     targets = spark.createDataFrame(
         [(float(p), max(1, _ceil_mul(p, total))) for p in probabilities], "p double, target long"
     )
-    hit = targets.join(ranked, (F.col("start") < F.col("target")) & (F.col("target") <= F.col("start") + F.col("n")))
+    # The targets are a literal table of len(probabilities) rows: a proven bound, so broadcast it.
+    hit = F.broadcast(targets).join(ranked, (F.col("start") < F.col("target")) & (F.col("target") <= F.col("start") + F.col("n")))
     return hit.select("p", col)
 
 
