@@ -11,7 +11,8 @@ These are the classic batch jobs in their command-line form, each reading plain
 * ``grandparents IN OUT``: grandchild-grandparent pairs after one header line.
 * ``factory_addresses IN1 IN2 OUT``: factory and address pairs joined on the address id.
 
-Every job refuses to overwrite an existing output folder.
+Every job refuses to overwrite an existing output folder. Text that is not valid UTF-8 is read
+with U+FFFD replacing each bad sequence, except by ``dedup``, which compares raw bytes.
 """
 
 from __future__ import annotations
@@ -32,8 +33,14 @@ from lineworks.sources.sinks import tsv_sink, tsv_sink_header
 from lineworks.sources.text import text_scan, text_scan_multi
 
 
+def decoded_scan(spark: SparkSession, src: str | list[str]) -> DataFrame:
+    """Lines of text files with invalid UTF-8 sequences replaced by U+FFFD."""
+    lines = text_scan_multi(spark, src) if isinstance(src, list) else text_scan(spark, src)
+    return lines.select(F.make_valid_utf8("line").alias("line"))
+
+
 def word_count_job(spark: SparkSession, src: str, out: str) -> DataFrame:
-    counts = word_count(text_scan(spark, src))
+    counts = word_count(decoded_scan(spark, src))
     tsv_sink(sort_by_key(counts, "word"), out, ["word", "n"])
     return counts
 
@@ -45,7 +52,7 @@ def dedup_job(spark: SparkSession, src: str, out: str) -> DataFrame:
 
 
 def ranked_sort_job(spark: SparkSession, src: str, out: str, rejects: str | None = None) -> DataFrame:
-    lines = text_scan(spark, src)
+    lines = decoded_scan(spark, src)
     tsv_sink(int_rejects(lines, "line"), rejects or out.rstrip("/") + "_rejects", ["line"])
     ranked = global_row_number(parse_ints(lines, "line"), ["value"])
     tsv_sink(ranked.orderBy("rank"), out, ["rank", "value"])
@@ -53,7 +60,7 @@ def ranked_sort_job(spark: SparkSession, src: str, out: str, rejects: str | None
 
 
 def average_job(spark: SparkSession, src: str, out: str, rejects: str | None = None) -> DataFrame:
-    lines = text_scan(spark, src)
+    lines = decoded_scan(spark, src)
     tsv_sink(score_rejects(lines, "line"), rejects or out.rstrip("/") + "_rejects", ["line"])
     averages = int_avg_by_key(parse_scores(lines, "line"), ["name"], "score")
     tsv_sink(sort_by_key(averages, "name"), out, ["name", "average"])
@@ -61,14 +68,14 @@ def average_job(spark: SparkSession, src: str, out: str, rejects: str | None = N
 
 
 def grandparents_job(spark: SparkSession, src: str, out: str) -> DataFrame:
-    pairs = two_hop_join(parse_edges(text_scan(spark, src)))
+    pairs = two_hop_join(parse_edges(decoded_scan(spark, src)))
     tsv_sink_header(pairs, out, ["grandchild", "grandparent"])
     return pairs
 
 
 def factory_addresses_job(spark: SparkSession, left: str, right: str, out: str) -> DataFrame:
     # Both inputs form one bag: content, not the input, decides a line's side.
-    routed = route_lines(text_scan_multi(spark, [left, right]))
+    routed = route_lines(decoded_scan(spark, [left, right]))
     factories = routed.filter(F.col("side") == "left").select(F.col("name").alias("factory"), "address_id")
     addresses = routed.filter(F.col("side") == "right").select("address_id", F.col("name").alias("address"))
     pairs = lookup_join(factories, addresses, "address_id").select("factory", "address")

@@ -67,3 +67,15 @@ def test_factory_addresses_job(spark, tmp_path):
 
 def test_command_line_usage():
     assert jobs.main([]) == 2
+
+
+def test_invalid_utf8_is_replaced_except_in_dedup(spark, tmp_path):
+    # Made-up bytes for the test: 0xFF can never occur in valid UTF-8.
+    src = tmp_path / "in"
+    src.mkdir()
+    (src / "part-0.txt").write_bytes(b"a\xffb c\na\xffb\n")
+    jobs.word_count_job(spark, str(src), str(tmp_path / "wc"))
+    assert read_out(str(tmp_path / "wc")) == "a\ufffdb\t2\nc\t1\n"
+    jobs.dedup_job(spark, str(src), str(tmp_path / "dd"))
+    raw = b"".join(open(p, "rb").read() for p in sorted(glob.glob(str(tmp_path / "dd" / "part-*"))))
+    assert raw == b"a\xffb\na\xffb c\n"
