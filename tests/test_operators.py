@@ -66,3 +66,19 @@ def test_decomposed_accent_does_not_match(spark):
     df = spark.createDataFrame([(1, "café"), (2, "café")], "id int, line string")
     got = {r.id: r.code_points for r in text_offsets_of(df, "é", keep=("id",)).collect()}
     assert got == {1: -1, 2: 3}
+
+
+def test_null_policy(spark):
+    from lineworks.operators.parse import tokenize
+    from lineworks.operators.ranking import global_row_number
+
+    df = one_col(spark, [None, "a b", ""])
+    assert sorted(r.word for r in tokenize(df).collect()) == ["a", "b"]
+    assert parse_ints(df).count() == 0 and int_rejects(df).count() == 3
+    assert parse_scores(df).count() == 0 and [r.line for r in score_rejects(df).collect()] == ["a b"]
+    assert parse_pairs(df).count() == 1 and pair_rejects(df).count() == 2
+    values = spark.createDataFrame([(None,), (3,), (None,), (1,)], "value int")
+    got = sorted(tuple(r) for r in global_row_number(values, ["value"]).select("rank", "value").collect())
+    assert got == [(1, None), (2, None), (3, 1), (4, 3)]
+    lengths = text_lengths_of(spark.createDataFrame([(1, None)], "id int, line string"), keep=("id",)).first()
+    assert (lengths.code_points, lengths.utf16_units, lengths.utf8_bytes) == (None, None, None)
