@@ -70,8 +70,8 @@ def parse_pairs(df: DataFrame, col: str = "line", names: tuple[str, str] = ("a",
 
 
 def pair_rejects(df: DataFrame, col: str = "line") -> DataFrame:
-    """Rows ``parse_pairs`` does not keep."""
-    return df.filter(F.size(field_split(col)) != 2)
+    """Rows ``parse_pairs`` does not keep (a null text is not kept, so it is here)."""
+    return df.filter(~F.coalesce(F.size(field_split(col)) == 2, F.lit(False)))
 
 
 def drop_header_rows(df: DataFrame, col: str, marker: str) -> DataFrame:

@@ -41,7 +41,7 @@ def load_edges(spark: SparkSession, base: str) -> DataFrame:
 def edge_drops(spark: SparkSession, base: str) -> DataFrame:
     """``file_id``, ``offset``, ``line`` for every line the edge parser does not keep."""
     f = field_split("line")
-    kept = (F.size(f) == 2) & (F.get(f, 0) != HEADER_CHILD)
+    kept = F.coalesce((F.size(f) == 2) & (F.get(f, 0) != HEADER_CHILD), F.lit(False))
     return unique_lines(_edge_lines(spark, base).filter(~kept).select("file_id", "offset", "line"))
 
 
