@@ -10,6 +10,7 @@ whole file or folder in one task.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,6 +27,10 @@ def text_scan_multi(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.option("recursiveFileLookup", "true").text(list(paths)).withColumnRenamed("value", "line")
 
 
+# The scheme and authority of a URI ('file:', 's3a://bucket', 'hdfs://host:port').
+_SCHEME = r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?"
+
+
 def decoded_path(uri: Column) -> Column:
     """A file URI as reported by ``_metadata`` turned back into a plain path.
 
@@ -33,14 +38,18 @@ def decoded_path(uri: Column) -> Column:
     decoder would read it as a space. The scheme and authority are removed.
     """
     plain = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    return F.regexp_replace(plain, r"^[A-Za-z][A-Za-z0-9+.\-]*:(//[^/]*)?", "")
+    return F.regexp_replace(plain, _SCHEME, "")
+
+
+def plain_root(root: str) -> str:
+    """A folder name without scheme and authority ('s3a://bucket/x/' -> '/x'), as file paths are decoded."""
+    return "/" + re.sub(_SCHEME, "", root).strip("/")
 
 
 def relative_path(path: Column, root: str) -> Column:
     """The part of a plain path below ``root``, starting with '/'."""
-    root_plain = root.split(":", 1)[1] if root.startswith("file:") else root
-    root_plain = "/" + root_plain.strip("/")
-    return F.when(path.startswith(root_plain + "/"), F.substring(path, len(root_plain) + 1, 1 << 30)).otherwise(path)
+    base = plain_root(root)
+    return F.when(path.startswith(base + "/"), F.substring(path, len(base) + 1, 1 << 30)).otherwise(path)
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lineworks.operators.aggregate import word_count
 from lineworks.sources.sinks import append_table, write_table
 from lineworks.sources.tables import read_if_exists
-from lineworks.sources.text import list_files, read_text_lines, relative_path
+from lineworks.sources.text import list_files, plain_root, read_text_lines, relative_path
 
 # The dataset of a landed file is the folder right below the landing area: /landing/<dataset>/...
 DATASET_FROM_PATH = r"^/[^/]+/([^/]+)/"
@@ -69,7 +69,7 @@ def ingest_new_files(spark: SparkSession, landing: str, table: str, dataset_patt
 
 
 def _relative(paths: list[str], landing: str) -> list[str]:
-    root = "/" + (landing.split(":", 1)[1] if landing.startswith("file:") else landing).strip("/")
+    root = plain_root(landing)
     return [p[len(root):] if p.startswith(root + "/") else p for p in paths]
 
 

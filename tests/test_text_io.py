@@ -84,3 +84,11 @@ def test_positions_across_splits_and_files(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert got == list(enumerate(first + second, start=1))
+
+
+def test_plain_root_drops_scheme_and_authority():
+    from lineworks.sources.text import plain_root
+
+    assert plain_root("s3a://bucket/landing/") == "/landing"
+    assert plain_root("hdfs://namenode:8020/a/b") == "/a/b"
+    assert plain_root("file:/tmp/x") == plain_root("/tmp/x/") == "/tmp/x"
