@@ -10,6 +10,10 @@ These are the classic batch jobs in their command-line form, each reading plain
 * ``average IN OUT [REJECTS]``: each name's integer average score, ordered by name.
 * ``grandparents IN OUT``: grandchild-grandparent pairs after one header line.
 * ``factory_addresses IN1 IN2 OUT``: factory and address pairs joined on the address id.
+* ``ingest LANDING TABLE``: loads files under LANDING not loaded before into TABLE.
+* ``stream_word_count LANDING TOTALS CHECKPOINT``, ``stream_distinct_lines LANDING OUT CHECKPOINT``,
+  ``stream_score_average LANDING TOTALS CHECKPOINT``: process the files landed since the last
+  run and stop; with ``--continuous`` they keep running on a one-minute trigger.
 
 Every job refuses to overwrite an existing output folder. Text that is not valid UTF-8 is read
 with U+FFFD replacing each bad sequence, except by ``dedup``, which compares raw bytes.
@@ -31,6 +35,8 @@ from lineworks.plans.genealogy import parse_edges
 from lineworks.plans.registry import route_lines
 from lineworks.sources.sinks import tsv_sink, tsv_sink_header
 from lineworks.sources.text import text_scan, text_scan_multi
+from lineworks.streaming import incremental
+from lineworks.streaming import landing as streams
 
 
 def decoded_scan(spark: SparkSession, src: str | list[str]) -> DataFrame:
@@ -83,6 +89,26 @@ def factory_addresses_job(spark: SparkSession, left: str, right: str, out: str)
     return pairs
 
 
+def ingest_job(spark: SparkSession, landing: str, table: str) -> int:
+    return incremental.ingest_new_files(spark, landing, table)
+
+
+def _stream(start, spark: SparkSession, landing: str, out: str, checkpoint: str, continuous: bool = False) -> None:
+    start(spark, landing, out, checkpoint, available_now=not continuous).awaitTermination()
+
+
+def stream_word_count_job(spark: SparkSession, landing: str, totals: str, checkpoint: str, continuous: bool = False) -> None:
+    _stream(streams.start_word_count, spark, landing, totals, checkpoint, continuous)
+
+
+def stream_distinct_lines_job(spark: SparkSession, landing: str, out: str, checkpoint: str, continuous: bool = False) -> None:
+    _stream(streams.start_distinct_lines, spark, landing, out, checkpoint, continuous)
+
+
+def stream_score_average_job(spark: SparkSession, landing: str, totals: str, checkpoint: str, continuous: bool = False) -> None:
+    _stream(streams.start_score_totals, spark, landing, totals, checkpoint, continuous)
+
+
 JOBS = {
     "word_count": word_count_job,
     "dedup": dedup_job,
@@ -90,7 +116,12 @@ JOBS = {
     "average": average_job,
     "grandparents": grandparents_job,
     "factory_addresses": factory_addresses_job,
+    "ingest": ingest_job,
+    "stream_word_count": stream_word_count_job,
+    "stream_distinct_lines": stream_distinct_lines_job,
+    "stream_score_average": stream_score_average_job,
 }
+STREAMING = {"stream_word_count", "stream_distinct_lines", "stream_score_average"}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -99,6 +130,11 @@ def main(argv: Sequence[str] | None = None) -> int:
         print(__doc__)
         print("usage: python -m lineworks JOB PATH...", file=sys.stderr)
         return 2
+    continuous = "--continuous" in args
+    args = [a for a in args if a != "--continuous"]
     spark = SparkSession.builder.appName(f"lineworks-{args[0]}").getOrCreate()
-    JOBS[args[0]](spark, *args[1:])
+    if args[0] in STREAMING:
+        JOBS[args[0]](spark, *args[1:], continuous=continuous)
+    else:
+        JOBS[args[0]](spark, *args[1:])
     return 0

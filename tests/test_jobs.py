@@ -79,3 +79,16 @@ def test_invalid_utf8_is_replaced_except_in_dedup(spark, tmp_path):
     jobs.dedup_job(spark, str(src), str(tmp_path / "dd"))
     raw = b"".join(open(p, "rb").read() for p in sorted(glob.glob(str(tmp_path / "dd" / "part-*"))))
     assert raw == b"a\xffb\na\xffb c\n"
+
+
+def test_command_line_ingest_and_stream(spark, tmp_path):
+    from lineworks.streaming import incremental, landing
+
+    land = tmp_path / "land" / "landing" / "prose"
+    land.mkdir(parents=True)
+    (land / "a.txt").write_text("x y x\n")
+    root = str(tmp_path / "land")
+    assert jobs.main(["ingest", root, str(tmp_path / "t")]) == 0
+    assert incremental.read_ingested(spark, str(tmp_path / "t")).count() == 1
+    assert jobs.main(["stream_word_count", root, str(tmp_path / "wc"), str(tmp_path / "ck")]) == 0
+    assert {r.word: r.n for r in landing.word_totals(spark, str(tmp_path / "wc")).collect()} == {"x": 2, "y": 1}
