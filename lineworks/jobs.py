@@ -13,7 +13,8 @@ These are the classic batch jobs in their command-line form, each reading plain
 * ``ingest LANDING TABLE``: loads files under LANDING not loaded before into TABLE.
 * ``stream_word_count LANDING TOTALS CHECKPOINT``, ``stream_distinct_lines LANDING OUT CHECKPOINT``,
   ``stream_score_average LANDING TOTALS CHECKPOINT``: process the files landed since the last
-  run and stop; with ``--continuous`` they keep running on a one-minute trigger.
+  run and stop; with ``--continuous`` they keep running on a one-minute trigger, and
+  ``--state-partitions N`` fixes the number of state partitions at the first start.
 
 Every job refuses to overwrite an existing output folder. Text that is not valid UTF-8 is read
 with U+FFFD replacing each bad sequence, except by ``dedup``, which compares raw bytes.
@@ -93,20 +94,26 @@ def ingest_job(spark: SparkSession, landing: str, table: str) -> int:
     return incremental.ingest_new_files(spark, landing, table)
 
 
-def _stream(start, spark: SparkSession, landing: str, out: str, checkpoint: str, continuous: bool = False) -> None:
-    start(spark, landing, out, checkpoint, available_now=not continuous).awaitTermination()
+def _stream(start, spark: SparkSession, landing: str, out: str, checkpoint: str, continuous: bool, partitions: int | None) -> None:
+    start(spark, landing, out, checkpoint, available_now=not continuous, state_partitions=partitions).awaitTermination()
 
 
-def stream_word_count_job(spark: SparkSession, landing: str, totals: str, checkpoint: str, continuous: bool = False) -> None:
-    _stream(streams.start_word_count, spark, landing, totals, checkpoint, continuous)
+def stream_word_count_job(
+    spark: SparkSession, landing: str, totals: str, checkpoint: str, continuous: bool = False, partitions: int | None = None
+) -> None:
+    _stream(streams.start_word_count, spark, landing, totals, checkpoint, continuous, partitions)
 
 
-def stream_distinct_lines_job(spark: SparkSession, landing: str, out: str, checkpoint: str, continuous: bool = False) -> None:
-    _stream(streams.start_distinct_lines, spark, landing, out, checkpoint, continuous)
+def stream_distinct_lines_job(
+    spark: SparkSession, landing: str, out: str, checkpoint: str, continuous: bool = False, partitions: int | None = None
+) -> None:
+    _stream(streams.start_distinct_lines, spark, landing, out, checkpoint, continuous, partitions)
 
 
-def stream_score_average_job(spark: SparkSession, landing: str, totals: str, checkpoint: str, continuous: bool = False) -> None:
-    _stream(streams.start_score_totals, spark, landing, totals, checkpoint, continuous)
+def stream_score_average_job(
+    spark: SparkSession, landing: str, totals: str, checkpoint: str, continuous: bool = False, partitions: int | None = None
+) -> None:
+    _stream(streams.start_score_totals, spark, landing, totals, checkpoint, continuous, partitions)
 
 
 JOBS = {
@@ -132,9 +139,14 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 2
     continuous = "--continuous" in args
     args = [a for a in args if a != "--continuous"]
+    partitions = None
+    if "--state-partitions" in args:
+        i = args.index("--state-partitions")
+        partitions = int(args[i + 1])
+        args = args[:i] + args[i + 2 :]
     spark = SparkSession.builder.appName(f"lineworks-{args[0]}").getOrCreate()
     if args[0] in STREAMING:
-        JOBS[args[0]](spark, *args[1:], continuous=continuous)
+        JOBS[args[0]](spark, *args[1:], continuous=continuous, partitions=partitions)
     else:
         JOBS[args[0]](spark, *args[1:])
     return 0

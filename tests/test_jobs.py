@@ -90,5 +90,5 @@ def test_command_line_ingest_and_stream(spark, tmp_path):
     root = str(tmp_path / "land")
     assert jobs.main(["ingest", root, str(tmp_path / "t")]) == 0
     assert incremental.read_ingested(spark, str(tmp_path / "t")).count() == 1
-    assert jobs.main(["stream_word_count", root, str(tmp_path / "wc"), str(tmp_path / "ck")]) == 0
+    assert jobs.main(["stream_word_count", root, str(tmp_path / "wc"), str(tmp_path / "ck"), "--state-partitions", "2"]) == 0
     assert {r.word: r.n for r in landing.word_totals(spark, str(tmp_path / "wc")).collect()} == {"x": 2, "y": 1}
