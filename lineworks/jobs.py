@@ -7,6 +7,8 @@ These are the classic batch jobs in their command-line form, each reading plain
 * ``dedup IN OUT``: every distinct line once, in byte order.
 * ``ranked_sort IN OUT [REJECTS]``: valid integers numbered 1..N ascending; other lines are set
   aside in REJECTS (default OUT_rejects) instead of failing the job.
+* ``sharded_sort IN OUT``: valid integers in eight equal-width range shards (``OUT/shard=k``),
+  each sorted; shards read in order give all values ascending.
 * ``average IN OUT [REJECTS]``: each name's integer average score, ordered by name.
 * ``grandparents IN OUT``: grandchild-grandparent pairs after one header line.
 * ``factory_addresses IN1 IN2 OUT``: factory and address pairs joined on the address id.
@@ -33,6 +35,7 @@ from lineworks.operators.joins import lookup_join, two_hop_join
 from lineworks.operators.parse import int_rejects, parse_ints, parse_scores, score_rejects
 from lineworks.operators.ranking import global_row_number, sort_by_key
 from lineworks.plans.genealogy import parse_edges
+from lineworks.plans.numbers import write_sharded_sorted
 from lineworks.plans.registry import route_lines
 from lineworks.sources.sinks import tsv_sink, tsv_sink_header
 from lineworks.sources.text import text_scan, text_scan_multi
@@ -66,6 +69,10 @@ def ranked_sort_job(spark: SparkSession, src: str, out: str, rejects: str | None
     return ranked
 
 
+def sharded_sort_job(spark: SparkSession, src: str, out: str) -> None:
+    write_sharded_sorted(parse_ints(decoded_scan(spark, src), "line"), out)
+
+
 def average_job(spark: SparkSession, src: str, out: str, rejects: str | None = None) -> DataFrame:
     lines = decoded_scan(spark, src)
     tsv_sink(score_rejects(lines, "line"), rejects or out.rstrip("/") + "_rejects", ["line"])
@@ -120,6 +127,7 @@ JOBS = {
     "word_count": word_count_job,
     "dedup": dedup_job,
     "ranked_sort": ranked_sort_job,
+    "sharded_sort": sharded_sort_job,
     "average": average_job,
     "grandparents": grandparents_job,
     "factory_addresses": factory_addresses_job,

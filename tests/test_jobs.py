@@ -92,3 +92,12 @@ def test_command_line_ingest_and_stream(spark, tmp_path):
     assert incremental.read_ingested(spark, str(tmp_path / "t")).count() == 1
     assert jobs.main(["stream_word_count", root, str(tmp_path / "wc"), str(tmp_path / "ck"), "--state-partitions", "2"]) == 0
     assert {r.word: r.n for r in landing.word_totals(spark, str(tmp_path / "wc")).collect()} == {"x": 2, "y": 1}
+
+
+def test_sharded_sort_job(spark, tmp_path):
+    src = put(str(tmp_path / "in"), ["5\n-3\n100\n", "5\nx\n0\n"])
+    out = str(tmp_path / "out")
+    assert jobs.main(["sharded_sort", src, out]) == 0
+    shards = sorted(glob.glob(out + "/shard=*"), key=lambda p: int(p.rsplit("=", 1)[1]))
+    values = [int(x) for shard in shards for x in read_out(shard).split()]
+    assert values == [-3, 0, 5, 5, 100]
