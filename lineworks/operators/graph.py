@@ -7,12 +7,11 @@ at most one round. The loop itself only reads one count per round on the driver.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
-from lineworks.session import ensure_checkpoint_dir
+from lineworks.session import ensure_checkpoint_dir, scratch_path
 
 # Children with at most this many parents get their sibling count by inclusion-exclusion over
 # the subsets of their parent set (at most 2^K - 1 terms); larger parent sets use exact joins.
@@ -28,28 +27,31 @@ def distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.select("child", "parent").distinct()
 
 
-def ancestors(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def ancestors(edges: DataFrame) -> DataFrame:
     """``person``, ``ancestor``, ``generations``: every ancestor at its shortest distance.
 
     Breadth-first and semi-naive: round d joins only the pairs first found at distance d with
-    the edges and keeps the pairs not found before. Each round's new pairs are checkpointed, and
-    the rounds stop when one finds nothing, so cycles terminate.
+    the edges and keeps the pairs not found before. The rounds stop when one finds nothing, so
+    cycles terminate. Each round adds its new pairs as a folder of one scratch table, and the
+    next round reads that table, so plans stay the same size however deep the graph is.
     """
+    spark = edges.sparkSession
     # Parsed once: every round joins against these edges.
     e = _frozen(distinct_edges(edges))
     up = e.select(F.col("child").alias("ancestor"), F.col("parent").alias("next"))
-    frontier = _frozen(e.select(F.col("child").alias("person"), F.col("parent").alias("ancestor")))
-    levels = [frontier.withColumn("generations", F.lit(1))]
-    known = frontier
-    for d in range(2, max_rounds + 1):
+    found = scratch_path(spark, "ancestors")
+    e.select(F.col("child").alias("person"), F.col("parent").alias("ancestor")).write.parquet(f"{found}/generations=1")
+    pairs = StructType([StructField("person", StringType()), StructField("ancestor", StringType()), StructField("generations", IntegerType())])
+    generation = 1
+    while True:
+        known = spark.read.schema(pairs).parquet(found)
+        frontier = known.filter(F.col("generations") == generation)
+        if frontier.isEmpty():
+            return known
         step = frontier.join(up, "ancestor").select("person", F.col("next").alias("ancestor")).distinct()
-        fresh = _frozen(step.join(known, ["person", "ancestor"], "left_anti"))
-        if fresh.isEmpty():
-            break
-        levels.append(fresh.withColumn("generations", F.lit(d)))
-        known = known.unionByName(fresh)
-        frontier = fresh
-    return reduce(DataFrame.unionByName, levels).select("person", "ancestor", F.col("generations").cast("int"))
+        fresh = step.join(known, ["person", "ancestor"], "left_anti")
+        generation += 1
+        fresh.write.parquet(f"{found}/generations={generation}")
 
 
 def cycle_core(edges: DataFrame) -> DataFrame:
@@ -78,37 +80,47 @@ def self_ancestors(edges: DataFrame) -> DataFrame:
     return anc.filter(F.col("person") == F.col("ancestor")).select("person", F.col("generations").alias("cycle"))
 
 
-def components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
-    """``person``, ``family``: connected components ignoring direction, labelled by their
-    smallest name (strings compare by unsigned UTF-8 bytes).
+def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
+    """``node``, ``root``: every node of an undirected graph with the smallest node of its component.
 
-    Min-label propagation with pointer jumping: each round every person takes the smallest
-    label among itself and its neighbours, then the label of its label. Both steps are
-    decomposable aggregates and joins, so a person with a huge family is combined map-side.
+    Alternates the large-star and small-star steps of Kiveris et al. (Connected Components in
+    MapReduce and Beyond, SoCC 2014) until nothing changes: each node links its larger, then its
+    smaller neighbours to the smallest node it sees. Long chains shrink by a large factor in every
+    round. Smallest neighbours are found by aggregation, so no task holds a node's neighbour list.
     """
-    e = distinct_edges(edges)
-    und = e.select(F.col("child").alias("a"), F.col("parent").alias("b")).unionByName(
-        e.select(F.col("parent").alias("a"), F.col("child").alias("b"))
-    ).filter(F.col("a") != F.col("b")).distinct()
-    und = _frozen(und)
-    nodes = e.select(F.col("child").alias("person")).unionByName(e.select(F.col("parent").alias("person"))).distinct()
-    label = _frozen(nodes.withColumn("family", F.col("person")))
-    for _ in range(max_rounds):
-        heard = und.join(label.withColumnRenamed("person", "b"), "b").select(
-            F.col("a").alias("person"), "family", F.lit(None).cast("string").alias("own")
-        )
-        mine = label.select("person", "family", F.col("family").alias("own"))
-        # One aggregate gives both the smallest label heard and the person's current label.
-        spread = heard.unionByName(mine).groupBy("person").agg(F.min("family").alias("family"), F.max("own").alias("old"))
-        hop = label.select(F.col("person").alias("family"), F.col("family").alias("jump"))
-        jumped = spread.join(hop, "family", "left").select(
-            "person", "old", F.least(F.col("family"), F.coalesce(F.col("jump"), F.col("family"))).alias("family")
-        )
-        jumped = _frozen(jumped.withColumn("moved", F.col("family") != F.col("old")))
-        label = jumped.select("person", "family")
-        if jumped.filter("moved").isEmpty():
+    ends = links.select(F.col(a).alias("u"), F.col(b).alias("v"))
+    nodes = ends.select("u").unionByName(ends.select(F.col("v").alias("u"))).distinct()
+
+    def star(edges: DataFrame, larger: bool) -> DataFrame:
+        # Edges point from the larger node u to the smaller node v.
+        down = edges if not larger else edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        low = down.groupBy("u").agg(F.min("v").alias("low")).select("u", F.least("u", "low").alias("low"))
+        near = down.join(low, "u")
+        moved = near.filter("v > u" if larger else "v <> low").select(F.col("v").alias("u"), F.col("low").alias("v"))
+        if not larger:
+            moved = moved.unionByName(low.select("u", F.col("low").alias("v")))
+        return moved.filter("u <> v").distinct()
+
+    def mark(edges: DataFrame) -> tuple:
+        return tuple(edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+    edges = _frozen(ends.filter("u <> v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
+    before = mark(edges)
+    while before[0]:
+        edges = _frozen(star(star(edges, larger=True), larger=False))
+        after = mark(edges)
+        if after == before:
             break
-    return label
+        before = after
+    return nodes.join(edges, "u", "left").select(F.col("u").alias("node"), F.coalesce("v", "u").alias("root"))
+
+
+def components(edges: DataFrame) -> DataFrame:
+    """``person``, ``family``: connected components ignoring direction, labelled by their
+    smallest name (strings compare by unsigned UTF-8 bytes)."""
+    return connected_components(distinct_edges(edges), "child", "parent").select(
+        F.col("node").alias("person"), F.col("root").alias("family")
+    )
 
 
 def sibling_counts(edges: DataFrame) -> DataFrame:

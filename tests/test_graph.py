@@ -1,6 +1,7 @@
 """Graph walks against brute force on made-up genealogies with cycles, a hot parent and a child
 with many parents."""
 
+import random
 from collections import defaultdict
 
 import pytest
@@ -92,3 +93,25 @@ def test_family_sizes_match_components(spark, tmp_base):
     families = Counter(r.family for r in genealogy.family_components(spark, tmp_base).collect())
     assert {r.family: r.persons for r in genealogy.family_sizes(spark, tmp_base).collect()} == dict(families)
     assert sum(families.values()) == len({n for e in EDGES for n in e})
+
+
+def test_long_shuffled_chain_is_one_family_in_few_rounds(spark, monkeypatch):
+    from lineworks.operators import graph
+
+    names = [f"p{i:04d}" for i in range(1000)]
+    random.Random(7).shuffle(names)
+    edges = spark.createDataFrame(list(zip(names, names[1:])), "child string, parent string")
+    rounds = []
+    frozen = graph._frozen
+    monkeypatch.setattr(graph, "_frozen", lambda df: rounds.append(1) or frozen(df))
+    rows = graph.components(edges).collect()
+    assert len(rows) == 1000 and {r["family"] for r in rows} == {"p0000"}
+    assert len(rounds) <= 21
+
+
+def test_deep_chain_keeps_all_ancestors(spark):
+    from lineworks.operators import graph
+
+    edges = spark.createDataFrame([(f"n{i}", f"n{i + 1}") for i in range(12)], "child string, parent string")
+    got = {(r["person"], r["ancestor"]): r["generations"] for r in graph.ancestors(edges).collect()}
+    assert got == {(f"n{i}", f"n{j}"): j - i for i in range(13) for j in range(i + 1, 13)}
