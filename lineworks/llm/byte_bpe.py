@@ -22,6 +22,8 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineworks.llm.workers import send_library
+
 # Splits text into words before merging; merges never cross words.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -181,6 +183,7 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
                 names=[id_col, "n_tokens", "token_ids", "decoded"],
             )
 
+    send_library(docs.sparkSession)
     kept = docs.select(F.col(id_col), F.col(text_col).cast("string").alias("_text"))
     id_type = kept.schema[id_col].dataType.simpleString()
     return kept.mapInArrow(run, f"`{id_col}` {id_type}, n_tokens long, token_ids binary, decoded binary")
@@ -195,6 +198,7 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
             items = [np.frombuffer(packed or b"", "<u4") for packed in block.column(1).to_pylist()]
             yield pa.record_batch([block.column(0), pa.array(codec.decode(items), pa.binary())], names=[id_col, "bytes"])
 
+    send_library(encoded.sparkSession)
     kept = encoded.select(F.col(id_col), F.col(ids_col).alias("_ids"))
     return kept.mapInArrow(run, f"`{id_col}` {kept.schema[id_col].dataType.simpleString()}, bytes binary")
 

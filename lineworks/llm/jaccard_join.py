@@ -23,16 +23,23 @@ from pyspark.sql import functions as F
 
 from lineworks.llm.hashing import blocks, shingle_sets
 from lineworks.operators.graph import connected_components
+from lineworks.llm.workers import send_library
 from lineworks.session import scratch_path
 
 # N-gram frequencies are counted in this many hashed counters, which every task gets a copy of.
 COUNTERS = 1 << 20
 SLICE = 1 << 14
 MAX_MATCHES = 4
+# An n-gram set is summed up by how many n-grams fall into each of this many bins.
+BINS = 64
 # Comparing a candidate costs about as much as handling this many prefix entries.
 CANDIDATE_COST = 20
 
 
+def _bins(grams: np.ndarray) -> np.ndarray:
+    return np.bincount((grams >> np.uint64(58)).astype(np.int64), minlength=BINS).astype(np.int32)
+
+
 def _stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
@@ -92,43 +99,60 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Words are runs of characters other than ASCII white space, A-Z in lower case. A text with
     fewer than ``width`` words has its whole sequence as its only n-gram. A text without words, or
-    null, links to nothing and is its own component. A null identifier never names a component
-    that has another member.
+    null, links to nothing and is its own component. A row without an identifier is never compared
+    with other texts, but shares the component of equal n-gram sets.
     """
-    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
-    counts = frequencies(texts, width)
+    send_library(docs.sparkSession)
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("h"), F.col(text_col).cast("string").alias("text"))
+    counts = frequencies(texts.select("h", "text"), width)
     usual = float(counts.mean())
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, raw in blocks(batches, 1):
+        for block, raw in blocks(batches, 2):
             sets = shingle_sets(raw, width)
             nodes = [int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) for s in sets]
             chosen = [prefix(s, counts, usual, percent) if len(s) else (s, 0) for s in sets]
-            yield pa.record_batch(
-                [block.column(0), pa.array(nodes, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([m for _, m in chosen], pa.int32()), pa.array([p.view(np.int64) for p, _ in chosen], pa.list_(pa.int64()))],
-                names=["id", "node", "n", "m", "prefix"],
-            )
+            columns = [
+                block.column(0), block.column(1), pa.array(nodes, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([m for _, m in chosen], pa.int32()),
+                pa.array([_bins(s) for s in sets], pa.list_(pa.int32())), pa.array([p.view(np.int64) for p, _ in chosen], pa.list_(pa.int64())),
+            ]
+            yield pa.record_batch(columns, names=["id", "h", "node", "n", "m", "bins", "prefix"])
 
-    described = _stored(texts.mapInArrow(describe, "id long, node long, n long, m int, prefix array<long>"), "ngram-prefixes")
+    described = _stored(texts.mapInArrow(describe, "id long, h long, node long, n long, m int, bins array<int>, prefix array<long>"), "ngram-prefixes")
     members = described.select("id", "node", "n")
+    nodes = _stored(described.groupBy("node").agg(F.min_by(F.struct("id", "h", "bins"), "id").alias("one")).select("node", "one.*"), "ngram-nodes")
     entries = described.select("node", "n", "m", F.explode("prefix").alias("gram"))
-    often = entries.groupBy("gram").count().filter("count > 1").select("gram")
-    buckets = _stored(entries.join(often, "gram").distinct(), "shared-prefixes")
+    shared = _stored(entries.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low <> high").select("gram"), "shared-ngrams")
+    buckets = _stored(entries.join(shared, "gram").distinct(), "shared-prefixes")
 
     def list_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, raw in blocks(batches, 1):
             yield pa.record_batch([block.column(0), pa.array([s.view(np.int64) for s in shingle_sets(raw, width)], pa.list_(pa.int64()))], names=["node", "grams"])
 
-    mixed = buckets.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low <> high").select("gram")
-    buckets = _stored(buckets.join(mixed, "gram"), "candidate-prefixes")
-    wanted = members.join(buckets.select("node").distinct(), "node").groupBy("node").agg(F.min("id").alias("id"))
-    sets = _stored(texts.join(wanted, "id").select("node", "text").mapInArrow(list_sets, "node long, grams array<long>").dropDuplicates(["node"]), "candidate-sets")
-
     def links(pairs: DataFrame) -> DataFrame:
-        """The pairs ``a``, ``b`` that are similar enough."""
-        left, right = sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), sets.select(F.col("node").alias("b"), F.col("grams").alias("y"))
-        compared = pairs.join(left, "a").join(right, "b").select("a", "b", F.size("x").alias("nx"), F.size("y").alias("ny"), F.size(F.array_intersect("x", "y")).alias("both"))
-        return compared.filter(100 * F.col("both") >= percent * (F.col("nx") + F.col("ny") - F.col("both"))).select("a", "b")
+        """The pairs ``a``, ``b`` that are similar enough. Bin counts bound the overlap from above,
+        so n-gram sets are only made for pairs that can still be similar."""
+        def enough(both):
+            return 100 * both >= percent * (F.col("na") + F.col("nb") - both)
+
+        size = lambda bins: F.aggregate(bins, F.lit(0), lambda total, k: total + k)
+        bins = nodes.select("node", "bins")
+        likely = (
+            _stored(pairs, "candidate-pairs")
+            .join(bins.select(F.col("node").alias("a"), F.col("bins").alias("x")), "a")
+            .join(bins.select(F.col("node").alias("b"), F.col("bins").alias("y")), "b")
+            .select("a", "b", size("x").alias("na"), size("y").alias("nb"), size(F.zip_with("x", "y", lambda i, j: F.least(i, j))).alias("most"))
+        )
+        likely = _stored(likely.filter(enough(F.col("most"))), "likely-pairs")
+        needed = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
+        needed = _stored(nodes.join(needed, "node").select("node", "id", "h"), "compared-nodes")
+        sets = _stored(texts.join(needed, ["id", "h"]).select("node", "text").mapInArrow(list_sets, "node long, grams array<long>"), "compared-sets")
+        compared = (
+            likely.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b")
+            .select("a", "b", "na", "nb", F.size(F.array_intersect("x", "y")).alias("both"))
+        )
+        return compared.filter(enough(F.col("both"))).select("a", "b").distinct()
 
     close = 100 * F.least("n", "n2") >= percent * F.greatest("n", "n2")
     open_buckets = buckets.withColumn("root", F.col("node"))

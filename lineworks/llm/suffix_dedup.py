@@ -12,21 +12,25 @@ A suffix array of a whole corpus does not fit anywhere, so suffixes are dealt ou
    bucket scans induce the order of the others. Adjacent suffixes with a common prefix of
    ``length`` bytes are repeats.
 4. A gram with very many distinct segments, such as one near the edge of a passage that a large
-   part of the corpus shares, is not given to one task: its strings are counted by hash instead.
+   part of the corpus shares, is not given to one task. Its strings are counted by hash instead,
+   in ranges that are narrowed step by step, so few of them have to be looked at one by one.
 
 Positions found are joined back to the texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructType
 
 from lineworks.llm.hashing import SubstringHash, blocks
+from lineworks.llm.workers import send_library
 from lineworks.session import scratch_path
 
 LENGTH = 400
@@ -35,17 +39,19 @@ GRAM = 64
 SORTED_TOGETHER = 400
 # Suffix arrays are built over about this many bytes of segments.
 ARRAY_BYTES = 1 << 18
+# Range sizes, in string starts, in which larger groups are counted.
+RANGES = (64, 16, 4, 1)
 SEPARATOR = 0xFF  # never part of UTF-8
 
 _PLACE = (1 << 24) - 1
 
 
 def anchors(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
-    """Segments of the texts ``data[begins[i]:ends[i]]``: text number, first and last string start, gram hash, content hash."""
+    """Segments of the texts ``data[begins[i]:ends[i]]``: text number, first and last string start, anchor, gram hash, content hash."""
     window = length - GRAM + 1
     text_of = np.repeat(np.arange(len(begins)), np.maximum(0, ends - begins - length + 1))
     if not len(text_of):
-        return (np.empty(0, np.int64),) * 3 + (np.empty(0, np.uint64),) * 2
+        return (np.empty(0, np.int64),) * 4 + (np.empty(0, np.uint64),) * 2
     counts = np.maximum(0, ends - begins - length + 1)
     starts = np.arange(len(text_of)) - np.repeat(np.cumsum(counts) - counts, counts) + begins[text_of]
     hashes = SubstringHash(data)
@@ -61,7 +67,7 @@ def anchors(data: np.ndarray, begins: np.ndarray, ends: np.ndarray, length: int)
     anchor = starts + ((place - starts) & _PLACE)
     new = np.flatnonzero(np.append(True, (np.diff(anchor) != 0) | (np.diff(text_of) != 0)))
     first, last = starts[new], starts[np.append(new[1:], len(starts)) - 1]
-    return text_of[new], first, last, grams[anchor[new]], hashes(first, last + length)
+    return text_of[new], first, last, anchor[new], grams[anchor[new]], hashes(first, last + length)
 
 
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
@@ -130,16 +136,48 @@ def runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2] - 1
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _row_key(id_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).cast("string").alias("id"), F.xxhash64(text_col).alias("h")).alias("key")
 
 
+def _counted_ranges(segments: DataFrame, length: int) -> DataFrame:
+    """``gram``, ``content``, ``a``, ``b``: ranges of string starts in the segments that occur in
+    another segment too, found by counting.
+
+    Segments are cut into ranges of starts at fixed distances from the anchor. All strings of a
+    range share its middle bytes, so a range whose middle occurs once holds no repeat, and ranges
+    equal as a whole are repeats. Of what is left, one of each distinct range is cut further.
+    """
+    start = segments.select("gram", "content", F.lit(0).alias("a"), (F.length("segment") - length).alias("b"))
+    ranges = []
+    for size in RANGES:
+        cut = start.join(segments, ["gram", "content"]).withColumn("k", F.explode(F.expr(f"sequence(floor((anchor - b) / {size}), floor((anchor - a) / {size}))")))
+        cut = cut.select(
+            "gram", "content", "anchor", "segment", F.expr(f"int(greatest(a, anchor - (k + 1) * {size} + 1))").alias("a"), F.expr(f"int(least(b, anchor - k * {size}))").alias("b"),
+            F.expr(f"xxhash64(gram, k, substring(segment, int(anchor - k * {size}) + 1, {length - size + 1}))").alias("middle"),
+        )
+        bytes_of = F.expr(f"xxhash64(a - anchor, b - anchor, substring(segment, a + 1, b - a + {length}))")
+        cut = _stored(cut.select("gram", "content", "a", "b", "middle", bytes_of.alias("all")), "ranges")
+        kinds = cut.groupBy("middle", "all").agg(F.count("*").alias("n"), F.min(F.struct("gram", "content", "a", "b")).alias("one"))
+        kinds = _stored(kinds, "range-kinds")
+        ranges.append(cut.join(kinds.filter("n > 1").select("middle", "all"), ["middle", "all"]).select("gram", "content", "a", "b"))
+        several = _stored(kinds.groupBy("middle").count().filter("count > 1").select("middle"), "open-middles")
+        start = kinds.join(several, "middle").select("one.*")
+    return reduce(DataFrame.unionByName, ranges).select("gram", "content", F.col("a").cast("long"), F.col("b").cast("long"))
+
+
 def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int = LENGTH) -> DataFrame:
     """``key`` (a struct that identifies a row by identifier and text) and ``begin``, ``end``:
     byte ranges covered by strings of ``length`` bytes that start more than once. Ranges may overlap."""
-    if length < GRAM + 8:
-        raise ValueError(f"length must be at least {GRAM + 8}")
-    spark = docs.sparkSession
+    if length <= max(GRAM + 8, *RANGES):
+        raise ValueError(f"length must be at least {GRAM + 9}")
+    send_library(docs.sparkSession)
     texts = docs.select(_row_key(id_col, text_col), F.col(text_col).cast("binary").alias("raw"))
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -149,39 +187,28 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int = LE
                 continue
             begins = np.cumsum(sizes + 1) - sizes - 1
             data = np.frombuffer(bytes([SEPARATOR]).join(raw), np.uint8)
-            text, first, last, gram, content = anchors(data, begins, begins + sizes, length)
+            text, first, last, anchor, gram, content = anchors(data, begins, begins + sizes, length)
             yield pa.record_batch(
-                [block.column(0).take(pa.array(text)), pa.array(gram.view(np.int64)), pa.array(content.view(np.int64)), pa.array(first - begins[text]), pa.array(last - begins[text])],
-                names=["key", "gram", "content", "first", "last"],
+                [block.column(0).take(pa.array(text)), pa.array(gram.view(np.int64)), pa.array(content.view(np.int64)), pa.array(first - begins[text]), pa.array(last - begins[text]), pa.array((anchor - first).astype(np.int32))],
+                names=["key", "gram", "content", "first", "last", "anchor"],
             )
 
-    path = scratch_path(spark, "anchors")
-    texts.mapInArrow(find, "key struct<id:string,h:long>, gram long, content long, first long, last long").write.parquet(path)
-    found = spark.read.parquet(path)
-
+    found = _stored(texts.mapInArrow(find, "key struct<id:string,h:long>, gram long, content long, first long, last long, anchor int"), "anchors")
     shared = found.groupBy("gram").agg(F.count("*").alias("n"), F.min("content").alias("c0"), F.max("content").alias("c1")).filter("n > 1")
-    path = scratch_path(spark, "shared-anchors")
-    found.join(shared.select("gram", (F.col("c0") != F.col("c1")).alias("mixed")), "gram").write.parquet(path)
-    found = spark.read.parquet(path)
+    shared = _stored(shared.select("gram", (F.col("c0") != F.col("c1")).alias("mixed")), "shared-grams")
+    found = _stored(found.join(shared, "gram"), "shared-anchors")
     whole = found.filter("not mixed").select("key", F.col("first").alias("begin"), (F.col("last") + length).alias("end"))
 
     mixed = found.filter("mixed")
-    one = F.struct("key.id", "key.h", "first", "last")
-    distinct = mixed.groupBy("gram", "content").agg(F.count("*").alias("copies"), F.min(one).alias("one"))
-    path = scratch_path(spark, "segments")
-    distinct.write.parquet(path)
-    distinct = spark.read.parquet(path)
-    many = distinct.groupBy("gram").count().select("gram", (F.col("count") > SORTED_TOGETHER).alias("many"))
-    places = distinct.join(many, "gram").select(
-        F.struct("one.id", "one.h").alias("key"), "gram", "content", "many", F.col("one.first").alias("first"), F.col("one.last").alias("last")
-    )
+    one = F.struct("key.id", "key.h", "first", "last", "anchor")
+    distinct = _stored(mixed.groupBy("gram", "content").agg(F.count("*").alias("copies"), F.min(one).alias("one")), "segments")
+    many = _stored(distinct.groupBy("gram").count().select("gram", (F.col("count") > SORTED_TOGETHER).alias("many")), "group-sizes")
+    places = distinct.join(many, "gram").select(F.struct("one.id", "one.h").alias("key"), "gram", "content", "many", "one.first", "one.last", "one.anchor")
     # A row that occurs several times gives its segment several times.
     segments = texts.join(places, "key").select(
-        "gram", "content", "many", F.expr(f"substring(raw, int(first) + 1, int(last - first) + {length})").alias("segment")
+        "gram", "content", "many", "anchor", F.expr(f"substring(raw, int(first) + 1, int(last - first) + {length})").alias("segment")
     ).dropDuplicates(["gram", "content"])
-    path = scratch_path(spark, "segment-texts")
-    segments.write.parquet(path)
-    segments = spark.read.parquet(path)
+    segments = _stored(segments, "segment-texts")
 
     def sort(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         grams: list[int] = []
@@ -209,22 +236,7 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int = LE
     few = segments.filter("not many").select("gram", "content", "segment").repartition("gram").sortWithinPartitions("gram")
     ranges = few.mapInArrow(sort, "gram long, content long, a long, b long")
 
-    def strings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, raw in blocks(batches, 2):
-            hashes = SubstringHash(np.frombuffer(b"".join(raw), np.uint8))
-            sizes = np.array([len(r) for r in raw])
-            counts = sizes - length + 1
-            of = np.repeat(np.arange(len(raw)), counts)
-            a = np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
-            begin = a + (np.cumsum(sizes) - sizes)[of]
-            yield pa.record_batch(
-                [block.column(0).take(pa.array(of)), block.column(1).take(pa.array(of)), pa.array(a), pa.array(hashes(begin, begin + length).view(np.int64))],
-                names=["gram", "content", "a", "string"],
-            )
-
-    single = segments.filter("many").select("gram", "content", "segment").mapInArrow(strings, "gram long, content long, a long, string long")
-    twice = single.groupBy("string").count().filter("count > 1").select("string")
-    ranges = ranges.unionByName(single.join(twice, "string").select("gram", "content", "a", F.col("a").alias("b")))
+    ranges = ranges.unionByName(_counted_ranges(segments.filter("many").drop("many"), length))
 
     copied = distinct.filter("copies > 1").select("gram", "content")
     partly = mixed.join(ranges, ["gram", "content"]).select("key", (F.col("first") + F.col("a")).alias("begin"), (F.col("first") + F.col("b") + length).alias("end"))
@@ -232,21 +244,20 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int = LE
     return whole.unionByName(partly).unionByName(fully)
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, whole_characters: bool = False) -> DataFrame:
+def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, whole_characters: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """One row per input row: the identifier, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
     removed runs), ``spans`` (their byte ranges) and ``kept`` (the remaining bytes, binary).
 
     A byte goes when a string of ``length`` bytes that covers it also starts anywhere else, in the
     same text or another; all occurrences go. Texts are judged as given, not after removals, and no
     string runs across texts. Null counts as empty. A row that occurs twice repeats itself.
-    With ``whole_characters`` a character of which any byte would stay is kept whole.
+    With ``whole_characters`` a character of which any byte would stay is kept whole. Columns named
+    in ``carry`` come along in a struct ``carried``.
     """
     spans = repeated_spans(docs, id_col, text_col, length)
-    path = scratch_path(docs.sparkSession, "repeat-spans")
-    spans.groupBy("key").agg(F.collect_list(F.struct("begin", "end")).alias("found")).write.parquet(path)
-    found = docs.sparkSession.read.parquet(path)
-    texts = docs.select(_row_key(id_col, text_col), F.col(id_col).alias("_id"), F.col(text_col).cast("binary").alias("raw"))
-    joined = texts.join(found, "key", "left").select("_id", "raw", "found.begin", "found.end")
+    found = _stored(spans.groupBy("key").agg(F.collect_list(F.struct("begin", "end")).alias("found")), "repeat-spans")
+    texts = docs.select(_row_key(id_col, text_col), F.col(id_col).alias("_id"), F.col(text_col).cast("binary").alias("raw"), F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
+    joined = texts.join(found, "key", "left").select("_id", "raw", "found.begin", "found.end", "carried")
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, raw in blocks(batches, 1):
@@ -267,13 +278,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 out.append((len(text), int(gone.sum()), len(first), np.stack([first, last + 1], 1).tolist(), data[~gone].tobytes()))
             n_bytes, n_removed, n_spans, ranges, kept = zip(*out)
             yield pa.record_batch(
-                [block.column(0), pa.array(n_bytes, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64()), pa.array(ranges, pa.list_(pa.list_(pa.int64()))), pa.array(kept, pa.binary())],
-                names=["_id", "n_bytes", "n_removed", "n_spans", "spans", "kept"],
+                [block.column(0), pa.array(n_bytes, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(n_spans, pa.int64()), pa.array(ranges, pa.list_(pa.list_(pa.int64()))), pa.array(kept, pa.binary()), block.column(4)],
+                names=["_id", "n_bytes", "n_removed", "n_spans", "spans", "kept", "carried"],
             )
 
-    id_type = docs.schema[id_col].dataType.simpleString()
-    cut_docs = joined.mapInArrow(cut, f"_id {id_type}, n_bytes long, n_removed long, n_spans long, spans array<array<long>>, kept binary")
-    return cut_docs.withColumnRenamed("_id", id_col)
+    schema = StructType([joined.schema["_id"]]).add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long")
+    schema = schema.add("spans", ArrayType(ArrayType(LongType()))).add("kept", "binary").add(joined.schema["carried"])
+    result = joined.mapInArrow(cut, schema).withColumnRenamed("_id", id_col)
+    return result if carry else result.drop("carried")
 
 
 def repeat_digests(spark: SparkSession, base: str) -> DataFrame:
