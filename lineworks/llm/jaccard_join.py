@@ -156,11 +156,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     close = 100 * F.least("n", "n2") >= percent * F.greatest("n", "n2")
     open_buckets = buckets.withColumn("root", F.col("node"))
-    found, tried = None, 0
+    found, tried, earlier = None, 0, float("inf")
     while True:
         pivot = F.min_by(F.struct(F.col("node").alias("pivot"), F.col("n").alias("n2"), F.col("root").alias("root2")), F.xxhash64("node", F.lit(tried)))
         pivots = open_buckets.groupBy("gram").agg(pivot.alias("p")).select("gram", "p.*")
-        pairs = open_buckets.join(pivots, "gram").filter((F.col("root") != F.col("root2")) & close).select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct()
+        pairs = open_buckets.join(pivots, "gram").filter((F.col("root") != F.col("root2")) & close)
+        # One pivot for each document and round keeps a round's work in proportion to the documents.
+        pairs = pairs.groupBy(F.col("node").alias("b")).agg(F.min_by("pivot", F.xxhash64("pivot", F.lit(tried))).alias("a")).select("a", "b")
         new = _stored(links(pairs), "pivot-links")
         gained = not new.isEmpty()
         found = new if found is None else found.unionByName(new)
@@ -171,8 +173,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         groups = rooted.groupBy("gram", "root").agg(F.count("*").alias("k")).groupBy("gram").agg(F.max_by("root", F.struct("k", "root")).alias("main"), F.sum("k").alias("size"), F.max("k").alias("largest"), F.count("*").alias("groups")).filter("groups > 1")
         open_buckets = _stored(rooted.join(groups, "gram"), "open-prefixes")
         rows, work = open_buckets.agg(F.count("*"), F.sum(F.when(F.col("root") != F.col("main"), F.col("size")))).first()
-        if not gained or (work or 0) <= 20 * rows:
+        if not gained or (work or 0) <= 2 * rows or work > 0.8 * earlier:
             break
+        earlier = work
 
     outside = open_buckets.filter("root <> main").select("gram", "node", "n", "m", "root")
     other = open_buckets.select("gram", F.col("node").alias("node2"), F.col("n").alias("n2"), F.col("m").alias("m2"), F.col("root").alias("root2"), (F.col("root") == F.col("main")).alias("is_main"))
