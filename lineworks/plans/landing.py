@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.functions.text import code_points, utf8_bytes, words
-from lineworks.sources.sinks import append_table, write_table
+from lineworks.sources.sinks import append_table
 from lineworks.sources.tables import LINES_TABLES, listing, raw_lines, read_if_exists, unique_lines
 from lineworks.plans import sql_views as views
 
@@ -33,10 +33,10 @@ def run_current_listing(spark: SparkSession, base: str, table: str) -> None:
     """
     rows = current_listing(spark, base)
     present = read_if_exists(spark, table)
-    if present is None:
-        write_table(rows, table)
-    else:
-        append_table(rows.join(present.select("file_id"), "file_id", "left_anti"), table)
+    if present is not None:
+        rows = rows.join(present.select("file_id"), "file_id", "left_anti")
+    # Also the first write appends: a folder left behind by a stopped run is then no obstacle.
+    append_table(rows, table)
 
 
 def late_files(spark: SparkSession, base: str) -> DataFrame:

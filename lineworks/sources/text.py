@@ -46,6 +46,11 @@ def plain_root(root: str) -> str:
     return "/" + re.sub(_SCHEME, "", root).strip("/")
 
 
+def literal_path(path: str) -> str:
+    """A file name written so that Spark's readers do not take it for a pattern."""
+    return re.sub(r"([\[\]{}*?\\])", r"\\\1", path)
+
+
 def relative_path(path: Column, root: str) -> Column:
     """The part of a plain path below ``root``, starting with '/'."""
     base = plain_root(root)
@@ -55,13 +60,15 @@ def relative_path(path: Column, root: str) -> Column:
 def list_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file under ``root`` (recursively): ``path`` (plain, absolute), ``size`` and ``modified``.
 
-    Uses the binary-file source with its ``content`` column pruned, so no file is read.
+    Uses the binary-file source with its ``content`` column pruned, so no file is read. Like all of
+    Spark's readers it skips files whose names start with ``_`` or ``.``.
     """
     df = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(root)
-        .select(decoded_path(F.col("path")).alias("path"), F.col("length").alias("size"), F.col("modificationTime").alias("modified"))
+        # Unlike ``_metadata.file_path``, this column holds the name as it is, not URL-encoded.
+        .select(F.regexp_replace("path", _SCHEME, "").alias("path"), F.col("length").alias("size"), F.col("modificationTime").alias("modified"))
     )
     return df
 
@@ -70,14 +77,14 @@ def read_text_lines(spark: SparkSession, paths: str | Sequence[str], root: str |
     """Lines of text files with their source path and the byte offset of each line.
 
     Returns ``path`` (relative to ``root`` when given), ``offset`` (bigint, 0 for a file's
-    first line) and ``line`` (without terminator). Files must use LF line ends, as written by
-    the landing process; an empty file gives no rows and a final LF adds no empty line.
+    first line) and ``line`` (without its LF; a CR before it stays part of the line). An empty file gives no rows and a final LF adds no empty line.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     if not paths:
         return spark.createDataFrame([], "path string, offset bigint, line string")
     scan = (
         spark.read.option("recursiveFileLookup", "true")
+        .option("lineSep", "\n")
         .text(paths)
         .select(
             F.col("value").alias("line"),
@@ -115,6 +122,7 @@ def read_text_positions(spark: SparkSession, path: str, group: Column | None = N
     """
     scan = (
         spark.read.option("recursiveFileLookup", "true")
+        .option("lineSep", "\n")
         .text(path)
         .select(
             F.col("value").alias("line"),

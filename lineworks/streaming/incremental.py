@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lineworks.operators.aggregate import word_count
 from lineworks.sources.sinks import append_table, write_table
 from lineworks.sources.tables import read_if_exists
-from lineworks.sources.text import list_files, plain_root, read_text_lines, relative_path
+from lineworks.sources.text import literal_path, list_files, plain_root, read_text_lines, relative_path
 
 # The dataset of a landed file is the folder right below the landing area: /landing/<dataset>/...
 DATASET_FROM_PATH = r"^/[^/]+/([^/]+)/"
@@ -57,14 +57,15 @@ def ingest_new_files(spark: SparkSession, landing: str, table: str, dataset_patt
     if not new:
         return 0
     run = uuid.uuid4().hex
-    rows = read_text_lines(spark, new, root=landing).withColumn("run", F.lit(run))
+    rows = read_text_lines(spark, [literal_path(p) for p in new], root=landing).withColumn("run", F.lit(run))
     if dataset_pattern:
         rows = rows.withColumn("dataset", F.regexp_extract("path", dataset_pattern, 1))
         append_table(rows.select("path", "offset", "line", "run", "dataset"), _lines(table), ["run", "dataset"])
     else:
         append_table(rows.select("path", "offset", "line", "run"), _lines(table), ["run"])
     published = spark.createDataFrame([(run, relative) for relative in _relative(new, landing)], "run string, path string")
-    append_table(published, _manifest(table))
+    # One part file, so the run's files are published together or not at all.
+    append_table(published.coalesce(1), _manifest(table))
     return len(new)
 
 
@@ -76,8 +77,9 @@ def _relative(paths: list[str], landing: str) -> list[str]:
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     """Lines of published runs only (the run filter prunes partitions of unpublished runs)."""
     lines = spark.read.parquet(_lines(table))
-    runs = spark.read.parquet(_manifest(table)).select("run").distinct()
-    return lines.join(runs, "run", "left_semi").drop("run")
+    # One identifier per ingestion run; as a literal list they let Spark skip the other runs' folders.
+    runs = [r["run"] for r in spark.read.parquet(_manifest(table)).select("run").distinct().collect()]
+    return lines.filter(F.col("run").isin(runs)).drop("run")
 
 
 def merge_word_counts(totals: DataFrame, applied: DataFrame, batch: DataFrame) -> tuple[DataFrame, DataFrame]:

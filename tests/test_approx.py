@@ -6,7 +6,7 @@ import math
 import pytest
 
 from lineworks.plans import numbers, records, scores, words
-from lineworks.testing import duckdb_rows
+from tests.reference_rows import duckdb_rows
 
 
 def exact_count(sql, base):

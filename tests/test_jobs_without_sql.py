@@ -4,7 +4,7 @@ union-find, the sharded export as an exact round trip."""
 import pytest
 
 from lineworks.plans import genealogy, numbers
-from lineworks.testing import duckdb_rows
+from tests.reference_rows import duckdb_rows
 
 
 @pytest.fixture(params=["sf001", "odd"])

@@ -4,7 +4,7 @@ the odd tables (nulls, repeated rows, repeated keys)."""
 import pytest
 
 from lineworks.plans import genealogy, landing, numbers, records, registry, scores, text, words
-from lineworks.testing import compare
+from tests.reference_rows import compare
 
 CASES = [
     (words.word_count, words.WORD_COUNT_SQL),
