@@ -118,9 +118,20 @@ def stream_distinct_lines_job(
 
 
 def stream_score_average_job(
-    spark: SparkSession, landing: str, totals: str, checkpoint: str, continuous: bool = False, partitions: int | None = None
+    spark: SparkSession, landing: str, totals: str, checkpoint: str, rejects: str | None = None, continuous: bool = False, partitions: int | None = None
 ) -> None:
-    _stream(streams.start_score_totals, spark, landing, totals, checkpoint, continuous, partitions)
+    """Invalid lines go to ``rejects``, by default a folder named like ``totals`` with ``-rejects`` added."""
+    aside = rejects or f"{totals.rstrip('/')}-rejects"
+    running = [
+        streams.start_score_totals(spark, landing, totals, checkpoint, available_now=not continuous, state_partitions=partitions),
+        streams.start_score_rejects(spark, landing, aside, f"{checkpoint.rstrip('/')}-rejects", available_now=not continuous),
+    ]
+    for query in running:
+        query.awaitTermination()
+
+
+def compact_totals_job(spark: SparkSession, totals: str) -> None:
+    streams.compact(spark, totals)
 
 
 JOBS = {
@@ -135,6 +146,7 @@ JOBS = {
     "stream_word_count": stream_word_count_job,
     "stream_distinct_lines": stream_distinct_lines_job,
     "stream_score_average": stream_score_average_job,
+    "compact_totals": compact_totals_job,
 }
 STREAMING = {"stream_word_count", "stream_distinct_lines", "stream_score_average"}
 

@@ -137,7 +137,9 @@ def sibling_counts(edges: DataFrame) -> DataFrame:
       children whose parent set contains S; cnt is built by enumerating subsets of each small
       signature.
     * Children with more parents (rare) are handled exactly by joins: their contribution to the
-      unions of small signatures, and their own unions, are found through shared parents.
+      unions of small signatures, and their own unions, are found through shared parents. One
+      child stands for all that have the same parents. Such sets are told apart by their size and
+      two 64-bit hashes, so no task holds a child's parent list.
     """
     e = _frozen(distinct_edges(edges))
     deg = e.groupBy("child").agg(F.count(F.lit(1)).alias("deg"))
@@ -165,29 +167,32 @@ def sibling_counts(edges: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("sign") * F.col("cnt")).alias("union_small"))
     )
 
-    # Members of each unit (a small signature or a big child) by parent, for exact joins.
+    # Members of each unit (a small signature or a big parent set) by parent, for exact joins.
     sig_members = sigs.select("sig", "mult", F.explode("sig").alias("parent"))
-    big_members = big_e.select(F.col("child").alias("big"), "parent")
+    hashes = F.sum(F.xxhash64("parent").cast("decimal(38,0)")).alias("sum"), F.bit_xor(F.xxhash64("parent", F.lit(1))).alias("xor")
+    big_sets = big_e.groupBy("child").agg(F.struct(F.count(F.lit(1)).alias("size"), *hashes).alias("parents"))
+    stand_ins = _frozen(big_sets.groupBy("parents").agg(F.min("child").alias("big"), F.count(F.lit(1)).alias("mult")))
+    big_members = big_e.withColumnRenamed("child", "big").join(stand_ins.select("big", "mult"), "big")
 
-    # Big children sharing a parent with a small signature join its union.
+    # Big parent sets sharing a parent with a small signature join its union.
     big_into_small = (
-        sig_members.join(big_members, "parent").select("sig", "big").distinct().groupBy("sig").agg(F.count(F.lit(1)).alias("union_big"))
+        sig_members.select("sig", "parent").join(big_members, "parent").select("sig", "big", "mult").distinct().groupBy("sig").agg(F.sum("mult").alias("union_big"))
     )
     small_unions = ie.join(big_into_small, "sig", "left").select(
         "sig", (F.col("union_small") + F.coalesce(F.col("union_big"), F.lit(0))).alias("union")
     )
     small_out = child_sig.join(small_unions, "sig").select("child", (F.col("union") - 1).alias("siblings"))
 
-    # Unions of big children: small signatures and other big children reached through parents.
-    via_small = big_members.join(sig_members, "parent").select("big", "sig", "mult").distinct().groupBy("big").agg(F.sum("mult").alias("u1"))
+    # Unions of big parent sets: small signatures and other big sets reached through parents.
+    via_small = big_members.select("big", "parent").join(sig_members, "parent").select("big", "sig", "mult").distinct().groupBy("big").agg(F.sum("mult").alias("u1"))
     via_big = (
-        big_members.join(big_members.withColumnRenamed("big", "other"), "parent")
-        .select("big", "other")
+        big_members.select("big", "parent")
+        .join(big_members.withColumnRenamed("big", "other"), "parent")
+        .select("big", "other", "mult")
         .distinct()
         .groupBy("big")
-        .agg(F.count(F.lit(1)).alias("u2"))
-    )
-    big_out = via_big.join(via_small, "big", "left").select(
-        F.col("big").alias("child"), (F.coalesce(F.col("u1"), F.lit(0)) + F.col("u2") - 1).alias("siblings")
+        .agg(F.sum("mult").alias("u2"))
     )
+    big_unions = via_big.join(via_small, "big", "left").select("big", (F.coalesce(F.col("u1"), F.lit(0)) + F.col("u2")).alias("union"))
+    big_out = big_sets.join(stand_ins, "parents").join(big_unions, "big").select("child", (F.col("union") - 1).alias("siblings"))
     return small_out.unionByName(big_out).select("child", F.col("siblings").cast("long"))

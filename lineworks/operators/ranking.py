@@ -8,8 +8,9 @@ checkpointed, which freezes the assignment of keys to partitions, then:
 1. the per-partition row totals (one small row per partition) become partition offsets;
 2. inside each partition a running sum gives every key ``start``, the number of rows with a
    smaller key;
-3. rows are re-expanded from ``(start, n)`` in fixed-size chunks dealt over all tasks, so no
-   task expands a hot key, or a run of heavy keys, alone.
+3. rows are re-expanded from ``(start, n)``: keys with few rows where they are, the others in
+   fixed-size chunks dealt over all tasks, so no task expands a hot key, or a run of heavy keys,
+   alone.
 
 Ties take consecutive numbers, so the key at every rank is fully determined.
 """
@@ -26,8 +27,8 @@ from lineworks.session import ensure_checkpoint_dir
 
 # Copies of one key are produced in chunks of at most this many rows, spread over all tasks.
 EXPAND_CHUNK = 1 << 16
-# Expanded rows per task: the expansion's partition count is the total divided by this.
-ROWS_PER_TASK = 1 << 24
+# Keys with at most this many rows are expanded where they are, without another shuffle.
+IN_PLACE = 64
 
 
 def _cols(order: Sequence[str | Column]) -> list[Column]:
@@ -61,43 +62,39 @@ def ranked_counts(counts: DataFrame, order: Sequence[str | Column], weight: str
     return out, acc
 
 
-def expand(df: DataFrame, start: str, count: str, total: int, alias: str = "rank") -> DataFrame:
+def expand(df: DataFrame, start: str, count: str, alias: str = "rank") -> DataFrame:
     """Repeats each row ``count`` times, numbering the copies ``start + 1 .. start + count``.
 
-    ``total`` is the sum of ``count``. Counts are cut into chunks of at most ``EXPAND_CHUNK``
-    copies and the chunks are hashed (by row and chunk index) over ceil(total / ``ROWS_PER_TASK``)
-    partitions before expansion. The count is set explicitly because adaptive execution would size partitions by
-    the small chunk descriptors, not by the rows they expand into; range partitions hold equal
-    numbers of keys, not of rows, so without the redistribution a task holding many heavy keys
-    would produce most of the output.
+    Rows with up to ``IN_PLACE`` copies stay in their partition. Larger counts are cut into chunks
+    of at most ``EXPAND_CHUNK`` copies, which are hashed (by row and chunk index) over the
+    session's number of shuffle partitions. That number is passed explicitly because adaptive
+    execution would merge partitions by the size of the small chunk descriptors, not of the rows
+    they expand into.
     """
     keep = [c for c in df.columns if c not in (start, count)]
+    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    few = F.col(count) <= IN_PLACE
+    light = df.filter(few).select(*keep, F.explode(F.sequence(F.col(start) + 1, F.col(start) + F.col(count))).alias(alias))
     chunk = F.lit(EXPAND_CHUNK).cast("long")
-    partitions = max(1, -(-int(total) // ROWS_PER_TASK))
-    chunks = df.select(
-        *keep, start, count, F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(`{count}` - 1) div {EXPAND_CHUNK}"))).alias("_k")
-    ).repartition(partitions, *keep, start, "_k")
-    return chunks.select(
-        *keep,
-        F.explode(
-            F.sequence(
-                F.col(start) + F.col("_k") * chunk + 1,
-                F.least(F.col(start) + (F.col("_k") + 1) * chunk, F.col(start) + F.col(count)),
-            )
-        ).alias(alias),
+    chunks = (
+        df.filter(~few)
+        .select(*keep, start, count, F.explode(F.sequence(F.lit(0).cast("long"), F.expr(f"(`{count}` - 1) div {EXPAND_CHUNK}"))).alias("_k"))
+        .repartition(partitions, *keep, start, "_k")
     )
+    last = F.least(F.col(start) + (F.col("_k") + 1) * chunk, F.col(start) + F.col(count))
+    return light.unionByName(chunks.select(*keep, F.explode(F.sequence(F.col(start) + F.col("_k") * chunk + 1, last)).alias(alias)))
 
 
-def replicate(df: DataFrame, count: str, total: int) -> DataFrame:
-    """Repeats each row ``count`` times (the count column is dropped); ``total`` is the sum of counts."""
-    return expand(df.withColumn("_s", F.lit(0).cast("long")), "_s", count, total, "_i").drop("_i")
+def replicate(df: DataFrame, count: str) -> DataFrame:
+    """Repeats each row ``count`` times (the count column is dropped)."""
+    return expand(df.withColumn("_s", F.lit(0).cast("long")), "_s", count, "_i").drop("_i")
 
 
 def global_row_number(df: DataFrame, order: Sequence[str], alias: str = "rank") -> DataFrame:
     """Numbers all rows 1..N in ascending order of ``order``; equal keys take consecutive numbers."""
     counts = df.groupBy(*order).agg(F.count(F.lit(1)).alias("n"))
-    ranked, total = ranked_counts(counts, order)
-    return expand(ranked, "start", "n", total, alias)
+    ranked, _ = ranked_counts(counts, order)
+    return expand(ranked, "start", "n", alias)
 
 
 def rank_distinct(df: DataFrame, order: Sequence[str | Column], alias: str = "rank") -> DataFrame:
@@ -147,7 +144,7 @@ def equal_count_shards(values: DataFrame, col: str, shards: int) -> DataFrame:
     lo = F.greatest(F.col("start"), F.expr(f"(shard * {total} + {shards - 1}) div {shards}"))
     hi = F.least(F.col("start") + F.col("n") - 1, F.expr(f"((shard + 1) * {total} + {shards - 1}) div {shards}") - 1)
     pieces = pieces.select(col, F.col("shard").cast("int").alias("shard"), (hi - lo + 1).alias("pieces")).filter("pieces > 0")
-    return replicate(pieces, "pieces", total)
+    return replicate(pieces, "pieces")
 
 
 def range_shards(values: DataFrame, col: str, shards: int, lo: int | None = None, hi: int | None = None) -> DataFrame:

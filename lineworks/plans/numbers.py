@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from lineworks.operators.parse import int_rejects, parse_ints
 from lineworks.operators.ranking import (
     equal_count_shards as equal_count_split,
+    expand,
     global_row_number,
     nearest_rank_quantiles,
     range_shards as range_split,
+    sort_numbers,
 )
 from lineworks.functions.text import int_or_null
 from lineworks.session import scratch_path
@@ -58,7 +60,7 @@ def run_ranked_sort(spark: SparkSession, base: str, out: str, quarantine: str) -
     """Writes 'rank TAB value' lines in rank order and the rejected lines to ``quarantine``."""
     result = ranked_sort(spark, base)
     write_table(number_rejects(spark, base), quarantine)
-    tsv_sink(result.orderBy("rank"), out, ["rank", "value"])
+    tsv_sink(sort_numbers(result, "rank"), out, ["rank", "value"])
     return result
 
 
@@ -109,16 +111,26 @@ def approx_number_quantiles(spark: SparkSession, base: str, accuracy: int = 10_0
     )
 
 
+def shard_order(values: DataFrame, col: str = "value", shards: int = SHARDS) -> DataFrame:
+    """Every value with its ``shard`` and ``copy``, which numbers equal values 1, 2, ...
+
+    The three columns together are unique and follow from the values alone, so a task that runs
+    again after a lost executor deals its rows out exactly as before.
+    """
+    counts = range_split(values, col, shards).groupBy("shard", col).agg(F.count(F.lit(1)).alias("_n"))
+    return expand(counts.withColumn("_start", F.lit(0).cast("long")), "_start", "_n", "copy")
+
+
 def write_sharded_sorted(values: DataFrame, out: str, col: str = "value", shards: int = SHARDS) -> None:
     """Writes values as text in one folder per range shard (``shard=k``), ascending within it.
 
-    Rows are range-partitioned on (shard, value, tie-breaker) and sorted within partitions;
+    Rows are range-partitioned on (shard, value, copy) and sorted within partitions;
     every partition writes one part file per shard it touches, and part files are numbered in
-    range order, so the files of a shard read in name order are sorted, and shards 0..k-1 in
-    order give all values ascending. The tie-breaker spreads a hot value over many tasks.
+    range order, so the files of a shard read in that order are sorted, and shards 0..k-1 in
+    order give all values ascending. The copy number spreads a hot value over many tasks.
     """
-    tagged = range_split(values, col, shards).withColumn("_tie", F.xxhash64(F.monotonically_increasing_id()))
-    laid = tagged.repartitionByRange("shard", col, "_tie").sortWithinPartitions("shard", col, "_tie")
+    order = ["shard", col, "copy"]
+    laid = shard_order(values, col, shards).repartitionByRange(*order).sortWithinPartitions(*order)
     laid.select("shard", F.col(col).cast("string").alias("value")).write.mode("errorifexists").partitionBy("shard").text(out)
 
 

@@ -75,12 +75,11 @@ def word_file_frequency(spark: SparkSession, base: str) -> DataFrame:
 def word_count_by_day(spark: SparkSession, base: str) -> DataFrame:
     """``day`` (UTC date a file was first listed), ``word``, ``n``: word counts per landing day.
 
-    The per-file listing day is one row per file and reaches the lines through a join that
-    adaptive execution broadcasts when the listing is small.
+    Words are counted per file first, so the join with the listing (one row per file) carries
+    counts instead of lines.
     """
     days = file_order(spark, base, "prose").select("file_id", F.to_date("first_listed").alias("day"))
-    toks = tokenize(prose(spark, base).join(days, "file_id"), "line", ["day"])
-    return toks.groupBy("day", "word").agg(F.count(F.lit(1)).alias("n"))
+    return sum_by_key(word_count_per_file(spark, base).join(days, "file_id"), ["day", "word"], "n")
 
 
 def word_length_histogram(spark: SparkSession, base: str) -> DataFrame:

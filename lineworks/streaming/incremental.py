@@ -98,23 +98,44 @@ def merge_word_counts(totals: DataFrame, applied: DataFrame, batch: DataFrame) -
     return merged, applied.unionByName(fresh_files)
 
 
+def _published_snapshot(spark: SparkSession, path: str) -> str | None:
+    """The folder of the finished snapshot at ``path``, if there is one."""
+    published = read_if_exists(spark, f"{path}/published")
+    run = None if published is None else published.agg(F.min("run")).first()[0]
+    return None if run is None else f"{path}/run={run}"
+
+
 def write_snapshot(totals: DataFrame, applied: DataFrame, path: str) -> None:
-    """Writes a totals snapshot: ``totals`` then ``applied``; a snapshot is complete once
-    ``applied`` exists, so readers never see totals without the files they include."""
-    write_table(totals, f"{path}/totals")
-    write_table(applied, f"{path}/applied")
+    """Writes a snapshot of ``totals`` and the files ``applied`` to them; fails if ``path`` has one.
+
+    Both tables go to a folder of their own, which one row in ``published`` then names. What a
+    stopped attempt left behind is never read, so the snapshot can simply be written again.
+    """
+    spark = totals.sparkSession
+    if _published_snapshot(spark, path):
+        raise FileExistsError(f"{path} already holds a snapshot")
+    run = uuid.uuid4().hex
+    write_table(totals, f"{path}/run={run}/totals")
+    write_table(applied, f"{path}/run={run}/applied")
+    append_table(spark.createDataFrame([(run,)], "run string").coalesce(1), f"{path}/published")
 
 
 def read_snapshot(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    return spark.read.parquet(f"{path}/totals"), spark.read.parquet(f"{path}/applied")
+    folder = _published_snapshot(spark, path)
+    if folder is None:
+        raise FileNotFoundError(f"{path} holds no finished snapshot")
+    return spark.read.parquet(f"{folder}/totals"), spark.read.parquet(f"{folder}/applied")
 
 
 def upsert_word_counts(spark: SparkSession, current: str, batch: DataFrame, out: str) -> DataFrame:
-    """Reads the snapshot at ``current``, merges ``batch`` into it and writes the result to ``out``."""
-    totals, applied = read_snapshot(spark, current)
-    merged, now_applied = merge_word_counts(totals, applied, batch)
-    write_snapshot(merged, now_applied, out)
-    return spark.read.parquet(f"{out}/totals")
+    """Reads the snapshot at ``current``, merges ``batch`` into it and writes the result to ``out``.
+
+    After a stop the call can be repeated with the same arguments: a finished snapshot at ``out``
+    is returned as it is, an unfinished one is written anew.
+    """
+    if not _published_snapshot(spark, out):
+        write_snapshot(*merge_word_counts(*read_snapshot(spark, current), batch), out)
+    return read_snapshot(spark, out)[0]
 
 
 def append_distinct_lines(spark: SparkSession, table: str, batch: DataFrame) -> None:

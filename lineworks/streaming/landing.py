@@ -9,23 +9,30 @@ restarting it with the same checkpoint folder resumes exactly after the last com
 * Running totals are kept by Spark's state store as sums and counts (never averages). Each
   micro-batch's changed keys are appended to a changelog table under ``batch=<id>``; a replayed
   batch can only repeat identical rows of the same batch, so the table is exact after any
-  restart. The current value of a key is its row from the highest batch.
+  restart. The current value of a key is its row from the highest batch. ``compact`` sums up the
+  older batches, so that readers need not go through all of them.
 * Distinct lines use the stateful ``dropDuplicates`` and the file sink, which commits each
   batch's files in its own log, so every value is appended once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lineworks.functions.text import words
 from lineworks.operators.parse import parse_scores, score_rejects
+from lineworks.sources.sinks import append_table, write_table
+from lineworks.sources.tables import read_if_exists
 from lineworks.sources.text import decoded_path
 
 # Far beyond any landing delay: older files must still count.
 MAX_FILE_AGE = "36500d"
+# Keeps state on the executors' disks, so a large vocabulary does not have to fit in memory.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def landing_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -55,18 +62,17 @@ def _changelog_writer(table: str):
 def state_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
     """The session a stateful query is built in.
 
-    A stateful query fixes its number of state partitions at its first start (later restarts
-    read it from the checkpoint). With ``state_partitions`` the query is built in a child
-    session that copies the caller's settings and overrides only that number, leaving the
-    caller's session unchanged.
+    It is a child session that copies the caller's settings and keeps state in RocksDB, leaving
+    the caller's session unchanged. A stateful query fixes its number of state partitions at its
+    first start (later restarts read it from the checkpoint); ``state_partitions`` sets it.
     """
-    if state_partitions is None:
-        return spark
     child = spark.newSession()
     for key, value in spark.conf.getAll.items():
         if key.startswith("spark.sql.") and child.conf.isModifiable(key) and child.conf.get(key, None) != value:
             child.conf.set(key, value)
-    child.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    child.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    if state_partitions is not None:
+        child.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     return child
 
 
@@ -90,9 +96,37 @@ def start_word_count(
 
 def latest(spark: SparkSession, changelog: str, key: str, values: list[str]) -> DataFrame:
     """The current row of every key of a changelog table: its values from the highest batch."""
-    log = spark.read.parquet(changelog)
     # Rows of one key and batch are identical, so each value can be taken on its own.
-    return log.groupBy(key).agg(*[F.max_by(c, "batch").alias(c) for c in values])
+    return _open_log(spark, changelog).groupBy(key).agg(*[F.max_by(c, "batch").alias(c) for c in values])
+
+
+def _open_log(spark: SparkSession, changelog: str) -> DataFrame:
+    """The last compaction of a changelog and the batches after it."""
+    log, root = spark.read.parquet(changelog), changelog.rstrip("/")
+    done = read_if_exists(spark, f"{root}/_compactions")
+    last = None if done is None else done.agg(F.max(F.struct("upto", "run"))).first()[0]
+    if last is None:
+        return log
+    return log.filter(F.col("batch") > last["upto"]).unionByName(spark.read.parquet(f"{root}/_compacted/{last['run']}"))
+
+
+def compact(spark: SparkSession, changelog: str) -> None:
+    """Sums up a changelog: one row per key (its first column) for all batches but the newest.
+
+    The newest batch may still be written or replayed, so it stays apart, and the job can run
+    beside the stream. One row in ``_compactions`` publishes the result; a stopped run leaves only
+    a folder that nobody reads. Older batches stay in place and are no longer read.
+    """
+    log, root = _open_log(spark, changelog), changelog.rstrip("/")
+    newest = spark.read.parquet(changelog).agg(F.max("batch")).first()[0]
+    old = log.filter(F.col("batch") < newest)
+    if newest is None or old.isEmpty():
+        return
+    key, *values = [c for c in log.columns if c != "batch"]
+    run = uuid.uuid4().hex
+    rows = old.groupBy(key).agg(*[F.max_by(c, "batch").alias(c) for c in values], F.max("batch").alias("batch"))
+    write_table(rows, f"{root}/_compacted/{run}")
+    append_table(spark.createDataFrame([(newest - 1, run)], "upto long, run string").coalesce(1), f"{root}/_compactions")
 
 
 def word_totals(spark: SparkSession, totals: str) -> DataFrame:

@@ -115,3 +115,11 @@ def test_deep_chain_keeps_all_ancestors(spark):
     edges = spark.createDataFrame([(f"n{i}", f"n{i + 1}") for i in range(12)], "child string, parent string")
     got = {(r["person"], r["ancestor"]): r["generations"] for r in graph.ancestors(edges).collect()}
     assert got == {(f"n{i}", f"n{j}"): j - i for i in range(13) for j in range(i + 1, 13)}
+
+
+def test_children_with_the_same_many_parents(spark):
+    # 5,000 children share eleven parents; one more child shares one of these and has eleven others.
+    shared = [(f"c{i}", f"p{k}") for i in range(5000) for k in range(11)]
+    other = [("x", "p0"), *(("x", f"q{k}") for k in range(11)), ("y", "q3"), ("z", "p1")]
+    got = {r.child: r.siblings for r in graph.sibling_counts(spark.createDataFrame(shared + other, "child string, parent string")).collect()}
+    assert got == {f"c{i}": 5001 for i in range(5000)} | {"x": 5001, "y": 1, "z": 5000}

@@ -22,7 +22,7 @@ def test_row_number_is_partition_invariant(spark, parts):
 
 def test_hot_key_is_expanded_in_chunks(spark, monkeypatch):
     monkeypatch.setattr(ranking, "EXPAND_CHUNK", 7)
-    monkeypatch.setattr(ranking, "ROWS_PER_TASK", 10)
+    monkeypatch.setattr(ranking, "IN_PLACE", 2)
     values = [5] * 100 + [1, 9, 9]
     got = sorted(tuple(r) for r in ranking.global_row_number(values_df(spark, values, 4), ["value"]).select("rank", "value").collect())
     assert got == list(enumerate(sorted(values), start=1))
@@ -30,11 +30,19 @@ def test_hot_key_is_expanded_in_chunks(spark, monkeypatch):
 
 def test_expansion_spreads_rows(spark, monkeypatch):
     monkeypatch.setattr(ranking, "EXPAND_CHUNK", 5)
-    monkeypatch.setattr(ranking, "ROWS_PER_TASK", 50)
-    df = spark.createDataFrame([(v, 100) for v in range(10)], "value int, n long")
-    out = ranking.replicate(df, "n", 1000)
-    sizes = [len(p) for p in out.rdd.glom().collect()]
-    assert sum(sizes) == 1000 and len(sizes) == 20 and max(sizes) < 200
+    df = spark.createDataFrame([(v, 100) for v in range(10)], "value int, n long").coalesce(1)
+    sizes = [len(p) for p in ranking.replicate(df, "n").rdd.glom().collect()]
+    assert sum(sizes) == 1000 and sum(s > 0 for s in sizes) == 8 and max(sizes) < 300
+
+
+def test_ranked_rows_come_from_several_tasks(spark):
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        ranked = ranking.global_row_number(values_df(spark, range(5000), 4), ["value"])
+        sizes = [len(p) for p in ranked.rdd.glom().collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert sum(sizes) == 5000 and sum(s > 0 for s in sizes) >= 3
 
 
 def test_equal_count_shards_sizes(spark):

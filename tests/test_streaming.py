@@ -106,3 +106,31 @@ def test_failed_batch_is_replayed_exactly(spark, tmp_path):
     blocker.unlink()
     landing.start_word_count(spark, root, totals, ck).awaitTermination()
     assert {r.word: r.n for r in landing.word_totals(spark, totals).collect()} == {"a": 3, "b": 1, "c": 1}
+
+
+def test_upsert_restarts_after_a_stop(spark, tmp_path):
+    batch = spark.createDataFrame([(2, "b c")], "file_id long, line string")
+    v0, v1 = str(tmp_path / "v0"), str(tmp_path / "v1")
+    incremental.write_snapshot(spark.createDataFrame([("b", 1)], "word string, n long"), spark.createDataFrame([(1,)], "file_id long"), v0)
+    # What a run leaves behind that stopped after writing the totals.
+    spark.createDataFrame([("b", 99)], "word string, n long").write.parquet(f"{v1}/run=stopped/totals")
+    for _ in range(2):
+        got = incremental.upsert_word_counts(spark, v0, batch, v1)
+        assert sorted(tuple(r) for r in got.collect()) == [("b", 2), ("c", 1)]
+
+
+def test_compaction_keeps_totals_and_restarts(spark, tmp_path):
+    root, totals, ck = str(tmp_path / "land"), str(tmp_path / "totals"), str(tmp_path / "ck")
+
+    def arrive(name, text):
+        land(root, f"/landing/prose/{name}", text)
+        landing.start_word_count(spark, root, totals, ck, state_partitions=2).awaitTermination()
+        return {r.word: r.n for r in landing.word_totals(spark, totals).collect()}
+
+    arrive("a.txt", "a b\n")
+    before = arrive("b.txt", "b c\n")
+    landing.compact(spark, totals)
+    assert {r.word: r.n for r in landing.word_totals(spark, totals).collect()} == before == {"a": 1, "b": 2, "c": 1}
+    assert arrive("c.txt", "a c\n") == {"a": 2, "b": 2, "c": 2}
+    landing.compact(spark, totals)
+    assert arrive("d.txt", "d\n") == {"a": 2, "b": 2, "c": 2, "d": 1}

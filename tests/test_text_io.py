@@ -6,7 +6,7 @@ import os
 import pytest
 from pyspark.sql.utils import AnalysisException
 
-from lineworks.plans.numbers import read_sharded_sorted, write_sharded_sorted
+from lineworks.plans.numbers import read_sharded_sorted, shard_order, write_sharded_sorted
 from lineworks.sources.sinks import tsv_sink, tsv_sink_header
 from lineworks.sources.text import read_text_lines
 
@@ -92,3 +92,10 @@ def test_plain_root_drops_scheme_and_authority():
     assert plain_root("s3a://bucket/landing/") == "/landing"
     assert plain_root("hdfs://namenode:8020/a/b") == "/a/b"
     assert plain_root("file:/tmp/x") == plain_root("/tmp/x/") == "/tmp/x"
+
+
+def test_shard_order_follows_from_the_values_alone(spark):
+    values = [7] * 200 + list(range(-50, 50)) + [2**31 - 1, -(2**31)]
+    df = spark.createDataFrame([(v,) for v in values], "value int")
+    first, again = (sorted(tuple(r) for r in shard_order(df.repartition(n)).collect()) for n in (3, 11))
+    assert first == again and len(set(first)) == len(values)
