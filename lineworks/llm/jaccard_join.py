@@ -7,8 +7,12 @@ candidate. A document whose prefix holds common n-grams would get many candidate
 takes a longer prefix and asks for m shared n-grams, with m chosen by the estimated cost.
 
 Documents with equal n-gram sets are one node. Large groups of near copies are not compared pair
-by pair: a round links the members of each prefix bucket to one pivot, and only members that the
-links so far leave in different groups are compared with the rest of their bucket.
+by pair: the members of each prefix bucket are first compared with one pivot, the member with the
+fewest rare n-grams, and only members that do not link to it are compared with the rest. Each
+bucket entry carries a 256-bit parity sketch of its n-gram set. Sketches differ in no more bits
+than the sets differ in n-grams, so most pairs are ruled out inside the bucket without an error.
+The pairs that remain are held against longer sketches, which grow with the documents, before any
+n-gram set is made.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.llm.hashing import blocks, shingle_sets
@@ -30,14 +34,33 @@ from lineworks.session import scratch_path
 COUNTERS = 1 << 20
 SLICE = 1 << 14
 MAX_MATCHES = 4
-# An n-gram set is summed up by how many n-grams fall into each of this many bins.
-BINS = 64
+# Bits of the parity sketches in buckets, kept in columns of 64.
+SKETCH_BITS = 256
+SKETCH = [f"s{i}" for i in range(SKETCH_BITS // 64)]
 # Comparing a candidate costs about as much as handling this many prefix entries.
 CANDIDATE_COST = 20
 
 
-def _bins(grams: np.ndarray) -> np.ndarray:
-    return np.bincount((grams >> np.uint64(58)).astype(np.int64), minlength=BINS).astype(np.int32)
+def sketch(grams: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
+    """For each remainder of the hashes by ``bits`` whether an odd number of n-grams has it, packed into 64-bit integers."""
+    odd = np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def long_sketch(grams: np.ndarray) -> np.ndarray:
+    """A sketch with at least half as many bits as there are n-grams, which tells unlike long documents apart."""
+    return sketch(grams, max(SKETCH_BITS, 1 << (len(grams) // 2).bit_length()))
+
+
+def bits_apart(x: Column, y: Column) -> Column:
+    """In how many bits two sketches differ, the longer one folded to the length of the other.
+
+    Sizes of documents that can be similar differ by less than a factor of two, and so do their sketches' lengths at most.
+    """
+    half = lambda c: (F.size(c) / 2).cast("int")
+    fold = lambda c: F.zip_with(F.slice(c, F.lit(1), half(c)), F.slice(c, half(c) + 1, half(c)), lambda i, j: i.bitwiseXOR(j))
+    x, y = F.when(F.size(x) > F.size(y), fold(x)).otherwise(x), F.when(F.size(y) > F.size(x), fold(y)).otherwise(y)
+    return F.aggregate(F.zip_with(x, y, lambda i, j: F.bit_count(i.bitwiseXOR(j))), F.lit(0), lambda total, k: total + k)
 
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
@@ -76,20 +99,22 @@ def frequencies(texts: DataFrame, width: int) -> np.ndarray:
     return totals.ravel()
 
 
-def prefix(grams: np.ndarray, counts: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, int]:
-    """The document's prefix and how many shared n-grams it asks for.
+def prefix(grams: np.ndarray, counts: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, int, int]:
+    """The document's prefix, how many shared n-grams it asks for, and how many n-grams of the prefix are rare.
 
     ``counts`` are the counters of ``frequencies`` and ``usual`` their mean, which is what n-grams
     that share a counter by chance add to each other.
     """
     often = counts[(grams % np.uint64(len(counts))).astype(np.int64)]
     # Doublings above the usual count; the hash decides among equals.
-    order = np.lexsort((grams, np.log2(np.maximum(1.0, often / (usual + 1.0))).astype(np.int64)))
+    doublings = np.log2(np.maximum(1.0, often / (usual + 1.0))).astype(np.int64)
+    order = np.lexsort((grams, doublings))
     least = len(grams) - -(-len(grams) * percent // 100)
     excess = np.cumsum(1.0 + np.maximum(0.0, often[order[: least + MAX_MATCHES]] - 2.0 * usual))
     costs = [total * (1.0 + CANDIDATE_COST / m**2) for m, total in enumerate(excess[least:].tolist(), 1)]
     matches = 1 + int(np.argmin(costs)) if excess[least] > 2.0 * (least + 1) else 1
-    return grams[order[: least + matches]], matches
+    chosen = order[: least + matches]
+    return grams[chosen], matches, int((doublings[chosen] == 0).sum())
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -100,8 +125,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Words are runs of characters other than ASCII white space, A-Z in lower case. A text with
     fewer than ``width`` words has its whole sequence as its only n-gram. A text without words, or
     null, links to nothing and is its own component. A row without an identifier is never compared
-    with other texts, but shares the component of equal n-gram sets.
+    with other texts, but shares the component of equal n-gram sets. ``percent`` is 50 at least.
     """
+    if not 50 <= percent <= 100:
+        raise ValueError("percent must be from 50 to 100")
     send_library(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("h"), F.col(text_col).cast("string").alias("text"))
     counts = frequencies(texts.select("h", "text"), width)
@@ -111,87 +138,76 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for block, raw in blocks(batches, 2):
             sets = shingle_sets(raw, width)
             nodes = [int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) for s in sets]
-            chosen = [prefix(s, counts, usual, percent) if len(s) else (s, 0) for s in sets]
+            prefixes, asked, rare = zip(*(prefix(s, counts, usual, percent) if len(s) else (s, 0, 0) for s in sets))
             columns = [
-                block.column(0), block.column(1), pa.array(nodes, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array([m for _, m in chosen], pa.int32()),
-                pa.array([_bins(s) for s in sets], pa.list_(pa.int32())), pa.array([p.view(np.int64) for p, _ in chosen], pa.list_(pa.int64())),
+                block.column(0), block.column(1), pa.array(nodes, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(asked, pa.int32()), pa.array(rare, pa.int32()),
+                *map(pa.array, np.array([sketch(s) for s in sets]).T), pa.array([long_sketch(s) for s in sets], pa.list_(pa.int64())), pa.array([p.view(np.int64) for p in prefixes], pa.list_(pa.int64())),
             ]
-            yield pa.record_batch(columns, names=["id", "h", "node", "n", "m", "bins", "prefix"])
+            yield pa.record_batch(columns, names=["id", "h", "node", "n", "m", "rare", *SKETCH, "sketch", "prefix"])
+
+    described = _stored(texts.mapInArrow(describe, f"id long, h long, node long, n long, m int, rare int, {', '.join(c + ' long' for c in SKETCH)}, sketch array<long>, prefix array<long>"), "ngram-prefixes")
+    nodes = _stored(described.filter("id is not null and n > 0").groupBy("node").agg(F.min(F.struct("id", "h", "n", "m", "rare", *SKETCH, "sketch", "prefix")).alias("one")).select("node", "one.*"), "ngram-nodes")
+    entries = nodes.select("node", "n", "m", "rare", *SKETCH, F.posexplode("prefix").alias("place", "gram"))
+    pivot = F.min(F.struct("rare", F.xxhash64("node").alias("tie"), F.col("node").alias("pivot"), F.col("n").alias("pivot_n"), *[F.col(c).alias(f"pivot_{c}") for c in SKETCH]))
+    pivots = _stored(entries.groupBy("gram").agg(pivot.alias("p"), F.count("*").alias("size")).filter("size > 1").select("gram", "p.*").drop("rare", "tie"), "ngram-pivots")
+    buckets = _stored(entries.drop("rare").join(pivots, "gram"), "shared-prefixes")
+
+    def enough(both: Column, n: Column, n2: Column) -> Column:
+        return 100 * both >= percent * (n + n2 - both)
 
-    described = _stored(texts.mapInArrow(describe, "id long, h long, node long, n long, m int, bins array<int>, prefix array<long>"), "ngram-prefixes")
-    members = described.select("id", "node", "n")
-    nodes = _stored(described.groupBy("node").agg(F.min_by(F.struct("id", "h", "bins"), "id").alias("one")).select("node", "one.*"), "ngram-nodes")
-    entries = described.select("node", "n", "m", F.explode("prefix").alias("gram"))
-    shared = _stored(entries.groupBy("gram").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low <> high").select("gram"), "shared-ngrams")
-    buckets = _stored(entries.join(shared, "gram").distinct(), "shared-prefixes")
+    def room(apart: Column, n: Column, n2: Column) -> Column:
+        """Whether sets that differ in ``apart`` n-grams or more can be similar enough."""
+        return (100 + percent) * apart <= (100 - percent) * (n + n2)
+
+    def likely(other_n: str, other_sketch: list[str]) -> Column:
+        """Whether size and sketch leave room for enough n-grams in common."""
+        apart = sum(F.bit_count(F.col(x).bitwiseXOR(F.col(y))) for x, y in zip(SKETCH, other_sketch))
+        return (100 * F.least("n", other_n) >= percent * F.greatest("n", other_n)) & room(apart, F.col("n"), F.col(other_n))
 
     def list_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, raw in blocks(batches, 1):
             yield pa.record_batch([block.column(0), pa.array([s.view(np.int64) for s in shingle_sets(raw, width)], pa.list_(pa.int64()))], names=["node", "grams"])
 
-    def links(pairs: DataFrame) -> DataFrame:
-        """The pairs ``a``, ``b`` that are similar enough. Bin counts bound the overlap from above,
-        so n-gram sets are only made for pairs that can still be similar."""
-        def enough(both):
-            return 100 * both >= percent * (F.col("na") + F.col("nb") - both)
-
-        size = lambda bins: F.aggregate(bins, F.lit(0), lambda total, k: total + k)
-        bins = nodes.select("node", "bins")
-        likely = (
-            _stored(pairs, "candidate-pairs")
-            .join(bins.select(F.col("node").alias("a"), F.col("bins").alias("x")), "a")
-            .join(bins.select(F.col("node").alias("b"), F.col("bins").alias("y")), "b")
-            .select("a", "b", size("x").alias("na"), size("y").alias("nb"), size(F.zip_with("x", "y", lambda i, j: F.least(i, j))).alias("most"))
-        )
-        likely = _stored(likely.filter(enough(F.col("most"))), "likely-pairs")
-        needed = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
-        needed = _stored(nodes.join(needed, "node").select("node", "id", "h"), "compared-nodes")
-        sets = _stored(texts.join(needed, ["id", "h"]).select("node", "text").mapInArrow(list_sets, "node long, grams array<long>"), "compared-sets")
+    def links(pairs: DataFrame, name: str) -> DataFrame:
+        """Those of the distinct pairs ``a``, ``b`` whose whole n-gram sets are similar enough."""
+        sketches = nodes.select("node", "n", "sketch")
+        pairs = pairs.join(sketches.toDF("a", "na", "x"), "a").join(sketches.toDF("b", "nb", "y"), "b")
+        pairs = _stored(pairs.filter(room(bits_apart(F.col("x"), F.col("y")), F.col("na"), F.col("nb"))).select("a", "b"), f"{name}-pairs")
+        needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        needed = _stored(nodes.select("node", "id", "h").join(needed, "node"), f"{name}-nodes")
+        sets = texts.join(needed, ["id", "h"]).dropDuplicates(["node"]).select("node", "text").mapInArrow(list_sets, "node long, grams array<long>")
+        sets = _stored(sets, f"{name}-sets")
         compared = (
-            likely.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
+            pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("grams").alias("y")), "b")
-            .select("a", "b", "na", "nb", F.size(F.array_intersect("x", "y")).alias("both"))
+            .filter(enough(F.size(F.array_intersect("x", "y")), F.size("x"), F.size("y")))
         )
-        return compared.filter(enough(F.col("both"))).select("a", "b").distinct()
-
-    close = 100 * F.least("n", "n2") >= percent * F.greatest("n", "n2")
-    open_buckets = buckets.withColumn("root", F.col("node"))
-    found, tried, earlier = None, 0, float("inf")
-    while True:
-        pivot = F.min_by(F.struct(F.col("node").alias("pivot"), F.col("n").alias("n2"), F.col("root").alias("root2")), F.xxhash64("node", F.lit(tried)))
-        pivots = open_buckets.groupBy("gram").agg(pivot.alias("p")).select("gram", "p.*")
-        pairs = open_buckets.join(pivots, "gram").filter((F.col("root") != F.col("root2")) & close)
-        # One pivot for each document and round keeps a round's work in proportion to the documents.
-        pairs = pairs.groupBy(F.col("node").alias("b")).agg(F.min_by("pivot", F.xxhash64("pivot", F.lit(tried))).alias("a")).select("a", "b")
-        new = _stored(links(pairs), "pivot-links")
-        gained = not new.isEmpty()
-        found = new if found is None else found.unionByName(new)
-        roots = _stored(connected_components(found), "node-roots") if gained or tried == 0 else roots
-        tried += 1
-        rooted = buckets.join(roots.withColumnRenamed("root", "linked"), "node", "left").withColumn("root", F.coalesce("linked", "node")).drop("linked")
-        # Of each bucket that is still in several groups, all but the largest group have to be compared with the rest.
-        groups = rooted.groupBy("gram", "root").agg(F.count("*").alias("k")).groupBy("gram").agg(F.max_by("root", F.struct("k", "root")).alias("main"), F.sum("k").alias("size"), F.max("k").alias("largest"), F.count("*").alias("groups")).filter("groups > 1")
-        open_buckets = _stored(rooted.join(groups, "gram"), "open-prefixes")
-        rows, work = open_buckets.agg(F.count("*"), F.sum(F.when(F.col("root") != F.col("main"), F.col("size")))).first()
-        if not gained or (work or 0) <= 2 * rows or work > 0.8 * earlier:
-            break
-        earlier = work
-
-    outside = open_buckets.filter("root <> main").select("gram", "node", "n", "m", "root")
-    other = open_buckets.select("gram", F.col("node").alias("node2"), F.col("n").alias("n2"), F.col("m").alias("m2"), F.col("root").alias("root2"), (F.col("root") == F.col("main")).alias("is_main"))
+        return _stored(compared.select("a", "b"), f"{name}-links")
+
+    # Each document tries the pivot that most of its buckets offer, so this work grows with the documents alone.
+    offered = buckets.filter((F.col("node") != F.col("pivot")) & likely("pivot_n", [f"pivot_{c}" for c in SKETCH]))
+    to_pivots = links(offered.groupBy(F.col("node").alias("b")).agg(F.mode("pivot", True).alias("a")).select("a", "b"), "pivot")
+
+    # Documents linked to the same pivot are in one group already. In each bucket, those that are not
+    # linked to its pivot are compared with all that are in another group.
+    grouped = buckets.select("gram", "node", "n", "m", "place", "pivot", *SKETCH).join(to_pivots.select(F.col("b").alias("node"), F.col("a").alias("linked")), "node", "left")
+    grouped = _stored(grouped.withColumn("group", F.coalesce("linked", "node")).drop("linked"), "grouped-prefixes")
+    outside = grouped.filter("group <> pivot").drop("pivot")
+    other = grouped.select("gram", (F.col("group") == F.col("pivot")).alias("inside"), *[F.col(c).alias(f"{c}2") for c in ("node", "n", "m", "place", "group", *SKETCH)])
+    first = F.col("node") < F.col("node2")
+    pick = lambda c, when: F.when(when, F.col(c)).otherwise(F.col(f"{c}2"))
     rest = (
         outside.join(other, "gram")
-        .filter((F.col("root") != F.col("root2")) & (F.col("is_main") | (F.col("node") < F.col("node2"))) & close)
-        .groupBy(F.least("node", "node2").alias("a"), F.greatest("node", "node2").alias("b"))
-        .agg(F.count("*").alias("shared"), F.min(F.least("m", "m2")).alias("asked"))
-        .filter("shared >= asked")
+        .filter((F.col("group") != F.col("group2")) & (F.col("inside") | first) & likely("n2", [f"{c}2" for c in SKETCH]))
+        .groupBy(pick("node", first).alias("a"), pick("node", ~first).alias("b"), pick("n", first).alias("na"), pick("n", ~first).alias("nb"))
+        .agg(F.count("*").alias("shared"), F.min(F.least("m", "m2")).alias("asked"), F.min(pick("place", first)).alias("pa"), F.min(pick("place", ~first)).alias("pb"))
+        # Nothing that comes before the first shared n-gram is shared.
+        .filter((F.col("shared") >= F.col("asked")) & enough(F.least(F.col("na") - F.col("pa"), F.col("nb") - F.col("pb")), F.col("na"), F.col("nb")))
         .select("a", "b")
     )
-    last = _stored(links(rest), "remaining-links")
-    if not last.isEmpty():
-        roots = _stored(connected_components(found.unionByName(last)), "node-roots")
+    roots = _stored(connected_components(to_pivots.unionByName(links(rest, "remaining"))), "node-roots")
 
-    grouped = members.join(roots, "node", "left").select("id", "n", F.when(F.col("n") > 0, F.coalesce("root", "node")).alias("root"))
+    grouped = described.select("id", "node", "n").join(roots, "node", "left").select("id", "n", F.when(F.col("n") > 0, F.coalesce("root", "node")).alias("root"))
     smallest = grouped.filter("root is not null").groupBy("root").agg(F.min("id").alias("smallest"))
     return grouped.join(smallest, "root", "left").select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("smallest", "id").alias("component_id"))
 

@@ -2,6 +2,7 @@ import random
 import re
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from lineworks.llm import jaccard_join as j
 
@@ -61,9 +62,20 @@ def test_common_ngrams_lengthen_the_prefix():
     assert j.prefix(grams, counts, 1.0, 90)[1] == 1
     counts[:] = 1
     counts[1:101] = 5000
-    found, matches = j.prefix(grams, counts, 1.0, 90)
-    assert matches > 1 and len(found) == 10 + matches
+    found, matches, rare = j.prefix(grams, counts, 1.0, 90)
+    assert matches > 1 and len(found) == 10 + matches and rare == 0
 
 
 def test_empty_table(spark):
     assert j.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
+def test_sketches_never_overstate_the_difference(spark):
+    rng = np.random.default_rng(5)
+    for size in (3, 500, 1020, 1030, 9000):
+        x = np.unique(rng.integers(0, 1 << 63, size, dtype=np.uint64))
+        y = np.unique(np.append(x[size // 20 :], rng.integers(0, 1 << 63, size // 15, dtype=np.uint64)))
+        row = spark.createDataFrame([(j.long_sketch(x).tolist(), j.long_sketch(y).tolist())], "x array<long>, y array<long>")
+        apart = row.select(j.bits_apart(F.col("x"), F.col("y"))).first()[0]
+        differ = len(np.setxor1d(x, y))
+        assert 0.7 * differ <= apart <= differ
