@@ -27,9 +27,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Takes passages of 400 bytes or more that occur more than once out of the texts."""
+    """Takes passages of over 50 words that occur more than once out of the texts."""
     others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
-    cut = suffix_dedup.remove_repeats(docs, whole_characters=True, carry=others)
+    cut = suffix_dedup.remove_repeats(docs, words=51, whole_characters=True, carry=others)
     text = F.col("kept").cast("string")
     return cut.select("doc_id", text.alias("text"), *[F.col("carried")[c].alias(c) for c in others], F.length(text).cast("long").alias("n_chars")).select(docs.columns)
 

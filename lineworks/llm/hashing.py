@@ -56,6 +56,13 @@ def blocks(batches: Iterable[pa.RecordBatch], column: int) -> Iterator[tuple[pa.
                 begin, size, texts = i + 1, 0, []
 
 
+def word_bounds(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each run of bytes other than ASCII white space."""
+    solid = ~((data == 32) | ((data >= 9) & (data <= 13)))
+    edges = np.flatnonzero(np.diff(np.concatenate(([False], solid, [False])).astype(np.int8)))
+    return edges[::2], edges[1::2]
+
+
 def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     """For each text the sorted distinct hashes of its runs of ``width`` words.
 
@@ -64,9 +71,7 @@ def shingle_sets(texts: list[bytes], width: int) -> list[np.ndarray]:
     """
     data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
     data = np.where((data >= 65) & (data <= 90), data + 32, data).astype(np.uint8)
-    solid = ~((data == 32) | ((data >= 9) & (data <= 13)))
-    edges = np.flatnonzero(np.diff(np.concatenate(([False], solid, [False])).astype(np.int8)))
-    starts, ends = edges[::2], edges[1::2]
+    starts, ends = word_bounds(data)
     words = SubstringHash(data)(starts, ends)
     text_ends = np.cumsum([len(t) + 1 for t in texts])
     last = np.searchsorted(starts, text_ends)

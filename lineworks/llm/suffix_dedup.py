@@ -16,6 +16,10 @@ A suffix array of a whole corpus does not fit anywhere, so suffixes are dealt ou
    in ranges that are narrowed step by step, so few of them have to be looked at one by one.
 
 Positions found are joined back to the texts.
+
+Passages can also be measured in words. Each word is then replaced by a code of ``CODE`` bytes, so
+that a number of words is a number of bytes however long the words are, and the steps above run on
+the codes.
 """
 
 from __future__ import annotations
@@ -29,7 +33,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
-from lineworks.llm.hashing import SubstringHash, blocks
+from lineworks.llm.hashing import SubstringHash, blocks, word_bounds
 from lineworks.llm.workers import send_library
 from lineworks.session import scratch_path
 
@@ -42,6 +46,10 @@ ARRAY_BYTES = 1 << 18
 # Range sizes, in string starts, in which larger groups are counted.
 RANGES = (64, 16, 4, 1)
 SEPARATOR = 0xFF  # never part of UTF-8
+# Bytes that stand for a word.
+CODE = 6
+# Longer runs without white space, as in scripts that write none, are not one word. They stand for themselves.
+LONGEST_WORD = 60
 
 _PLACE = (1 << 24) - 1
 
@@ -136,6 +144,56 @@ def runs(mask: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2] - 1
 
 
+def word_codes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The codes of all words of the texts, where each text's codes end, and for each word its start
+    and end in the texts joined by single bytes and the start of its code.
+
+    The first byte of a code occurs nowhere else, so equal strings of codes begin at the same place
+    of a word. A run of over ``LONGEST_WORD`` bytes is followed by a space.
+    """
+    data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
+    starts, ends = word_bounds(data)
+    long = ends - starts > LONGEST_WORD
+    sizes = np.where(long, ends - starts + 1, CODE)
+    places = np.append(0, np.cumsum(sizes))
+    codes = np.full(places[-1], 32, np.uint8)
+    for start, end, place in zip(starts[long].tolist(), ends[long].tolist(), places[:-1][long].tolist()):
+        codes[place : place + end - start] = data[start:end]
+    hashes, at = SubstringHash(data)(starts[~long], ends[~long]), places[:-1][~long]
+    codes[at] = 0xF8 | (hashes & np.uint64(3)).astype(np.uint8)
+    for i in range(1, CODE):
+        codes[at + i] = (hashes >> np.uint64(7 * i) & np.uint64(127)).astype(np.uint8)
+    text_ends = np.cumsum([len(t) + 1 for t in texts])
+    return codes, places[np.searchsorted(starts, text_ends)], starts, ends, places[:-1]
+
+
+def encode_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replaces the texts in the second column by the codes of their words."""
+    for block, raw in blocks(batches, 1):
+        codes, ends, *_ = word_codes(raw)
+        joined, cuts = codes.tobytes(), [0, *ends.tolist()]
+        yield pa.record_batch([block.column(0), pa.array([joined[a:b] for a, b in zip(cuts, cuts[1:])], pa.binary())], names=["key", "raw"])
+
+
+def covered(size: int, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which of ``size`` bytes lie in one of the ranges."""
+    edge = np.zeros(size + 1, np.int64)
+    np.add.at(edge, begin, 1)
+    np.add.at(edge, end, -1)
+    return np.cumsum(edge)[:-1] > 0
+
+
+def covered_words(text: bytes, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Which bytes of the text belong to words whose whole codes lie in the ranges, or to the white space after them."""
+    codes, _, starts, ends, places = word_codes([text])
+    gone = covered(len(codes), begin, end)
+    whole = np.logical_and.reduceat(gone, places)
+    found = np.append(np.zeros(starts[0], bool), np.repeat(whole, np.diff(np.append(starts, len(text)))))
+    for i in np.flatnonzero(ends - starts > LONGEST_WORD):
+        found[starts[i] : ends[i]] = gone[places[i] : places[i] + ends[i] - starts[i]]
+    return found
+
+
 def _stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
@@ -172,13 +230,18 @@ def _counted_ranges(segments: DataFrame, length: int) -> DataFrame:
     return reduce(DataFrame.unionByName, ranges).select("gram", "content", F.col("a").cast("long"), F.col("b").cast("long"))
 
 
-def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int = LENGTH) -> DataFrame:
+def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int = LENGTH, words: int | None = None) -> DataFrame:
     """``key`` (a struct that identifies a row by identifier and text) and ``begin``, ``end``:
-    byte ranges covered by strings of ``length`` bytes that start more than once. Ranges may overlap."""
+    byte ranges covered by strings of ``length`` bytes that start more than once. Ranges may overlap.
+    With ``words`` they are ranges of the texts' word codes, and strings have that many words."""
+    if words is not None:
+        length = CODE * words
     if length <= max(GRAM + 8, *RANGES):
         raise ValueError(f"length must be at least {GRAM + 9}")
     send_library(docs.sparkSession)
     texts = docs.select(_row_key(id_col, text_col), F.col(text_col).cast("binary").alias("raw"))
+    if words is not None:
+        texts = texts.mapInArrow(encode_words, "key struct<id:string,h:long>, raw binary")
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, raw in blocks(batches, 1):
@@ -244,7 +307,9 @@ def repeated_spans(docs: DataFrame, id_col: str, text_col: str, length: int = LE
     return whole.unionByName(partly).unionByName(fully)
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, whole_characters: bool = False, carry: Sequence[str] = ()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, whole_characters: bool = False, carry: Sequence[str] = (), words: int | None = None
+) -> DataFrame:
     """One row per input row: the identifier, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
     removed runs), ``spans`` (their byte ranges) and ``kept`` (the remaining bytes, binary).
 
@@ -253,8 +318,12 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     string runs across texts. Null counts as empty. A row that occurs twice repeats itself.
     With ``whole_characters`` a character of which any byte would stay is kept whole. Columns named
     in ``carry`` come along in a struct ``carried``.
+
+    With ``words``, strings of that many words count instead of ``length`` bytes, whatever white
+    space is between the words; the white space after a removed word goes too. In runs of over
+    ``LONGEST_WORD`` bytes without white space, every ``CODE`` bytes count as a word.
     """
-    spans = repeated_spans(docs, id_col, text_col, length)
+    spans = repeated_spans(docs, id_col, text_col, length, words)
     found = _stored(spans.groupBy("key").agg(F.collect_list(F.struct("begin", "end")).alias("found")), "repeat-spans")
     texts = docs.select(_row_key(id_col, text_col), F.col(id_col).alias("_id"), F.col(text_col).cast("binary").alias("raw"), F.struct(F.lit(0).alias("_"), *carry).alias("carried"))
     joined = texts.join(found, "key", "left").select("_id", "raw", "found.begin", "found.end", "carried")
@@ -266,10 +335,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                 if not begin.is_valid or not len(begin):
                     out.append((len(text), 0, 0, [], text))
                     continue
-                edge = np.zeros(len(text) + 1, np.int64)
-                np.add.at(edge, begin.values.to_numpy(), 1)
-                np.add.at(edge, end.values.to_numpy(), -1)
-                gone = np.cumsum(edge)[:-1] > 0
+                ranges = begin.values.to_numpy(), end.values.to_numpy()
+                gone = covered(len(text), *ranges) if words is None else covered_words(text, *ranges)
                 data = np.frombuffer(text, np.uint8)
                 if whole_characters:
                     heads = np.flatnonzero((data & 0xC0) != 0x80)

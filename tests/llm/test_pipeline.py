@@ -31,3 +31,13 @@ def test_each_stage_takes_effect(spark, tmp_path):
     for r in out:
         assert b"".join(by_bytes[i] for i in np.frombuffer(r["token_ids"], "<u4").tolist()).decode() == seen[2][r["doc_id"]]
     assert len(out) >= 0.8 * len(seen[2])
+
+
+def test_repeated_passages_of_51_short_words_go(spark, tmp_path):
+    rng = random.Random(7)
+    prose = lambda n, longest: " ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(1, longest))) for _ in range(n))
+    passage, own = prose(51, 4), [prose(100, 8) for _ in range(4)]
+    rows = [(i, f"{own[2 * i]} {passage} {own[2 * i + 1]}", "en", "web", 0) for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    got = {r["doc_id"]: r["text"] for r in corpus_pipeline.remove_repeated_passages(spark, docs, str(tmp_path)).collect()}
+    assert got == {i: f"{own[2 * i]} {own[2 * i + 1]}" for i in range(2)}

@@ -49,3 +49,19 @@ def test_removal_equals_brute_force(spark, monkeypatch):
     assert [r["n_removed"] for r in s.remove_repeats(docs.limit(0), length=120).collect()] == []
     for r in s.remove_repeats(docs, length=120, whole_characters=True).collect():
         bytes(r["kept"]).decode()
+
+
+def test_passages_are_measured_in_words(spark):
+    rng = random.Random(6)
+    prose = lambda n, longest=9: " ".join("".join(rng.choice("abcdefghéß") for _ in range(rng.randint(1, longest))) for _ in range(n))
+    short, wide, few = prose(51, 2), prose(51), prose(50, 30)
+    unspaced = "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(150))
+    texts = [f"{prose(30)} {p} {prose(30)}" for p in (short, short, wide, wide.replace(" ", "\n "), few, few)]
+    texts += [prose(9) + unspaced + prose(9), "漢" + unspaced, None, "", " \n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = {r["doc_id"]: bytes(r["kept"]).decode() for r in s.remove_repeats(docs, words=51, whole_characters=True).collect()}
+    for i, passage in enumerate([short, short, wide, wide.replace(" ", "\n ")]):
+        assert kept[i] == texts[i].replace(passage + " ", "")
+    assert kept[4] == texts[4] and kept[5] == texts[5]
+    assert kept[6] == texts[6].replace(unspaced, "") and kept[7] == "漢"
+    assert [kept[i] for i in (8, 9, 10)] == ["", "", " \n"]
