@@ -21,9 +21,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest doc_id of each group of near duplicates."""
-    groups = jaccard_join.near_duplicates(docs, width=5, percent=80)
-    return docs.join(groups.filter("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Keeps one row of each group of near duplicates, the one with the smallest doc_id.
+
+    Rows are told apart by doc_id and text, so repeated rows, rows without a doc_id and different
+    texts under one doc_id are each judged by their text. A row without a doc_id comes last in its group.
+    """
+    rows = docs.withColumn("_row", F.xxhash64("doc_id", "text"))
+    groups = jaccard_join.near_duplicates(rows, id_col="_row", width=5, percent=80).select("_row", "component_id").distinct()
+    members = rows.select("_row", "doc_id").distinct().join(groups, "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")).alias("first")
+    kept = members.groupBy("component_id").agg(first).select("first._row")
+    return rows.dropDuplicates(["_row"]).join(kept, "_row").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -41,3 +41,15 @@ def test_repeated_passages_of_51_short_words_go(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     got = {r["doc_id"]: r["text"] for r in corpus_pipeline.remove_repeated_passages(spark, docs, str(tmp_path)).collect()}
     assert got == {i: f"{own[2 * i]} {own[2 * i + 1]}" for i in range(2)}
+
+
+def test_one_copy_stays_of_repeated_rows_and_rows_without_identifier(spark, tmp_path):
+    rng = random.Random(8)
+    repeated, unnamed, named, near, other, alone = (" ".join("".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 8))) for _ in range(150)) for _ in range(6))
+    texts = [(1, repeated), (1, repeated), (None, unnamed), (None, unnamed), (None, named), (2, named), (None, near), (None, near + " more"), (3, other), (4, other), (4, alone)]
+    docs = spark.createDataFrame([(i, t, "en", "web", len(t)) for i, t in texts], "doc_id long, text string, lang string, source string, n_chars long")
+    for name, stage in corpus_pipeline.STAGES[1:3]:
+        stage(spark, docs, str(tmp_path)).write.parquet(f"{tmp_path}/{name}")
+        docs = spark.read.parquet(f"{tmp_path}/{name}")
+    got = [(r["doc_id"], r["text"].removesuffix(" more")) for r in docs.collect()]
+    assert sorted(got, key=str) == sorted([(1, repeated), (None, unnamed), (2, named), (None, near), (3, other), (4, alone)], key=str)
