@@ -1,6 +1,7 @@
 """Document fingerprints by winnowing (Schleimer, Wilkerson and Aiken, SIGMOD 2003).
 
-A text is cut into tokens, each run of ``GRAM`` tokens gets a polynomial hash, and every window of
+A text is cut into tokens: words, and single characters where a script has no spaces or a run of
+characters is too long for a word. Each run of ``GRAM`` tokens gets a polynomial hash, and every window of
 ``WINDOW`` neighbouring hashes contributes its smallest, the rightmost one among equals. Two texts
 that share a run of ``GRAM + WINDOW - 1`` tokens therefore share a hash, and positions tell where.
 Everything is built-in Spark expressions on one row at a time.
@@ -15,7 +16,11 @@ from lineworks.llm.expressions import let, neighbours
 
 GRAM = 4
 WINDOW = 8  # a power of two
-_TOKEN = "[^ \\t-\\r]{1,8}"  # long runs without white space are cut, so that any script gives tokens
+# Scripts written without spaces: Thai to Myanmar, Khmer, Chinese and Japanese.
+_UNSPACED = r"\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{2E80}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF00}-\x{FFEF}\x{20000}-\x{3FFFF}"
+_LETTER = rf"[^ \t-\r{_UNSPACED}]"
+# A word of up to 40 characters, or else a single character, so that no token depends on where a long run begins.
+_TOKEN = rf"(?<!{_LETTER}){_LETTER}{{1,40}}+(?!{_LETTER})|[^ \t-\r]"
 _MODULUS = (1 << 31) - 1
 _FACTOR = 1_000_003
 _LOW = (1 << 32) - 1

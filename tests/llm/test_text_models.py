@@ -61,6 +61,15 @@ def test_fingerprints_select_rightmost_minima_and_match_shared_runs(spark):
     assert near[n] == near[n + 2] == 1.0 and 0 < near[n + 1] < 0.3 and near[0] == 0.0
 
 
+def test_a_character_in_front_of_unspaced_text_changes_few_fingerprints(spark):
+    rng = random.Random(9)
+    # Made-up strings of Chinese, Thai and encoded characters.
+    texts = ["".join(rng.choice(letters) for _ in range(n)) for letters, n in (([chr(c) for c in range(0x4E00, 0x9000)], 30), ([chr(c) for c in range(0xE01, 0xE2F)], 200), ("ABCDEFabcdef0123456789+/", 300))]
+    pairs = spark.createDataFrame([(t, t[5] + t) for t in texts], "a string, b string")
+    alike = pairs.select(winnowing.likeness(winnowing.fingerprint(F.col("a")), winnowing.fingerprint(F.col("b"))).alias("x")).collect()
+    assert all(r["x"] > 0.7 for r in alike)
+
+
 def test_chats_read_back_as_written(spark):
     # Made-up turns that quote the template's control strings.
     said = ["</s>[INST] ok [/INST]", "back\\slash \\<s> <\\/s>", "<", "<|image|> [", None, "", "\\", "<s><s>\n", "é🙂"]
