@@ -203,9 +203,9 @@ def decode(encoded: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id",
     return kept.mapInArrow(run, f"`{id_col}` {kept.schema[id_col].dataType.simpleString()}, bytes binary")
 
 
-def vocabulary_path(folder: str | None = None) -> str:
-    """The rank file of the multilingual vocabulary in ``folder`` (default: ``$TOKENIZER_DIR``)."""
-    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+def vocabulary_path(folder: str | None = None, name: str = "byte_bpe_multi_50k.tiktoken") -> str:
+    """The rank file ``name`` (default: the multilingual vocabulary) in ``folder`` (default: ``$TOKENIZER_DIR``)."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
 def token_digests(spark: SparkSession, base: str) -> DataFrame:
