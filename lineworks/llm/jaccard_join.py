@@ -1,11 +1,16 @@
 """Near-duplicate groups by a Jaccard similarity join over word n-grams with adaptive prefixes.
 
-All documents order their n-grams alike, the most frequent last. Two documents that are similar
+All documents order their n-grams alike, the rarest first. Two documents that are similar
 enough share at least m n-grams among the first ``size - needed + m`` of each, where ``needed`` is
 the overlap that the document's size asks for. With m = 1 a single shared n-gram makes a
 candidate. A document whose prefix holds common n-grams would get many candidates that way, so it
 takes a longer prefix and asks for m shared n-grams, with m chosen by the estimated cost.
 
+A share of all n-grams, picked by their hashes and a little larger than the prefixes, comes first in
+this order. Only these are counted exactly, over all documents. Hashed counters of a fixed size tell
+the few very common n-grams, which come last. N-grams that one document alone has take up
+places in its prefix, but go no further: they can't make a candidate.
+
 Documents with equal n-gram sets are one node. Large groups of near copies are not compared pair
 by pair: the members of each prefix bucket are first compared with one pivot, the member with the
 fewest rare n-grams, and only members that do not link to it are compared with the rest. Each
@@ -22,7 +27,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineworks.llm.hashing import blocks, shingle_sets
@@ -99,22 +104,41 @@ def frequencies(texts: DataFrame, width: int) -> np.ndarray:
     return totals.ravel()
 
 
-def prefix(grams: np.ndarray, counts: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, int, int]:
-    """The document's prefix, how many shared n-grams it asks for, and how many n-grams of the prefix are rare.
+def split_grams(grams: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The n-grams to be counted exactly; and, if they may not fill the prefix, those that follow, in order, with rough counts.
 
-    ``counts`` are the counters of ``frequencies`` and ``usual`` their mean, which is what n-grams
-    that share a counter by chance add to each other.
+    ``counts`` are the counters of ``frequencies``. Their mean is what n-grams that share a counter by chance add to each other.
     """
+    usual = counts.mean()
     often = counts[(grams % np.uint64(len(counts))).astype(np.int64)]
-    # Doublings above the usual count; the hash decides among equals.
-    doublings = np.log2(np.maximum(1.0, often / (usual + 1.0))).astype(np.int64)
-    order = np.lexsort((grams, doublings))
-    least = len(grams) - -(-len(grams) * percent // 100)
-    excess = np.cumsum(1.0 + np.maximum(0.0, often[order[: least + MAX_MATCHES]] - 2.0 * usual))
-    costs = [total * (1.0 + CANDIDATE_COST / m**2) for m, total in enumerate(excess[least:].tolist(), 1)]
-    matches = 1 + int(np.argmin(costs)) if excess[least] > 2.0 * (least + 1) else 1
-    chosen = order[: least + matches]
-    return grams[chosen], matches, int((doublings[chosen] == 0).sum())
+    common = often > 4 * usual + 64
+    first = ~common & ((grams >> np.uint64(54)).astype(np.int64) < 10.24 * (110 - percent))
+    missing = max(0, len(grams) - needed(len(grams), percent) + MAX_MATCHES - int(first.sum()))
+    rest, often = grams[~first], np.where(common, often, 1)[~first]
+    order = np.lexsort((rest, np.log2(often).astype(np.int64)))[:missing]
+    return grams[first], rest[order], often[order]
+
+
+def needed(size: int, percent: int) -> int:
+    """How many n-grams a set of this size must share with any similar one."""
+    return -(-size * percent // 100)
+
+
+def prefix(size: int, counted: int, grams: np.ndarray, often: np.ndarray, late: np.ndarray, late_often: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, int, int]:
+    """The part of a document's prefix that others share, the places in it, how many shared n-grams it asks for, and how many it has alone.
+
+    ``grams`` are those of its ``counted`` n-grams that occur ``often`` (twice at least); ``late`` ones follow them.
+    """
+    order = np.lexsort((grams, often))
+    alone = counted - len(grams)
+    places = np.append(np.arange(alone, counted), np.arange(counted, counted + len(late)))
+    others = np.append(often[order], late_often) - 1
+    least = size - needed(size, percent)
+    candidates = [int(others[places < least + m].sum()) for m in range(1, MAX_MATCHES + 1)]
+    costs = [m + CANDIDATE_COST * total / m**2 for m, total in enumerate(candidates, 1)]
+    matches = 1 + int(np.argmin(costs)) if candidates[0] > least + 1 else 1
+    kept = places < least + matches
+    return np.append(grams[order], late)[kept], places[kept], matches, min(alone, least + matches)
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5, percent: int = 80) -> DataFrame:
@@ -132,22 +156,44 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     send_library(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("h"), F.col(text_col).cast("string").alias("text"))
     counts = frequencies(texts.select("h", "text"), width)
-    usual = float(counts.mean())
+    longs = pa.list_(pa.int64())
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, raw in blocks(batches, 2):
             sets = shingle_sets(raw, width)
             nodes = [int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) for s in sets]
-            prefixes, asked, rare = zip(*(prefix(s, counts, usual, percent) if len(s) else (s, 0, 0) for s in sets))
+            counted, late, late_often = zip(*(split_grams(s, counts, percent) for s in sets))
             columns = [
-                block.column(0), block.column(1), pa.array(nodes, pa.int64()), pa.array([len(s) for s in sets], pa.int64()), pa.array(asked, pa.int32()), pa.array(rare, pa.int32()),
-                *map(pa.array, np.array([sketch(s) for s in sets]).T), pa.array([long_sketch(s) for s in sets], pa.list_(pa.int64())), pa.array([p.view(np.int64) for p in prefixes], pa.list_(pa.int64())),
+                block.column(0), block.column(1), pa.array(nodes, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
+                *map(pa.array, np.array([sketch(s) for s in sets]).T), pa.array([long_sketch(s) for s in sets], longs),
+                pa.array([c.view(np.int64) for c in counted], longs), pa.array([x.view(np.int64) for x in late], longs), pa.array([x.astype(np.int64) for x in late_often], longs),
             ]
-            yield pa.record_batch(columns, names=["id", "h", "node", "n", "m", "rare", *SKETCH, "sketch", "prefix"])
+            yield pa.record_batch(columns, names=["id", "h", "node", "n", *SKETCH, "sketch", "counted", "late", "late_often"])
 
-    described = _stored(texts.mapInArrow(describe, f"id long, h long, node long, n long, m int, rare int, {', '.join(c + ' long' for c in SKETCH)}, sketch array<long>, prefix array<long>"), "ngram-prefixes")
-    nodes = _stored(described.filter("id is not null and n > 0").groupBy("node").agg(F.min(F.struct("id", "h", "n", "m", "rare", *SKETCH, "sketch", "prefix")).alias("one")).select("node", "one.*"), "ngram-nodes")
-    entries = nodes.select("node", "n", "m", "rare", *SKETCH, F.posexplode("prefix").alias("place", "gram"))
+    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            lists = (np.split(np.asarray(c.flatten()), np.cumsum(c.value_lengths())[:-1]) for c in batch.columns[3:])
+            for node, n, counted, *lists in zip(*(c.to_pylist() for c in batch.columns[:3]), *lists):
+                found = prefix(n, counted, *lists, percent)
+                if len(found[0]):
+                    rows.append((node, *found))
+            kinds = [pa.int64(), longs, longs, pa.int32(), pa.int32()]
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows) if rows else [[]] * 5, kinds)], names=["node", "prefix", "places", "m", "rare"])
+
+    sketches = ", ".join(f"{c} long" for c in SKETCH)
+    described = _stored(texts.mapInArrow(describe, f"id long, h long, node long, n long, {sketches}, sketch array<long>, counted array<long>, late array<long>, late_often array<long>"), "ngram-sets")
+    usable = described.filter("id is not null and n > 0")
+    about = F.min(F.struct("id", "h", "n", *SKETCH, "sketch", F.size("counted").alias("counted"), "late", "late_often"))
+    nodes = _stored(usable.groupBy("node").agg(about.alias("one")).select("node", "one.*"), "ngram-nodes")
+    # Members of a node have the same n-grams, so any of them will do. Very common ones are not among these.
+    grams = usable.groupBy("node").agg(F.first("counted").alias("counted")).select("node", F.explode("counted").alias("gram"))
+    shared = grams.withColumn("often", F.count("*").over(Window.partitionBy("gram"))).filter("often > 1")
+    shared = shared.groupBy("node").agg(F.collect_list(F.struct("gram", "often")).alias("s")).select("node", F.col("s.gram").alias("grams"), F.col("s.often").alias("often"))
+    chosen = nodes.join(shared, "node", "left").select("node", "n", "counted", *[F.coalesce(c, F.array().cast("array<long>")) for c in ("grams", "often", "late", "late_often")])
+    chosen = _stored(chosen.mapInArrow(choose, "node long, prefix array<long>, places array<long>, m int, rare int"), "ngram-prefixes")
+    entries = nodes.select("node", "n", *SKETCH).join(chosen, "node").select("node", "n", "m", "rare", *SKETCH, F.explode(F.arrays_zip("places", "prefix")).alias("p"))
+    entries = entries.select("node", "n", "m", "rare", *SKETCH, F.col("p.places").alias("place"), F.col("p.prefix").alias("gram"))
     pivot = F.min(F.struct("rare", F.xxhash64("node").alias("tie"), F.col("node").alias("pivot"), F.col("n").alias("pivot_n"), *[F.col(c).alias(f"pivot_{c}") for c in SKETCH]))
     pivots = _stored(entries.groupBy("gram").agg(pivot.alias("p"), F.count("*").alias("size")).filter("size > 1").select("gram", "p.*").drop("rare", "tie"), "ngram-pivots")
     buckets = _stored(entries.drop("rare").join(pivots, "gram"), "shared-prefixes")

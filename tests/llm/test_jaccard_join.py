@@ -57,13 +57,25 @@ def test_components_equal_brute_force(spark):
 
 
 def test_common_ngrams_lengthen_the_prefix():
-    grams = np.arange(1, 101, dtype=np.uint64)
+    none, grams = np.empty(0, np.int64), np.arange(100)
+    often = lambda n: np.full(len(grams), n)
+    # Alone with all its n-grams: nothing to look for.
+    assert len(j.prefix(100, 100, none, none, none, none, 90)[0]) == 0
+    few, _, matches, alone = j.prefix(100, 100, grams[:91], often(2)[:91], none, none, 90)
+    assert (len(few), matches, alone) == (2, 1, 9)
+    many, places, matches, _ = j.prefix(100, 100, grams, often(1000), none, none, 90)
+    assert (len(many), matches) == (10 + j.MAX_MATCHES, j.MAX_MATCHES)
+    assert places.tolist() == list(range(len(many)))
+
+
+def test_ngrams_not_counted_fill_short_prefixes():
+    grams = np.random.default_rng(1).integers(0, 1 << 63, 100).astype(np.uint64)
     counts = np.ones(1 << 10, np.uint32)
-    assert j.prefix(grams, counts, 1.0, 90)[1] == 1
-    counts[:] = 1
-    counts[1:101] = 5000
-    found, matches, rare = j.prefix(grams, counts, 1.0, 90)
-    assert matches > 1 and len(found) == 10 + matches and rare == 0
+    counted, late, _ = j.split_grams(grams, counts, 90)
+    assert len(counted) + len(late) >= 10 + j.MAX_MATCHES
+    counts[(grams % np.uint64(len(counts))).astype(np.int64)] = 10_000
+    counted, late, often = j.split_grams(grams, counts, 90)
+    assert (len(counted), len(late)) == (0, 10 + j.MAX_MATCHES) and often.min() == 10_000
 
 
 def test_empty_table(spark):
