@@ -5,13 +5,15 @@ Texts are split into words by a pattern. The words a partition has not seen yet
 and contracts each word's leftmost pair of the lowest rank until no pair is left. Decoding joins
 token rows with the vocabulary and aggregates their bytes in token order.
 
-Each task holds one block of texts and one bounded dictionary of encoded words. There is no
-shuffle. The vocabulary file is read once where the job is defined and has a fixed size.
+Each task holds one block of texts. A bounded dictionary of encoded words stays with the Python
+worker from task to task. There is no shuffle. The vocabulary file is read once where the job is
+defined and has a fixed size.
 """
 
 from __future__ import annotations
 
 import base64
+import functools
 import os
 from collections.abc import Iterable, Iterator
 
@@ -32,8 +34,10 @@ TEXT_BLOCK = 2_000_000
 WORD_BLOCK = 200_000
 # Merge steps per query. Longer words go on from where they stopped, which bounds the rows of one query.
 STEPS = 48
-# Encoded words a task remembers before it starts afresh.
-REMEMBERED_WORDS = 300_000
+# Encoded words a worker remembers before it starts afresh.
+REMEMBERED_WORDS = 600_000
+# Tokens that are decoded in one query.
+TOKEN_BLOCK = 200_000
 
 MERGE_SQL = f"""
 WITH RECURSIVE work(step, word, pos, tok, next_tok, next_pos) AS (
@@ -62,9 +66,11 @@ WITH RECURSIVE work(step, word, pos, tok, next_tok, next_pos) AS (
 SELECT step, word, pos, tok, next_tok, next_pos FROM work JOIN last USING (word, step) ORDER BY word, pos
 """
 
+# Each byte is a character up to U+00FF here, as bytes can't be aggregated. One thread keeps the order.
 DECODE_SQL = """
-SELECT item, unhex(string_agg(hex, '' ORDER BY pos)) AS bytes
-FROM ids JOIN vocabulary USING (tok) GROUP BY item ORDER BY item
+SELECT item, string_agg(chars, '')
+FROM (SELECT item, pos, chars FROM ids JOIN vocabulary USING (tok) ORDER BY pos)
+GROUP BY item
 """
 
 
@@ -75,7 +81,7 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 
 class WordCodec:
-    """A DuckDB connection that holds one vocabulary and encodes or decodes blocks of words."""
+    """A DuckDB connection that holds one vocabulary, encodes words and decodes lists of ids."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
@@ -87,28 +93,31 @@ class WordCodec:
         ]
         columns = np.array(merges, np.int32).reshape(-1, 3).T
         self._table("merges", left_tok=columns[0], right_tok=columns[1], merged=columns[2])
-        self._table("vocabulary", tok=np.array(list(ranks.values()), np.int32), hex=[token.hex() for token in ranks])
+        self._table("vocabulary", tok=np.array(list(ranks.values()), np.int32), chars=[token.decode("latin-1") for token in ranks])
         self.byte_tokens = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
+        self.known: dict[str, bytes] = {}
 
     def _table(self, name: str, **columns) -> None:
         self.db.register("incoming", pa.table(columns))
         self.db.execute(f"CREATE OR REPLACE TABLE {name} AS SELECT * FROM incoming")
         self.db.unregister("incoming")
 
-    def encode(self, words: list[bytes]) -> list[np.ndarray]:
-        """The token ids of each non-empty word."""
-        found: list[np.ndarray] = [np.empty(0, np.int32)] * len(words)
-        begin = 0
-        while begin < len(words):
-            end, size = begin, 0
-            while end < len(words) and (end == begin or size + len(words[end]) <= WORD_BLOCK):
-                size += len(words[end])
-                end += 1
-            self._encode_block(words[begin:end], found, begin)
-            begin = end
-        return found
-
-    def _encode_block(self, words: list[bytes], found: list[np.ndarray], offset: int) -> None:
+    def learn(self, words: set[str]) -> dict[str, bytes]:
+        """A dictionary that gives at least these non-empty words their ids, as little-endian unsigned 32-bit integers."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {}
+        new = [word for word in words if word not in self.known]
+        block: list[bytes] = []
+        begin = size = 0
+        for end, word in enumerate(new, 1):
+            block.append(word.encode())
+            size += len(block[-1])
+            if size >= WORD_BLOCK or end == len(new):
+                self._encode_block(new[begin:end], block)
+                begin, size, block = end, 0, []
+        return self.known
+
+    def _encode_block(self, names: list[str], words: list[bytes]) -> None:
         lengths = np.fromiter(map(len, words), np.int64, len(words))
         ends = np.cumsum(lengths)
         tok = self.byte_tokens[np.frombuffer(b"".join(words), np.uint8)]
@@ -124,24 +133,36 @@ class WordCodec:
             out = self.db.execute(MERGE_SQL).fetchnumpy()
             rows = {name: np.asarray(out[name]) for name in ("word", "pos", "tok", "next_tok", "next_pos")}
             stopped = np.asarray(out["step"]) >= STEPS
-            done_words, done_tokens = rows["word"][~stopped], rows["tok"][~stopped]
-            if len(done_words):
-                cuts = np.flatnonzero(np.diff(done_words)) + 1
-                for word, ids in zip(done_words[np.append(0, cuts)], np.split(done_tokens, cuts)):
-                    found[offset + int(word)] = ids
+            done, packed = rows["word"][~stopped], rows["tok"][~stopped].astype("<u4").tobytes()
+            cuts = np.flatnonzero(np.diff(done, prepend=-1, append=-1)).tolist() if len(done) else []
+            for word, begin, end in zip(done[cuts[:-1]].tolist(), cuts, cuts[1:]):
+                self.known[names[word]] = packed[4 * begin : 4 * end]
             rows = {name: column[stopped] for name, column in rows.items()}
 
-    def decode(self, items: list[np.ndarray]) -> list[bytes]:
-        """The bytes that each item's token ids stand for."""
-        lengths = np.fromiter(map(len, items), np.int64, len(items))
-        if not lengths.sum():
-            return [b""] * len(items)
-        tok = np.concatenate(items).astype(np.int32)
-        self._table("ids", item=np.repeat(np.arange(len(items)), lengths), pos=np.arange(len(tok)), tok=tok)
-        out = [b""] * len(items)
-        for item, text in self.db.execute(DECODE_SQL).fetchall():
-            out[item] = text
-        return out
+    def decode(self, items: list[bytes]) -> list[bytes]:
+        """The bytes that each item's packed token ids stand for."""
+        found = [b""] * len(items)
+        begin = 0
+        while begin < len(items):
+            end, size = begin, 0
+            while end < len(items) and (end == begin or size + len(items[end]) <= 4 * TOKEN_BLOCK):
+                size += len(items[end])
+                end += 1
+            if size:
+                tok = np.frombuffer(b"".join(items[begin:end]), "<u4").astype(np.int32)
+                lengths = [len(item) // 4 for item in items[begin:end]]
+                rows = pa.table({"item": np.repeat(np.arange(begin, end), lengths), "pos": np.arange(len(tok), dtype=np.int32), "tok": tok})
+                self.db.register("ids", rows)
+                for item, chars in self.db.execute(DECODE_SQL).fetchall():
+                    found[item] = chars.encode("latin-1")
+            begin = end
+        return found
+
+
+@functools.lru_cache(maxsize=1)
+def _codec(vocabulary: tuple[tuple[bytes, int], ...]) -> WordCodec:
+    """The worker's codec, made once for all tasks that use the same vocabulary."""
+    return WordCodec(dict(vocabulary))
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], column: int, limit: int) -> Iterator[pa.RecordBatch]:
@@ -164,20 +185,15 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     grows with the square of its length, so an unbroken run of very many letters is slow.
     """
 
+    vocabulary = tuple(ranks.items())
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, split = WordCodec(ranks), regex.compile(SPLIT_PATTERN).findall
-        ids: dict[str, bytes] = {}
-        decoded: dict[str, bytes] = {}
+        codec, split = _codec(vocabulary), regex.compile(SPLIT_PATTERN).findall
         for block in _blocks(batches, 1, TEXT_BLOCK):
             split_texts = [split(text) if text else [] for text in block.column(1).to_pylist()]
-            if len(ids) > REMEMBERED_WORDS:
-                ids, decoded = {}, {}
-            new = [word for word in set().union(*split_texts) if word not in ids]
-            encoded = codec.encode([word.encode() for word in new])
-            ids.update(zip(new, (tokens.astype("<u4").tobytes() for tokens in encoded)))
-            decoded.update(zip(new, codec.decode(encoded)))
+            ids = codec.learn(set().union(*split_texts))
             packed = [b"".join([ids[word] for word in words]) for words in split_texts]
-            texts = [b"".join([decoded[word] for word in words]) for words in split_texts]
+            texts = codec.decode(packed)
             yield pa.record_batch(
                 [block.column(0), pa.array([len(p) // 4 for p in packed], pa.int64()), pa.array(packed, pa.binary()), pa.array(texts, pa.binary())],
                 names=[id_col, "n_tokens", "token_ids", "decoded"],
@@ -192,11 +208,12 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
 def decode(encoded: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", ids_col: str = "token_ids") -> DataFrame:
     """Columns: the identifier and ``bytes``, decoded from packed token ids (null: no bytes)."""
 
+    vocabulary = tuple(ranks.items())
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = WordCodec(ranks)
         for block in _blocks(batches, 1, TEXT_BLOCK):
-            items = [np.frombuffer(packed or b"", "<u4") for packed in block.column(1).to_pylist()]
-            yield pa.record_batch([block.column(0), pa.array(codec.decode(items), pa.binary())], names=[id_col, "bytes"])
+            items = [packed or b"" for packed in block.column(1).to_pylist()]
+            yield pa.record_batch([block.column(0), pa.array(_codec(vocabulary).decode(items), pa.binary())], names=[id_col, "bytes"])
 
     send_library(encoded.sparkSession)
     kept = encoded.select(F.col(id_col), F.col(ids_col).alias("_ids"))
