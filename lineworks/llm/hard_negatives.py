@@ -16,6 +16,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -100,7 +101,7 @@ def score_blocks(anchors: np.ndarray, candidates: np.ndarray) -> Iterator[tuple[
 def _cell(anchors: pa.Table, candidates: pa.Table) -> tuple[np.ndarray, np.ndarray, pa.Table]:
     """Vectors of both sides, padded to whole groups of eight dimensions, and the candidates by label and identifier."""
     candidates = candidates.sort_by([("label", "ascending"), ("id", "ascending")])
-    sizes = [pa.compute.max(pa.compute.list_value_length(t["vector"])).as_py() or 0 for t in (anchors, candidates)]
+    sizes = [pc.max(pc.list_value_length(t["vector"])).as_py() or 0 for t in (anchors, candidates)]
     width = -(-max(sizes) // 8) * 8 or 8
     return matrix(anchors["vector"], width), matrix(candidates["vector"], width), candidates
 
