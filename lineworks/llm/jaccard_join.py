@@ -39,6 +39,8 @@ from lineworks.session import scratch_path
 COUNTERS = 1 << 20
 SLICE = 1 << 14
 MAX_MATCHES = 4
+# A table of three numbers a row is sent to every task up to this many rows, about 30 MB.
+BROADCAST_ROWS = 1 << 20
 # Bits of the parity sketches in buckets, kept in columns of 64.
 SKETCH_BITS = 256
 SKETCH = [f"s{i}" for i in range(SKETCH_BITS // 64)]
@@ -113,7 +115,9 @@ def split_grams(grams: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np
     often = counts[(grams % np.uint64(len(counts))).astype(np.int64)]
     common = often > 4 * usual + 64
     first = ~common & ((grams >> np.uint64(54)).astype(np.int64) < 10.24 * (110 - percent))
-    missing = max(0, len(grams) - needed(len(grams), percent) + MAX_MATCHES - int(first.sum()))
+    missing = len(grams) - needed(len(grams), percent) + MAX_MATCHES - int(first.sum())
+    if missing <= 0:
+        return grams[first], grams[:0], often[:0]
     rest, often = grams[~first], np.where(common, often, 1)[~first]
     order = np.lexsort((rest, np.log2(often).astype(np.int64)))[:missing]
     return grams[first], rest[order], often[order]
@@ -219,9 +223,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         sketches = nodes.select("node", "n", "sketch")
         pairs = pairs.join(sketches.toDF("a", "na", "x"), "a").join(sketches.toDF("b", "nb", "y"), "b")
         pairs = _stored(pairs.filter(room(bits_apart(F.col("x"), F.col("y")), F.col("na"), F.col("nb"))).select("a", "b"), f"{name}-pairs")
-        needed = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-        needed = _stored(nodes.select("node", "id", "h").join(needed, "node"), f"{name}-nodes")
-        sets = texts.join(needed, ["id", "h"]).dropDuplicates(["node"]).select("node", "text").mapInArrow(list_sets, "node long, grams array<long>")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+        wanted = _stored(nodes.select("node", "id", "h").join(wanted, "node"), f"{name}-nodes")
+        # Few enough rows go to every task; otherwise the texts are shuffled to them.
+        sets = texts.join(F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted, ["id", "h"]).dropDuplicates(["node"]).select("node", "text").mapInArrow(list_sets, "node long, grams array<long>")
         sets = _stored(sets, f"{name}-sets")
         compared = (
             pairs.join(sets.select(F.col("node").alias("a"), F.col("grams").alias("x")), "a")
