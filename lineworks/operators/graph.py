@@ -54,6 +54,34 @@ def ancestors(edges: DataFrame) -> DataFrame:
         fresh.write.parquet(f"{found}/generations={generation}")
 
 
+def generations(edges: DataFrame) -> DataFrame:
+    """``person``, ``generation``: 1 for persons without parents, else one more than the highest
+    among the parents; null for persons on a cycle and everyone below them.
+
+    Each round settles the persons whose parents are all settled. An edge is dropped once its parent
+    is settled, so a round reads only the edges above which something is still open, and there are as
+    many rounds as generations. What never settles hangs below a cycle.
+    """
+    spark = edges.sparkSession
+    open_edges = _frozen(distinct_edges(edges))
+    found = scratch_path(spark, "generations")
+    persons = StructType([StructField("person", StringType()), StructField("generation", IntegerType())])
+    settled = open_edges.select(F.col("parent").alias("person")).distinct().join(open_edges.select(F.col("child").alias("person")), "person", "left_anti")
+    generation = 1
+    while True:
+        settled.write.parquet(f"{found}/generation={generation}")
+        newest = spark.read.schema(persons).parquet(found).filter(F.col("generation") == generation).select(F.col("person").alias("parent"))
+        if newest.isEmpty():
+            break
+        rest = _frozen(open_edges.join(newest, "parent", "left_anti").select("child", "parent"))
+        reached = open_edges.join(newest, "parent", "left_semi").select(F.col("child").alias("person")).distinct()
+        settled = reached.join(rest.select(F.col("child").alias("person")), "person", "left_anti")
+        open_edges = rest
+        generation += 1
+    below_cycles = open_edges.select(F.col("child").alias("person"), F.lit(None).cast("int").alias("generation")).distinct()
+    return spark.read.schema(persons).parquet(found).unionByName(below_cycles)
+
+
 def cycle_core(edges: DataFrame) -> DataFrame:
     """The edges that can lie on a cycle: repeatedly drops edges whose child has no incoming
     edge or whose parent has no outgoing edge. What is left holds every cycle and self-loop."""

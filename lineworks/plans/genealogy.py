@@ -9,7 +9,7 @@ ordinary characters; names compare byte for byte.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lineworks.functions.text import field_split
@@ -21,6 +21,7 @@ from lineworks.sources.tables import raw_lines, unique_lines
 from lineworks.plans import sql_views as views
 
 EDGES = "edge_lines"
+ARCHIVE_EDGES = "archive_edge_lines"
 HEADER_CHILD = "child"
 
 
@@ -38,11 +39,15 @@ def load_edges(spark: SparkSession, base: str) -> DataFrame:
     return unique_lines(parse_edges(_edge_lines(spark, base), ("file_id", "offset")))
 
 
+def is_edge(line: Column) -> Column:
+    """True for the lines that ``parse_edges`` keeps."""
+    f = field_split(line)
+    return F.coalesce((F.size(f) == 2) & (F.get(f, 0) != HEADER_CHILD), F.lit(False))
+
+
 def edge_drops(spark: SparkSession, base: str) -> DataFrame:
     """``file_id``, ``offset``, ``line`` for every line the edge parser does not keep."""
-    f = field_split("line")
-    kept = F.coalesce((F.size(f) == 2) & (F.get(f, 0) != HEADER_CHILD), F.lit(False))
-    return unique_lines(_edge_lines(spark, base).filter(~kept).select("file_id", "offset", "line"))
+    return unique_lines(_edge_lines(spark, base).filter(~is_edge(F.col("line"))).select("file_id", "offset", "line"))
 
 
 def run_load_edges(spark: SparkSession, base: str, table: str) -> None:
@@ -114,6 +119,25 @@ def sibling_counts(spark: SparkSession, base: str) -> DataFrame:
     return graph.sibling_counts(edges(spark, base))
 
 
+def family_generations(spark: SparkSession, base: str) -> DataFrame:
+    """``person``, ``generation``: parents always have a lower one than their children; null on and below cycles."""
+    return graph.generations(edges(spark, base))
+
+
+def stated_edges(spark: SparkSession, base: str) -> DataFrame:
+    """``child``, ``parent``, ``lines``, ``archive_lines``: distinct edges of both archives and how many lines of each state them."""
+    own = load_edges(spark, base).select("child", "parent", F.lit(1).alias("own"), F.lit(0).alias("archive"))
+    archive = unique_lines(parse_edges(raw_lines(spark, base, ARCHIVE_EDGES), ("file_id", "offset"))).select("child", "parent", F.lit(0).alias("own"), F.lit(1).alias("archive"))
+    return own.unionByName(archive).groupBy("child", "parent").agg(F.sum("own").alias("lines"), F.sum("archive").alias("archive_lines"))
+
+
+def edge_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """``child``, ``parent``, ``lines``, ``archive_lines`` for children with more than two distinct parents in both archives together."""
+    stated = stated_edges(spark, base)
+    torn = stated.groupBy("child").agg(F.count(F.lit(1)).alias("parents")).filter("parents > 2").select("child")
+    return stated.join(torn, "child", "left_semi").select("child", "parent", "lines", "archive_lines")
+
+
 def parent_fan_out(spark: SparkSession, base: str) -> DataFrame:
     """``person``, ``children``, ``parents``: distinct children and parents of every person."""
     e = graph.distinct_edges(edges(spark, base))
@@ -163,3 +187,20 @@ ANCESTORS_SQL = (
 )
 
 SELF_ANCESTORS_SQL = f"SELECT person, generations AS cycle FROM ({ANCESTORS_SQL}) WHERE person = ancestor"
+
+# Persons are settled along all paths from those without parents; whoever has a cycle above is left out.
+FAMILY_GENERATIONS_SQL = (
+    f"WITH RECURSIVE e AS (SELECT DISTINCT child, parent FROM ({views.EDGES})), p AS (SELECT child AS person FROM e UNION SELECT parent FROM e), "
+    f"above AS MATERIALIZED ({ANCESTORS_SQL}), "
+    "cyclic AS (SELECT person FROM above WHERE person = ancestor), "
+    "lost AS (SELECT person FROM cyclic UNION SELECT person FROM above WHERE ancestor IN (SELECT person FROM cyclic)), "
+    "walk(person, generation) AS (SELECT person, 1 FROM p WHERE person NOT IN (SELECT child FROM e) "
+    "UNION SELECT e.child, w.generation + 1 FROM walk w JOIN e ON e.parent = w.person WHERE e.child NOT IN (SELECT person FROM lost)) "
+    "SELECT p.person, max(w.generation)::INTEGER AS generation FROM p LEFT JOIN walk w USING (person) GROUP BY p.person"
+)
+
+EDGE_CONFLICTS_SQL = (
+    f"WITH s AS (SELECT child, parent, 1 AS own FROM ({views.EDGES}) UNION ALL SELECT child, parent, 0 FROM ({views.ARCHIVE_EDGES})) "
+    "SELECT child, parent, sum(own)::BIGINT AS lines, sum(1 - own)::BIGINT AS archive_lines FROM s "
+    "WHERE child IN (SELECT child FROM s GROUP BY child HAVING count(DISTINCT parent) > 2) GROUP BY ALL"
+)

@@ -12,10 +12,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineworks.functions.text import code_points, utf8_bytes, words
+from lineworks.functions.text import code_points, int_or_null, utf8_bytes, words
 from lineworks.sources.sinks import append_table
 from lineworks.sources.tables import LINES_TABLES, listing, raw_lines, read_if_exists, unique_lines
 from lineworks.plans import sql_views as views
+from lineworks.plans.genealogy import EDGE_DROPS_SQL, is_edge
+from lineworks.plans.numbers import NUMBER_REJECTS_SQL
+from lineworks.plans.registry import is_routed
+from lineworks.plans.scores import SCORE_REJECTS_SQL
 
 DAY_SECONDS = 24 * 3600
 
@@ -125,6 +129,33 @@ def file_text_profile(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def delivery_report(spark: SparkSession, base: str) -> DataFrame:
+    """One row per listed file: ``file_id``, ``dataset``, ``lines``, ``copies`` (rows the loader wrote
+    again), ``rejected`` (lines that its dataset's parser sets aside), ``size_ok`` and ``late``.
+
+    Each line is reduced to its place, width and verdict before anything is shuffled.
+    """
+    dataset, line = F.col("dataset"), F.col("line")
+    rejected = (
+        F.when(dataset == "numbers", int_or_null(line).isNull())
+        .when(dataset == "scores", (line != "") & int_or_null(F.get(words(line), F.lit(1))).isNull())
+        .when(dataset == "edges", ~is_edge(line))
+        .when(dataset.isin("factories", "addresses"), ~is_routed(line))
+        .otherwise(False)
+    )
+    rows = all_lines(spark, base).select("file_id", "dataset", "offset", (utf8_bytes("line").cast("long") + 1).alias("width"), rejected.alias("rejected"))
+    places = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("rows"))
+    per_file = places.groupBy("file_id", "dataset").agg(
+        F.count(F.lit(1)).alias("lines"), (F.sum("rows") - F.count(F.lit(1))).alias("copies"), F.count_if("rejected").alias("rejected"), F.sum("width").alias("bytes"),
+    )
+    late = F.coalesce(F.expr("timestampdiff(MICROSECOND, modified_at, listed_at)") > DAY_SECONDS * 1_000_000, F.lit(False))
+    files = listing(spark, base).select("file_id", "dataset", "size_bytes", late.alias("late"))
+    zero = lambda c: F.coalesce(c, F.lit(0)).cast("long")
+    return files.join(per_file, ["file_id", "dataset"], "left").select(
+        "file_id", "dataset", *[zero(c).alias(c) for c in ("lines", "copies", "rejected")], (zero("bytes") == F.col("size_bytes")).alias("size_ok"), "late"
+    )
+
+
 # Reference SQL (DuckDB): what the jobs above return, stated over the raw tables.
 
 CURRENT_LISTING_SQL = f"SELECT file_id, path, dataset, size_bytes, modified_at, listed_at FROM ({views.LISTING})"
@@ -161,3 +192,19 @@ LATE_FILE_LINES_SQL = (
     f"FROM ({LATE_FILES_SQL}) f LEFT JOIN (SELECT file_id, dataset, count(*) AS k FROM ({views.ALL_LINES}) GROUP BY ALL) l "
     "USING (file_id, dataset) GROUP BY ALL"
 )
+
+_UNROUTED_SQL = (
+    "SELECT file_id, \"offset\" FROM (SELECT * FROM factory_lines UNION ALL SELECT * FROM address_lines) "
+    f"EXCEPT SELECT file_id, \"offset\" FROM ({views.ROUTED})"
+)
+
+DELIVERY_REPORT_SQL = (
+    "SELECT f.file_id, f.dataset, coalesce(l.lines, 0)::BIGINT AS lines, (coalesce(c.n, 0) - coalesce(l.lines, 0))::BIGINT AS copies, "
+    "coalesce(r.n, 0)::BIGINT AS rejected, l.size_ok, f.file_id IN (SELECT file_id FROM late) AS late "
+    f"FROM ({views.LISTING}) f LEFT JOIN ({FILE_LINE_COUNTS_SQL}) l USING (file_id, dataset) "
+    "LEFT JOIN (SELECT file_id, count(*) AS n FROM (" + " UNION ALL ".join(f"SELECT file_id FROM {t}" for t in LINES_TABLES.values()) + ") GROUP BY file_id) c ON c.file_id = f.file_id "
+    "LEFT JOIN (SELECT file_id, count(*) AS n FROM ("
+    + " UNION ALL ".join(f"SELECT file_id FROM ({q})" for q in (NUMBER_REJECTS_SQL, SCORE_REJECTS_SQL, EDGE_DROPS_SQL, _UNROUTED_SQL))
+    + ") GROUP BY file_id) r ON r.file_id = f.file_id"
+)
+DELIVERY_REPORT_SQL = f"WITH late AS ({LATE_FILES_SQL}) {DELIVERY_REPORT_SQL}"

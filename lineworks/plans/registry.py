@@ -9,9 +9,10 @@ record (id a, address b). Ids compare as strings, byte for byte.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lineworks.functions.text import field_split
 from lineworks.operators.joins import lookup_join
 from lineworks.operators.parse import drop_lines_containing, parse_pairs, route_records
 from lineworks.sources.sinks import tsv_sink
@@ -34,6 +35,12 @@ def route_lines(df: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return route_records(pairs, "a", "b", list(keep)).withColumnRenamed("key", "address_id")
 
 
+def is_routed(line: Column) -> Column:
+    """True for the lines that ``route_lines`` keeps."""
+    marked = [line.contains(m) for m in DROP_MARKERS]
+    return F.coalesce(~marked[0] & ~marked[1] & (F.size(field_split(line)) == 2), F.lit(False))
+
+
 def route_feed(df: DataFrame) -> DataFrame:
     """Kept lines as ``file_id``, ``offset``, ``side``, ``address_id``, ``name``, each place once."""
     return unique_lines(route_lines(df, ("file_id", "offset")))

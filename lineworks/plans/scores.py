@@ -92,17 +92,35 @@ def score_median(spark: SparkSession, base: str) -> DataFrame:
     holds a large share of all lines reaches the window as one row per distinct score, never
     as all of its lines.
     """
-    counts = load_scores(spark, base).groupBy("name", "score").agg(F.count(F.lit(1)).alias("k"))
-    upto = Window.partitionBy("name").orderBy("score").rowsBetween(Window.unboundedPreceding, 0)
-    whole = Window.partitionBy("name")
-    ranked = counts.select(
-        "name", "score", F.sum("k").over(upto).alias("upto"), (F.sum("k").over(upto) - F.col("k")).alias("below"),
-        F.sum("k").over(whole).alias("n"),
-    )
+    ranked = _score_ranks(load_scores(spark, base))
     target = F.greatest(F.lit(1), F.ceil(F.col("n") / 2))
     return ranked.filter((F.col("below") < target) & (target <= F.col("upto"))).select("name", F.col("score").alias("median"))
 
 
+def _score_ranks(scores: DataFrame) -> DataFrame:
+    """``name``, ``score``, ``below``, ``upto``, ``n``: which ranks each distinct score takes among its name's ``n`` scores."""
+    counts = scores.groupBy("name", "score").agg(F.count(F.lit(1)).alias("k"))
+    upto = F.sum("k").over(Window.partitionBy("name").orderBy("score").rowsBetween(Window.unboundedPreceding, 0))
+    return counts.select("name", "score", (upto - F.col("k")).alias("below"), upto.alias("upto"), F.sum("k").over(Window.partitionBy("name")).alias("n"))
+
+
+def score_outliers(spark: SparkSession, base: str) -> DataFrame:
+    """``file_id``, ``offset``, ``name``, ``score``, ``q1``, ``q3``: valid lines whose score lies more
+    than 1.5 times the middle half's width outside that half.
+
+    Quartiles are taken at ranks ceil(n / 4) and ceil(3n / 4) of (name, score) counts. Only the
+    distinct outlying scores are joined back to the lines, so a hot name is never gathered.
+    """
+    lines = load_scores(spark, base)
+    ranked = _score_ranks(lines)
+    at = lambda quarters: F.max(F.when((F.col("below") < F.ceil(F.col("n") * quarters / 4)) & (F.ceil(F.col("n") * quarters / 4) <= F.col("upto")), F.col("score"))).over(Window.partitionBy("name"))
+    quartiles = ranked.select("name", "score", at(1).alias("q1"), at(3).alias("q3"))
+    # Twice the distance to the half, compared with three times its width, stays in whole numbers.
+    score, q1, q3 = (F.col(c).cast("long") for c in ("score", "q1", "q3"))
+    outside = quartiles.filter((2 * (q1 - score) > 3 * (q3 - q1)) | (2 * (score - q3) > 3 * (q3 - q1)))
+    return lines.join(outside, ["name", "score"]).select("file_id", "offset", "name", "score", "q1", "q3")
+
+
 def approx_score_name_count(spark: SparkSession, base: str, lg_k: int = 16) -> DataFrame:
     """``names``: HyperLogLog estimate (2^lg_k registers, standard error 1.04 / 2^(lg_k/2), 0.4% by default) of the distinct names with a valid score."""
     valid = parse_scores(raw_lines(spark, base, SCORES), "line")
@@ -130,3 +148,10 @@ SCORE_MEDIAN_SQL = (
 )
 
 SCORE_HISTOGRAM_SQL = f"SELECT (10 * floor(score / 10))::BIGINT AS band, count(*)::BIGINT AS n FROM ({views.VALID_SCORES}) GROUP BY 1"
+
+SCORE_OUTLIERS_SQL = (
+    "WITH r AS (SELECT *, row_number() OVER (PARTITION BY name ORDER BY score) AS i, count(*) OVER (PARTITION BY name) AS n "
+    f"FROM ({views.VALID_SCORES})), q AS (SELECT name, max(score) FILTER (WHERE i = (n + 3) // 4) AS q1, max(score) FILTER (WHERE i = (3 * n + 3) // 4) AS q3 FROM r GROUP BY name) "
+    "SELECT file_id, \"offset\", name, score, q1, q3 FROM r JOIN q USING (name) "
+    "WHERE score < q1 - 1.5 * (q3::BIGINT - q1) OR score > q3 + 1.5 * (q3::BIGINT - q1)"
+)

@@ -30,6 +30,8 @@ EDGE_FIELDS = f"SELECT file_id, \"offset\", line, string_split(rtrim(line, ' '),
 
 EDGES = f"SELECT file_id, \"offset\", f[1] AS child, f[2] AS parent FROM ({EDGE_FIELDS}) WHERE len(f) = 2 AND f[1] <> 'child'"
 
+ARCHIVE_EDGES = EDGES.replace("edge_lines", "archive_edge_lines")
+
 FEED = (
     f"SELECT file_id, \"offset\", string_split(rtrim(line, ' '), ' ') AS f FROM "
     f"(SELECT * FROM ({PLACES.format(t='factory_lines')}) UNION ALL SELECT * FROM ({PLACES.format(t='address_lines')})) "

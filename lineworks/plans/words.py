@@ -6,14 +6,14 @@ A word is a maximal run of characters other than space, tab, LF, CR and form fee
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lineworks.functions.text import code_points, words
 from lineworks.operators.aggregate import sum_by_key, word_count as count_words
 from lineworks.operators.parse import tokenize, tokenize_with_position
 from lineworks.session import scratch_path
-from lineworks.sources.sinks import tsv_sink
+from lineworks.sources.sinks import tsv_sink, write_table
 from lineworks.sources.tables import file_order, lines, raw_lines
 from lineworks.plans import sql_views as views
 
@@ -26,6 +26,8 @@ LIGHT_SHARE = 0.001
 # Frequent-items sketch size: its count error stays under 3.5 / size of all words, far below
 # 5% of the lightest word that may be reported.
 SKETCH_ITEMS = 200_000
+# Folders of the word index.
+INDEX_BUCKETS = 64
 
 
 def prose(spark: SparkSession, base: str) -> DataFrame:
@@ -155,6 +157,53 @@ def approx_top_words(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def _index_bucket(word: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int")
+
+
+def write_word_index(spark: SparkSession, base: str, path: str, buckets: int = INDEX_BUCKETS) -> None:
+    """Writes an inverted index of the prose lines: ``word``, ``file_id`` and ``offsets`` of the lines that hold it.
+
+    The index lies in ``buckets`` folders by a hash of the word. Inside them rows are sorted by word, so
+    Parquet's statistics lead to the few row groups that can hold one. A bucket with a very common
+    word is written by several tasks.
+    """
+    # A copy of a line has the same offset, so the set of offsets holds it once.
+    placed = raw_lines(spark, base, PROSE).select("file_id", "offset", F.explode(F.array_distinct(words("line"))).alias("word"))
+    index = placed.groupBy("word", "file_id").agg(F.array_sort(F.collect_set("offset")).alias("offsets"))
+    dealt = index.withColumn("bucket", _index_bucket(F.col("word"), buckets)).repartitionByRange("bucket", "word", "file_id")
+    write_table(dealt.sortWithinPartitions("bucket", "word", "file_id"), path, ["bucket"])
+
+
+def find_word(spark: SparkSession, path: str, word: str, buckets: int = INDEX_BUCKETS) -> DataFrame:
+    """``file_id``, ``offsets`` of one word, from the one folder of the index that can hold it."""
+    # The bucket is worked out here, so that Spark sees a constant and skips the other folders.
+    bucket = spark.range(1).select(_index_bucket(F.lit(word), buckets)).first()[0]
+    return spark.read.parquet(path).filter((F.col("bucket") == bucket) & (F.col("word") == word)).select("file_id", "offsets")
+
+
+def word_index(spark: SparkSession, base: str) -> DataFrame:
+    """The whole index, written to a fresh folder under the session's checkpoint folder and read back."""
+    path = scratch_path(spark, "word-index")
+    write_word_index(spark, base, path)
+    return spark.read.parquet(path).select("word", "file_id", "offsets")
+
+
+def file_keywords(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
+    """``file_id``, ``rank``, ``word``, ``n``, ``files``, ``weight``: the ``k`` words that set each prose file apart.
+
+    The weight is n * ln(N / files), rounded to six decimals, with N the number of files that have words.
+    """
+    counts = word_count_per_file(spark, base)
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    total = counts.select("file_id").distinct().agg(F.count(F.lit(1)).alias("total"))
+    weight = F.round(F.col("n") * F.log(F.col("total") / F.col("files")), 6)
+    # The total is a single row.
+    weighed = counts.join(spread, "word").join(F.broadcast(total)).select("file_id", "word", "n", "files", weight.alias("weight"))
+    rank = F.row_number().over(Window.partitionBy("file_id").orderBy(F.desc("weight"), "word"))
+    return weighed.select("file_id", rank.alias("rank"), "word", "n", "files", "weight").filter(F.col("rank") <= k)
+
+
 # Reference SQL (DuckDB): what the jobs above return, stated over the raw tables.
 
 WORD_COUNT_SQL = f"SELECT word, count(*)::BIGINT AS n FROM (SELECT {views.WORDS} AS word FROM ({views.PROSE})) GROUP BY word"
@@ -189,3 +238,11 @@ WORD_COUNT_BY_DAY_SQL = (
     "(SELECT file_id, min(listed_at)::DATE AS day FROM landed_files WHERE dataset = 'prose' GROUP BY file_id) d USING (file_id) "
     "GROUP BY ALL"
 )
+
+WORD_INDEX_SQL = f"SELECT word, file_id, list_sort(list(DISTINCT \"offset\")) AS offsets FROM (SELECT file_id, \"offset\", {views.WORDS} AS word FROM ({views.PROSE})) GROUP BY ALL"
+
+FILE_KEYWORDS_SQL = (
+    f"WITH c AS ({WORD_COUNT_PER_FILE_SQL}), w AS (SELECT *, count(*) OVER (PARTITION BY word) AS files, (SELECT count(DISTINCT file_id) FROM c) AS total FROM c), "
+    "s AS (SELECT file_id, word, n, files, round(n * ln(total / files), 6) AS weight FROM w) "
+    "SELECT file_id, (row_number() OVER (PARTITION BY file_id ORDER BY weight DESC, word))::INTEGER AS rank, word, n, files, weight FROM s QUALIFY rank <= 10"
+)

@@ -3,7 +3,7 @@ the odd tables (nulls, repeated rows, repeated keys)."""
 
 import pytest
 
-from lineworks.plans import genealogy, landing, numbers, records, registry, scores, text, words
+from lineworks.plans import events, genealogy, landing, numbers, records, registry, scores, text, words
 from tests.reference_rows import compare
 
 CASES = [
@@ -17,6 +17,11 @@ CASES = [
     (words.line_tokens, words.LINE_TOKENS_SQL),
     (words.vocabulary_summary, words.VOCABULARY_SUMMARY_SQL),
     (words.export_tsv, words.EXPORT_TSV_SQL),
+    (words.word_index, words.WORD_INDEX_SQL),
+    (words.file_keywords, words.FILE_KEYWORDS_SQL),
+    (events.hourly_events, events.HOURLY_EVENTS_SQL),
+    (events.event_rejects, events.EVENT_REJECTS_SQL),
+    (events.host_outages, events.HOST_OUTAGES_SQL),
     (records.distinct_lines, records.DISTINCT_LINES_SQL),
     (records.distinct_lines_per_file, records.DISTINCT_LINES_PER_FILE_SQL),
     (records.ranked_distinct_lines, records.RANKED_DISTINCT_LINES_SQL),
@@ -38,6 +43,7 @@ CASES = [
     (scores.score_average_ranked, scores.SCORE_AVERAGE_RANKED_SQL),
     (scores.score_histogram, scores.SCORE_HISTOGRAM_SQL),
     (scores.score_median, scores.SCORE_MEDIAN_SQL),
+    (scores.score_outliers, scores.SCORE_OUTLIERS_SQL),
     (scores.merged_score_partials, scores.SCORE_AVERAGE_SQL),
     (genealogy.load_edges, genealogy.LOAD_EDGES_SQL),
     (genealogy.edge_drops, genealogy.EDGE_DROPS_SQL),
@@ -48,6 +54,8 @@ CASES = [
     (genealogy.ancestors, genealogy.ANCESTORS_SQL),
     (genealogy.self_ancestors, genealogy.SELF_ANCESTORS_SQL),
     (genealogy.sibling_counts, genealogy.SIBLING_COUNTS_SQL),
+    (genealogy.family_generations, genealogy.FAMILY_GENERATIONS_SQL),
+    (genealogy.edge_conflicts, genealogy.EDGE_CONFLICTS_SQL),
     (genealogy.parent_fan_out, genealogy.PARENT_FAN_OUT_SQL),
     (registry.route_registry_lines, registry.ROUTE_REGISTRY_LINES_SQL),
     (registry.factory_addresses, registry.FACTORY_ADDRESSES_SQL),
@@ -60,6 +68,7 @@ CASES = [
     (landing.daily_landing_stats, landing.DAILY_LANDING_STATS_SQL),
     (landing.late_file_lines, landing.LATE_FILE_LINES_SQL),
     (landing.file_line_counts, landing.FILE_LINE_COUNTS_SQL),
+    (landing.delivery_report, landing.DELIVERY_REPORT_SQL),
     (landing.file_text_profile, landing.FILE_TEXT_PROFILE_SQL),
     (text.text_lengths, text.TEXT_LENGTHS_SQL),
     (text.text_offsets, text.TEXT_OFFSETS_SQL),
