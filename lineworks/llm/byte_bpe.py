@@ -5,17 +5,17 @@ Texts are split into words by a pattern. The words a partition has not seen yet
 and contracts each word's leftmost pair of the lowest rank until no pair is left. Decoding joins
 token rows with the vocabulary and aggregates their bytes in token order.
 
-Each task holds one block of texts. A bounded dictionary of encoded words stays with the Python
-worker from task to task. There is no shuffle. The vocabulary file is read once where the job is
-defined and has a fixed size.
+Each task holds one block of texts and one bounded dictionary of encoded words. There is no
+shuffle. The vocabulary file is read and its merge table made once, where the job is defined; both
+have a fixed size.
 """
 
 from __future__ import annotations
 
 import base64
-import functools
 import os
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
@@ -35,8 +35,8 @@ TEXT_BLOCK = 2_000_000
 WORD_BLOCK = 200_000
 # Merge steps per query. Longer words go on from where they stopped, which bounds the rows of one query.
 STEPS = 48
-# Encoded words a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 600_000
+# Encoded words a task remembers before it starts afresh.
+REMEMBERED_WORDS = 300_000
 # Tokens that are decoded in one query.
 TOKEN_BLOCK = 200_000
 
@@ -81,19 +81,30 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+class Vocabulary(NamedTuple):
+    """Token bytes with their ids, and every pair of tokens that makes up another one: left, right and merged ids."""
+
+    ranks: dict[bytes, int]
+    merges: np.ndarray
+
+
+def vocabulary_of(ranks: dict[bytes, int]) -> Vocabulary:
+    merges = [
+        (ranks[token[:i]], ranks[token[i:]], rank)
+        for token, rank in ranks.items()
+        for i in range(1, len(token))
+        if token[:i] in ranks and token[i:] in ranks
+    ]
+    return Vocabulary(ranks, np.array(merges, np.int32).reshape(-1, 3).T)
+
+
 class WordCodec:
     """A DuckDB connection that holds one vocabulary, encodes words and decodes lists of ids."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, vocabulary: Vocabulary):
         self.db = duckdb.connect(config={"threads": 1, "temp_directory": ""})
-        merges = [
-            (ranks[token[:i]], ranks[token[i:]], rank)
-            for token, rank in ranks.items()
-            for i in range(1, len(token))
-            if token[:i] in ranks and token[i:] in ranks
-        ]
-        columns = np.array(merges, np.int32).reshape(-1, 3).T
-        self._table("merges", left_tok=columns[0], right_tok=columns[1], merged=columns[2])
+        ranks, (left, right, merged) = vocabulary
+        self._table("merges", left_tok=left, right_tok=right, merged=merged)
         self._table("vocabulary", tok=np.array(list(ranks.values()), np.int32), chars=[token.decode("latin-1") for token in ranks])
         self.byte_tokens = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.known: dict[str, bytes] = {}
@@ -160,12 +171,6 @@ class WordCodec:
         return found
 
 
-@functools.lru_cache(maxsize=1)
-def _codec(vocabulary: tuple[tuple[bytes, int], ...]) -> WordCodec:
-    """The worker's codec, made once for all tasks that use the same vocabulary."""
-    return WordCodec(dict(vocabulary))
-
-
 def _blocks(batches: Iterable[pa.RecordBatch], column: int, limit: int) -> Iterator[pa.RecordBatch]:
     """Cuts record batches so that each piece holds about ``limit`` characters or bytes, or one row."""
     for batch in batches:
@@ -186,10 +191,10 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
     grows with the square of its length, so an unbroken run of very many letters is slow.
     """
 
-    vocabulary = tuple(ranks.items())
+    vocabulary = vocabulary_of(ranks)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, split = _codec(vocabulary), regex.compile(SPLIT_PATTERN).findall
+        codec, split = WordCodec(vocabulary), regex.compile(SPLIT_PATTERN).findall
         for block in _blocks(batches, 1, TEXT_BLOCK):
             split_texts = [split(text) if text else [] for text in block.column(1).to_pylist()]
             ids = codec.learn(set().union(*split_texts))
@@ -209,12 +214,13 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", tex
 def decode(encoded: DataFrame, ranks: dict[bytes, int], id_col: str = "doc_id", ids_col: str = "token_ids") -> DataFrame:
     """Columns: the identifier and ``bytes``, decoded from packed token ids (null: no bytes)."""
 
-    vocabulary = tuple(ranks.items())
+    vocabulary = vocabulary_of(ranks)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = WordCodec(vocabulary)
         for block in _blocks(batches, 1, TEXT_BLOCK):
             items = [packed or b"" for packed in block.column(1).to_pylist()]
-            yield pa.record_batch([block.column(0), pa.array(_codec(vocabulary).decode(items), pa.binary())], names=[id_col, "bytes"])
+            yield pa.record_batch([block.column(0), pa.array(codec.decode(items), pa.binary())], names=[id_col, "bytes"])
 
     send_library(encoded.sparkSession)
     kept = encoded.select(F.col(id_col), F.col(ids_col).alias("_ids"))
