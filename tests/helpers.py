@@ -37,7 +37,7 @@ def write_lines_table(spark: SparkSession, base: str, table: str, files: list[st
 
 
 def write_empty_tables(spark: SparkSession, base: str) -> None:
-    for table in LINES_TABLES.values():
+    for table in [*LINES_TABLES.values(), "archive_edge_lines"]:
         spark.createDataFrame([], LINES_SCHEMA).write.mode("overwrite").parquet(f"{base}/{table}.parquet")
     spark.createDataFrame([], LISTING_SCHEMA).write.mode("overwrite").parquet(f"{base}/landed_files.parquet")
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from lineworks.plans import genealogy, landing, numbers, records, registry, scores, text, words
+from lineworks.plans import events, genealogy, landing, numbers, records, registry, scores, text, words
 from tests.helpers import write_empty_tables
 
 SUMMARIES = {"vocabulary_summary", "number_summary", "approx_distinct_words", "approx_distinct_lines", "approx_score_name_count"}
@@ -10,18 +10,20 @@ JOBS = [
     getattr(module, name)
     for module, names in [
         (words, "word_count merged_word_counts word_count_per_file word_file_frequency top_words word_length_histogram "
-                "word_count_by_day line_tokens vocabulary_summary approx_distinct_words approx_top_words"),
+                "word_count_by_day line_tokens vocabulary_summary approx_distinct_words approx_top_words word_index file_keywords"),
+        (events, "hourly_events event_rejects host_outages"),
         (records, "distinct_lines distinct_lines_per_file ranked_distinct_lines repeated_lines cross_file_lines "
                   "first_occurrence approx_distinct_lines"),
         (numbers, "load_numbers number_rejects ranked_sort number_value_counts number_summary range_shards "
                   "equal_count_shards number_quantiles approx_number_quantiles"),
         (scores, "load_scores score_rejects score_average score_summary score_average_ranked score_histogram "
-                 "score_median merged_score_partials approx_score_name_count"),
+                 "score_median score_outliers merged_score_partials approx_score_name_count"),
         (genealogy, "load_edges edge_drops grandparents distinct_grandparents grandchild_counts great_grandparents "
-                    "ancestors self_ancestors family_components family_sizes sibling_counts parent_fan_out"),
+                    "ancestors self_ancestors family_components family_sizes sibling_counts parent_fan_out "
+                    "family_generations edge_conflicts"),
         (registry, "route_registry_lines factory_addresses factories_without_address factory_addresses_left "
                    "address_id_conflicts factories_per_address"),
-        (landing, "current_listing late_files late_file_lines daily_landing_stats file_line_counts file_text_profile"),
+        (landing, "current_listing late_files late_file_lines daily_landing_stats file_line_counts file_text_profile delivery_report"),
         (text, "text_lengths text_offsets sorted_lines"),
     ]
     for name in names.split()
