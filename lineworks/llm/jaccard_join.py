@@ -106,12 +106,12 @@ def frequencies(texts: DataFrame, width: int) -> np.ndarray:
     return totals.ravel()
 
 
-def split_grams(grams: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def split_grams(grams: np.ndarray, counts: np.ndarray, usual: float, percent: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The n-grams to be counted exactly; and, if they may not fill the prefix, those that follow, in order, with rough counts.
 
-    ``counts`` are the counters of ``frequencies``. Their mean is what n-grams that share a counter by chance add to each other.
+    ``counts`` are the counters of ``frequencies`` and ``usual`` their mean, which is what n-grams
+    that share a counter by chance add to each other.
     """
-    usual = counts.mean()
     often = counts[(grams % np.uint64(len(counts))).astype(np.int64)]
     common = often > 4 * usual + 64
     first = ~common & ((grams >> np.uint64(54)).astype(np.int64) < 10.24 * (110 - percent))
@@ -160,13 +160,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     send_library(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.xxhash64(text_col).alias("h"), F.col(text_col).cast("string").alias("text"))
     counts = frequencies(texts.select("h", "text"), width)
-    longs = pa.list_(pa.int64())
+    usual, longs = float(counts.mean()), pa.list_(pa.int64())
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block, raw in blocks(batches, 2):
             sets = shingle_sets(raw, width)
             nodes = [int.from_bytes(hashlib.blake2b(s.tobytes(), digest_size=8).digest(), "little", signed=True) for s in sets]
-            counted, late, late_often = zip(*(split_grams(s, counts, percent) for s in sets))
+            counted, late, late_often = zip(*(split_grams(s, counts, usual, percent) for s in sets))
             columns = [
                 block.column(0), block.column(1), pa.array(nodes, pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
                 *map(pa.array, np.array([sketch(s) for s in sets]).T), pa.array([long_sketch(s) for s in sets], longs),

@@ -71,10 +71,10 @@ def test_common_ngrams_lengthen_the_prefix():
 def test_ngrams_not_counted_fill_short_prefixes():
     grams = np.random.default_rng(1).integers(0, 1 << 63, 100).astype(np.uint64)
     counts = np.ones(1 << 10, np.uint32)
-    counted, late, _ = j.split_grams(grams, counts, 90)
+    counted, late, _ = j.split_grams(grams, counts, 1.0, 90)
     assert len(counted) + len(late) >= 10 + j.MAX_MATCHES
     counts[(grams % np.uint64(len(counts))).astype(np.int64)] = 10_000
-    counted, late, often = j.split_grams(grams, counts, 90)
+    counted, late, often = j.split_grams(grams, counts, 1.0, 90)
     assert (len(counted), len(late)) == (0, 10 + j.MAX_MATCHES) and often.min() == 10_000
 
 
