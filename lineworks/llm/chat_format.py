@@ -33,8 +33,8 @@ class PartVisitor:
 
     tokens_per_unit = {"image": 256, "audio": 25, "document": 512}
 
-    def text(self, part: Column) -> Column:
-        return escape(part["text"])
+    def text(self, text: Column) -> Column:
+        return escape(text)
 
     def image(self, part: Column) -> Column:
         return F.lit("<|image|>")
@@ -45,12 +45,21 @@ class PartVisitor:
     def document(self, part: Column) -> Column:
         return F.lit("<|document|>")
 
-    def visit(self, part: Column) -> Column:
-        """The part as formatted text; a part of an unknown or null type counts as text."""
-        return (
-            F.when(part["type"] == "image", self.image(part)).when(part["type"] == "audio", self.audio(part))
-            .when(part["type"] == "document", self.document(part)).otherwise(self.text(part))
-        )
+    def visit(self, done: Column, part: Column) -> Column:
+        """``done`` with one more part; a part of an unknown or null type counts as text.
+
+        ``written`` is formatted already. Texts gather in ``pending`` until another kind of part
+        follows, as a control string could otherwise form from two harmless ones.
+        """
+        mark = F.when(part["type"] == "image", self.image(part)).when(part["type"] == "audio", self.audio(part)).when(part["type"] == "document", self.document(part))
+        written = F.when(mark.isNotNull(), F.concat(done["written"], self.text(done["pending"]), mark)).otherwise(done["written"])
+        pending = F.when(mark.isNotNull(), F.lit("")).otherwise(F.concat(done["pending"], F.coalesce(part["text"], F.lit(""))))
+        return F.struct(written.alias("written"), pending.alias("pending"))
+
+    def flatten(self, parts: Column) -> Column:
+        """All parts of a turn as one formatted string."""
+        empty = F.struct(F.lit("").alias("written"), F.lit("").alias("pending"))
+        return F.aggregate(parts, empty, self.visit, lambda done: F.concat(done["written"], self.text(done["pending"])))
 
     def attachment(self, part: Column) -> Column:
         rate = F.lit(0)
@@ -86,7 +95,7 @@ def format_chats(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "t
     # A line end inside a role is escaped, as the first plain one ends the role.
     head = F.concat(F.lit("<s>"), F.replace(escape(role), F.lit("\n"), F.lit("\\\n")), F.lit("\n"), F.when(learned, "").otherwise("[INST] "))
     turn = F.struct(
-        F.col(turn_col).alias("turn"), role.alias("role"), F.array_join(F.transform(parts, visitor.visit), "").alias("body"), head.alias("head"),
+        F.col(turn_col).alias("turn"), role.alias("role"), visitor.flatten(parts).alias("body"), head.alias("head"),
         F.when(learned, "</s>").otherwise(" [/INST]</s>").alias("tail"), learned.alias("learn"),
         F.transform(F.filter(parts, lambda p: p["type"].isin(*visitor.tokens_per_unit)), visitor.attachment).alias("attachments"),
     )
