@@ -28,6 +28,7 @@ LIGHT_SHARE = 0.001
 SKETCH_ITEMS = 200_000
 # Folders of the word index.
 INDEX_BUCKETS = 64
+INDEX_SCHEMA = "word string, file_id long, offsets array<long>, bucket int"
 
 
 def prose(spark: SparkSession, base: str) -> DataFrame:
@@ -179,14 +180,14 @@ def find_word(spark: SparkSession, path: str, word: str, buckets: int = INDEX_BU
     """``file_id``, ``offsets`` of one word, from the one folder of the index that can hold it."""
     # The bucket is worked out here, so that Spark sees a constant and skips the other folders.
     bucket = spark.range(1).select(_index_bucket(F.lit(word), buckets)).first()[0]
-    return spark.read.parquet(path).filter((F.col("bucket") == bucket) & (F.col("word") == word)).select("file_id", "offsets")
+    return spark.read.schema(INDEX_SCHEMA).parquet(path).filter((F.col("bucket") == bucket) & (F.col("word") == word)).select("file_id", "offsets")
 
 
 def word_index(spark: SparkSession, base: str) -> DataFrame:
     """The whole index, written to a fresh folder under the session's checkpoint folder and read back."""
     path = scratch_path(spark, "word-index")
     write_word_index(spark, base, path)
-    return spark.read.parquet(path).select("word", "file_id", "offsets")
+    return spark.read.schema(INDEX_SCHEMA).parquet(path).select("word", "file_id", "offsets")
 
 
 def file_keywords(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
