@@ -2,6 +2,7 @@
 
 from lineworks.functions.text import (
     WORD_PATTERN,
+    caseless_key,
     code_points,
     field_split,
     int_or_null,
@@ -13,6 +14,7 @@ from lineworks.functions.text import (
 
 __all__ = [
     "WORD_PATTERN",
+    "caseless_key",
     "code_points",
     "field_split",
     "int_or_null",

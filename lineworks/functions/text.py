@@ -1,4 +1,4 @@
-"""Scalar text expressions, all evaluated JVM-side inside whole-stage codegen.
+"""Scalar text expressions, evaluated JVM-side inside whole-stage codegen, except ``caseless_key``.
 
 A *word* is a maximal run of characters other than space, tab, LF, CR and form feed, the
 delimiters of Java's default string tokenizer. Vertical tab, no-break space and ideographic
@@ -60,3 +60,19 @@ def field_split(c: Column | str) -> Column:
     gives an empty first field and a doubled space an empty middle field.
     """
     return F.split(F.rtrim(_col(c)), " ", -1)
+
+
+def caseless_key(c: Column | str) -> Column:
+    """A text that is equal for strings which match without regard to letter case or to composed and
+    decomposed accents: Unicode's canonical caseless matching, with full case folding.
+
+    The one expression here that runs in Python (in Arrow batches): Spark has no canonical
+    decomposition, and ``lower`` keeps apart what case folding unites. Apply it to distinct values.
+    """
+
+    def fold(text: str | None) -> str | None:
+        from unicodedata import normalize
+
+        return None if text is None else normalize("NFD", normalize("NFD", text).casefold())
+
+    return F.udf(fold, "string", useArrow=True)(_col(c))

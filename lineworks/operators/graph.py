@@ -7,7 +7,7 @@ at most one round. The loop itself only reads one count per round on the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
@@ -27,8 +27,9 @@ def distinct_edges(edges: DataFrame) -> DataFrame:
     return edges.select("child", "parent").distinct()
 
 
-def ancestors(edges: DataFrame) -> DataFrame:
-    """``person``, ``ancestor``, ``generations``: every ancestor at its shortest distance.
+def ancestors(edges: DataFrame, of: DataFrame | None = None) -> DataFrame:
+    """``person``, ``ancestor``, ``generations``: every ancestor at its shortest distance, for all
+    persons or only for the ``person`` column of ``of``.
 
     Breadth-first and semi-naive: round d joins only the pairs first found at distance d with
     the edges and keeps the pairs not found before. The rounds stop when one finds nothing, so
@@ -40,7 +41,10 @@ def ancestors(edges: DataFrame) -> DataFrame:
     e = _frozen(distinct_edges(edges))
     up = e.select(F.col("child").alias("ancestor"), F.col("parent").alias("next"))
     found = scratch_path(spark, "ancestors")
-    e.select(F.col("child").alias("person"), F.col("parent").alias("ancestor")).write.parquet(f"{found}/generations=1")
+    first = e.select(F.col("child").alias("person"), F.col("parent").alias("ancestor"))
+    if of is not None:
+        first = first.join(of.select("person"), "person", "left_semi")
+    first.write.parquet(f"{found}/generations=1")
     pairs = StructType([StructField("person", StringType()), StructField("ancestor", StringType()), StructField("generations", IntegerType())])
     generation = 1
     while True:
@@ -54,6 +58,27 @@ def ancestors(edges: DataFrame) -> DataFrame:
         fresh.write.parquet(f"{found}/generations={generation}")
 
 
+def related_parents(edges: DataFrame) -> DataFrame:
+    """``child``, ``ancestor``, ``edges``: children whose parents share an ancestor, with the nearest one.
+
+    A person's distance to a parent is the fewest edges leading up, 0 for the parent itself. The two
+    nearest of a child's distinct parents count, and ``edges`` is the sum of their distances; ties go
+    to the first name by its bytes. Only parents of children with several parents are walked up from.
+    Spark keeps the two nearest parents per task before it shuffles, so a child with very many parents is no hot spot.
+    """
+    e = distinct_edges(edges)
+    several = e.groupBy("child").agg(F.count(F.lit(1)).alias("parents")).filter("parents > 1").select("child")
+    pairs = _frozen(e.join(several, "child", "left_semi").select("child", F.col("parent").alias("person")))
+    parents = pairs.select("person").distinct()
+    above = ancestors(edges, of=parents).filter("person <> ancestor")
+    reach = above.unionByName(parents.select("person", F.col("person").alias("ancestor"), F.lit(0).alias("generations")))
+    nearest = Window.partitionBy("child", "ancestor").orderBy("generations")
+    two = pairs.join(reach, "person").withColumn("place", F.row_number().over(nearest)).filter("place <= 2")
+    shared = two.groupBy("child", "ancestor").agg(F.sum("generations").alias("edges"), F.max("place").alias("parents")).filter("parents = 2")
+    best = shared.groupBy("child").agg(F.min(F.struct("edges", "ancestor")).alias("best"))
+    return best.select("child", "best.ancestor", F.col("best.edges").cast("int").alias("edges"))
+
+
 def generations(edges: DataFrame) -> DataFrame:
     """``person``, ``generation``: 1 for persons without parents, else one more than the highest
     among the parents; null for persons on a cycle and everyone below them.

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lineworks.functions.text import field_split
+from lineworks.functions.text import caseless_key, field_split
 from lineworks.operators import graph
 from lineworks.operators.joins import path_counts, two_hop_join, weighted_edges
 from lineworks.operators.parse import drop_header_rows, parse_pairs
+from lineworks.session import scratch_path
 from lineworks.sources.sinks import tsv_sink_header, write_table
 from lineworks.sources.tables import raw_lines, unique_lines
 from lineworks.plans import sql_views as views
@@ -138,6 +139,39 @@ def edge_conflicts(spark: SparkSession, base: str) -> DataFrame:
     return stated.join(torn, "child", "left_semi").select("child", "parent", "lines", "archive_lines")
 
 
+def related_parents(spark: SparkSession, base: str) -> DataFrame:
+    """``child``, ``ancestor``, ``edges``: children whose parents are related, with the nearest ancestor these share."""
+    return graph.related_parents(edges(spark, base))
+
+
+def merge_spellings(stated: DataFrame) -> DataFrame:
+    """Edges between persons from edges between spellings: ``child``, ``parent``, ``lines``, ``archive_lines``.
+
+    Spellings that ``caseless_key`` makes equal are one person, shown by the spelling that most lines
+    use as child or parent (on a tie the first by its bytes). Keys are worked out once per distinct
+    spelling, and only spellings that have to change are joined back to the edges.
+    """
+    names = stated.select(F.explode(F.array("child", "parent")).alias("name"), (F.col("lines") + F.col("archive_lines")).alias("uses"))
+    names = names.groupBy("name").agg(F.sum("uses").alias("uses")).withColumn("key", caseless_key("name"))
+    shown = names.groupBy("key").agg(F.min(F.struct(-F.col("uses"), "name")).alias("top"), F.count(F.lit(1)).alias("spellings")).filter("spellings > 1")
+    changed = names.join(shown, "key").select("name", F.col("top.name").alias("shown")).filter("name <> shown")
+    for end in ("child", "parent"):
+        stated = stated.join(changed.withColumnRenamed("name", end), end, "left").withColumn(end, F.coalesce("shown", end)).drop("shown")
+    return stated.groupBy("child", "parent").agg(F.sum("lines").alias("lines"), F.sum("archive_lines").alias("archive_lines"))
+
+
+def run_merged_genealogy(spark: SparkSession, base: str, table: str) -> None:
+    """Writes the edges of both archives, with one spelling per person, as a Parquet table."""
+    write_table(merge_spellings(stated_edges(spark, base)), table)
+
+
+def merged_genealogy(spark: SparkSession, base: str) -> DataFrame:
+    """The table of ``run_merged_genealogy``, written to the session's scratch folder and read back."""
+    table = scratch_path(spark, "merged-genealogy")
+    run_merged_genealogy(spark, base, table)
+    return spark.read.parquet(table)
+
+
 def parent_fan_out(spark: SparkSession, base: str) -> DataFrame:
     """``person``, ``children``, ``parents``: distinct children and parents of every person."""
     e = graph.distinct_edges(edges(spark, base))
@@ -204,3 +238,12 @@ EDGE_CONFLICTS_SQL = (
     "SELECT child, parent, sum(own)::BIGINT AS lines, sum(1 - own)::BIGINT AS archive_lines FROM s "
     "WHERE child IN (SELECT child FROM s GROUP BY child HAVING count(DISTINCT parent) > 2) GROUP BY ALL"
 )
+
+# A parent is 0 edges from itself; a way round a cycle back to itself doesn't count.
+RELATED_PARENTS_SQL = (
+    f"WITH e AS (SELECT DISTINCT child, parent FROM ({views.EDGES})), "
+    f"up AS (SELECT * FROM ({ANCESTORS_SQL}) WHERE person <> ancestor UNION ALL SELECT DISTINCT parent, parent, 0 FROM e), "
+    "near AS (SELECT e.child, up.ancestor, list_sort(list(up.generations)) AS d FROM e JOIN up ON up.person = e.parent GROUP BY ALL) "
+    "SELECT child, ancestor, (d[1] + d[2])::INTEGER AS edges FROM near WHERE len(d) > 1 "
+    "QUALIFY row_number() OVER (PARTITION BY child ORDER BY d[1] + d[2], ancestor) = 1"
+)

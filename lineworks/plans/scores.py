@@ -121,6 +121,32 @@ def score_outliers(spark: SparkSession, base: str) -> DataFrame:
     return lines.join(outside, ["name", "score"]).select("file_id", "offset", "name", "score", "q1", "q3")
 
 
+def similar_pairs(names: DataFrame) -> DataFrame:
+    """``name``, ``other``, ``lines``, ``other_lines``: pairs of distinct names that differ by one code point.
+
+    Two names of equal length differ in one place when they agree once that place is left out; a name
+    is one shorter than another when it equals the other without one character. Both are equality
+    joins on hashes of the shortened names, so only names that are close ever meet.
+    """
+    places = F.expr("sequence(1, char_length(name))")
+    left_out = lambda *also: F.transform(places, lambda i: F.xxhash64(*[c(i) for c in also], F.concat(F.expr("name").substr(F.lit(1), i - 1), F.expr("name").substr(i + 1, F.char_length("name")))))
+    names = names.filter("name <> ''").select("name", "lines")
+    other = names.select(F.col("name").alias("other"), F.col("lines").alias("other_lines"))
+    gaps = names.select("name", "lines", F.explode(left_out(lambda i: i)).alias("key"))
+    replaced = gaps.join(gaps.select("key", F.col("name").alias("other"), F.col("lines").alias("other_lines")), "key").filter("name < other")
+    shortened = names.select("name", "lines", F.explode(F.array_distinct(left_out())).alias("key"))
+    removed = shortened.join(other.withColumn("key", F.xxhash64("other")), "key")
+    pairs = replaced.unionByName(removed).filter(F.levenshtein("name", "other", 1) == 1)
+    first, second = F.struct("name", "lines"), F.struct(F.col("other").alias("name"), F.col("other_lines").alias("lines"))
+    ordered = pairs.select(F.least(first, second).alias("a"), F.greatest(first, second).alias("b"))
+    return ordered.select("a.name", F.col("b.name").alias("other"), "a.lines", F.col("b.lines").alias("other_lines"))
+
+
+def similar_names(spark: SparkSession, base: str) -> DataFrame:
+    """Names that may be misspellings of each other, with the number of valid lines of each (see ``similar_pairs``)."""
+    return similar_pairs(load_scores(spark, base).groupBy("name").agg(F.count(F.lit(1)).alias("lines")))
+
+
 def approx_score_name_count(spark: SparkSession, base: str, lg_k: int = 16) -> DataFrame:
     """``names``: HyperLogLog estimate (2^lg_k registers, standard error 1.04 / 2^(lg_k/2), 0.4% by default) of the distinct names with a valid score."""
     valid = parse_scores(raw_lines(spark, base, SCORES), "line")
@@ -155,3 +181,11 @@ SCORE_OUTLIERS_SQL = (
     "SELECT file_id, \"offset\", name, score, q1, q3 FROM r JOIN q USING (name) "
     "WHERE score < q1 - 1.5 * (q3::BIGINT - q1) OR score > q3 + 1.5 * (q3::BIGINT - q1)"
 )
+
+SIMILAR_NAMES_SQL = (
+    f"WITH n AS (SELECT name, count(*)::BIGINT AS lines FROM ({views.VALID_SCORES}) GROUP BY name), "
+    "g AS (SELECT *, substr(name, 1, i - 1) AS head, substr(name, i + 1) AS tail FROM (SELECT *, unnest(range(1, length(name) + 1)) AS i FROM n)), "
+    "p AS (SELECT a.name AS x, b.name AS y FROM g a JOIN g b ON a.i = b.i AND a.head = b.head AND a.tail = b.tail AND a.name < b.name "
+    "UNION SELECT least(n.name, g.name), greatest(n.name, g.name) FROM n JOIN g ON n.name = g.head || g.tail) "
+    "SELECT x AS name, y AS other, a.lines, b.lines AS other_lines FROM p JOIN n a ON a.name = x JOIN n b ON b.name = y"
+)

@@ -17,10 +17,10 @@ JOBS = [
         (numbers, "load_numbers number_rejects ranked_sort number_value_counts number_summary range_shards "
                   "equal_count_shards number_quantiles approx_number_quantiles"),
         (scores, "load_scores score_rejects score_average score_summary score_average_ranked score_histogram "
-                 "score_median score_outliers merged_score_partials approx_score_name_count"),
+                 "score_median score_outliers similar_names merged_score_partials approx_score_name_count"),
         (genealogy, "load_edges edge_drops grandparents distinct_grandparents grandchild_counts great_grandparents "
                     "ancestors self_ancestors family_components family_sizes sibling_counts parent_fan_out "
-                    "family_generations edge_conflicts"),
+                    "family_generations edge_conflicts related_parents merged_genealogy"),
         (registry, "route_registry_lines factory_addresses factories_without_address factory_addresses_left "
                    "address_id_conflicts factories_per_address"),
         (landing, "current_listing late_files late_file_lines daily_landing_stats file_line_counts file_text_profile delivery_report"),

@@ -44,6 +44,7 @@ CASES = [
     (scores.score_histogram, scores.SCORE_HISTOGRAM_SQL),
     (scores.score_median, scores.SCORE_MEDIAN_SQL),
     (scores.score_outliers, scores.SCORE_OUTLIERS_SQL),
+    (scores.similar_names, scores.SIMILAR_NAMES_SQL),
     (scores.merged_score_partials, scores.SCORE_AVERAGE_SQL),
     (genealogy.load_edges, genealogy.LOAD_EDGES_SQL),
     (genealogy.edge_drops, genealogy.EDGE_DROPS_SQL),
@@ -56,6 +57,7 @@ CASES = [
     (genealogy.sibling_counts, genealogy.SIBLING_COUNTS_SQL),
     (genealogy.family_generations, genealogy.FAMILY_GENERATIONS_SQL),
     (genealogy.edge_conflicts, genealogy.EDGE_CONFLICTS_SQL),
+    (genealogy.related_parents, genealogy.RELATED_PARENTS_SQL),
     (genealogy.parent_fan_out, genealogy.PARENT_FAN_OUT_SQL),
     (registry.route_registry_lines, registry.ROUTE_REGISTRY_LINES_SQL),
     (registry.factory_addresses, registry.FACTORY_ADDRESSES_SQL),
