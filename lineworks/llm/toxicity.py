@@ -51,14 +51,17 @@ class Model:
     weights: np.ndarray
     bias: float
 
+    def probability(self, features: np.ndarray) -> float:
+        if not hasattr(self, "_dense"):
+            self._dense = np.zeros(FEATURES, np.float32)
+            self._dense[self.features] = self.weights
+        return float(1 / (1 + np.exp(-np.clip(self.bias + self._dense[features].sum(), -30, 30))))
+
     def scores(self, texts: list[bytes]) -> list[float]:
-        dense = np.zeros(FEATURES, np.float32) if not hasattr(self, "_dense") else self._dense
-        dense[self.features] = self.weights
-        self._dense = dense
-        return [float(1 / (1 + np.exp(-np.clip(self.bias + dense[f].sum(), -30, 30)))) for f in text_features(texts)]
+        return [self.probability(f) for f in text_features(texts)]
 
 
-def train(examples: list[tuple[np.ndarray, int]], epochs: int = 5, alpha: float = 1.0, beta: float = 1.0, l1: float = 8.0, l2: float = 0.1, rare_weight: float = 4.0) -> Model:
+def train(examples: list[tuple[np.ndarray, int]], epochs: int = 5, alpha: float = 1.0, beta: float = 1.0, l1: float = 32.0, l2: float = 0.1, rare_weight: float = 4.0) -> Model:
     """FTRL-proximal over the examples in the given order. The bias is a coordinate without L1 penalty.
 
     Examples with label 1 count ``rare_weight`` times, as they are few."""
@@ -84,6 +87,20 @@ def train(examples: list[tuple[np.ndarray, int]], epochs: int = 5, alpha: float
     return Model(used, all_weights[used].astype(np.float32), float(all_weights[-1]))
 
 
+def validated_f1(examples: list[tuple[np.ndarray, int]], folds: int = 4, **settings: float) -> float:
+    """How well models trained with ``settings`` find the toxic examples they have not seen: F1 at the
+    threshold over all examples, each scored by the model of the other folds. Use it to choose penalties
+    without touching held-out documents. 0 if no toxic example is found."""
+    hits = alarms = 0
+    for fold in range(folds):
+        model = train([e for i, e in enumerate(examples) if i % folds != fold], **settings)
+        for features, label in examples[fold::folds]:
+            if model.probability(features) >= THRESHOLD:
+                alarms += 1
+                hits += label
+    return 2 * hits / max(1, alarms + sum(label for _, label in examples))
+
+
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", rows: int = TRAINING_ROWS) -> Model:
     """A model of at most ``rows`` labelled documents, those whose identifiers hash lowest. Null labels are left out.
     Without any labelled document every score is 0.5."""

@@ -43,6 +43,17 @@ def test_toxic_texts_score_higher_on_held_out_rows(spark):
     assert all(r["predicted"] in (0, 1) for r in toxicity.score(docs, toxicity.fit(docs.limit(0), docs.limit(0))).collect())
 
 
+def test_validation_scores_only_examples_that_a_model_has_not_seen():
+    rng = random.Random(4)
+    labels = [int(i % 4 == 0) for i in range(200)]
+    # Made-up texts: a telling word, or one word of its own per text, which only memory could use.
+    telling = toxicity.text_features([f"{'vile' if y else 'mild'} w{rng.randrange(20)}".encode() for y in labels])
+    unique = toxicity.text_features([f"own{i * 7919}".encode() for i in range(200)])
+    assert toxicity.validated_f1(list(zip(telling, labels)), l1=1.0) == 1.0
+    assert toxicity.validated_f1(list(zip(unique, labels)), l1=1.0) < 0.3
+    assert toxicity.validated_f1([]) == 0
+
+
 def test_fingerprints_select_rightmost_minima_and_match_shared_runs(spark):
     rng = random.Random(3)
     words = [f"w{rng.randrange(50)}" for _ in range(300)]
