@@ -45,7 +45,7 @@ def test_toxic_texts_score_higher_on_held_out_rows(spark):
 
 def test_validation_scores_only_examples_that_a_model_has_not_seen():
     rng = random.Random(4)
-    labels = [int(i % 4 == 0) for i in range(200)]
+    labels = [int(rng.random() < 0.25) for _ in range(200)]
     # Made-up texts: a telling word, or one word of its own per text, which only memory could use.
     telling = toxicity.text_features([f"{'vile' if y else 'mild'} w{rng.randrange(20)}".encode() for y in labels])
     unique = toxicity.text_features([f"own{i * 7919}".encode() for i in range(200)])
