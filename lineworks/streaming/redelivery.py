@@ -1,6 +1,6 @@
 """Loads a landing folder that is delivered again, replacing the lines of changed files only.
 
-Files are told apart by content: their size and hashes over all lines with their places. The lines of
+Files are told apart by content: their size and a hash of all their bytes. The lines of
 new and changed files go to a folder of their own. One small file of the manifest then publishes the
 delivery. Readers take each file's lines from the load that the manifest names last, so a file
 never shows old and new lines together. What a stopped load leaves behind is never read.
@@ -16,34 +16,39 @@ from pyspark.sql import functions as F
 from lineworks.session import scratch_path
 from lineworks.sources.sinks import append_table, write_table
 from lineworks.sources.tables import read_if_exists
-from lineworks.sources.text import list_files, read_text_lines, relative_path
+from lineworks.sources.text import literal_path, read_text_lines, read_whole_files, relative_path
 
-MANIFEST = "path string, size long, low long, high decimal(38,0), run string, delivery int"
-CONTENT = ["path", "size", "low", "high"]
+MANIFEST = "path string, size long, digest string, run string, delivery int"
+CONTENT = ["path", "size", "digest"]
+# Files up to so many bytes are hashed whole.
+WHOLE = 16 << 20
 
 
-def fingerprints(spark: SparkSession, landing: str) -> DataFrame:
-    """``path``, ``size``, ``low`` and ``high`` of every file with content; equal only for equal bytes.
+def fingerprints(spark: SparkSession, landing: str, whole: int = WHOLE) -> DataFrame:
+    """``path``, ``size`` and ``digest`` of every file with content; equal only for equal bytes.
 
-    The hashes are sums over lines, so a large file is hashed by many tasks.
+    A file of more than ``whole`` bytes is hashed by many tasks: its digest is made of sums over its lines and their places.
     """
-    lines = read_text_lines(spark, landing, root=landing)
-    hashes = lines.groupBy("path").agg(
-        F.bit_xor(F.xxhash64("offset", "line")).alias("low"), F.sum(F.xxhash64("line", "offset").cast("decimal(38,0)")).cast("decimal(38,0)").alias("high")
-    )
-    sizes = list_files(spark, landing).select(relative_path(F.col("path"), landing).alias("path"), "size")
-    return sizes.join(hashes, "path").select(*CONTENT)
+    files = read_whole_files(spark, landing).select(relative_path(F.col("path"), landing).alias("path"), F.col("length").alias("size"), "content")
+    small = files.filter(F.col("size").between(1, whole)).select("path", "size", F.sha2("content", 256).alias("digest"))
+    sizes = files.filter(F.col("size") > whole).select("path", "size")
+    large = [literal_path(landing.rstrip("/") + r["path"]) for r in sizes.select("path").collect()]
+    if not large:
+        return small
+    low, high = F.bit_xor(F.xxhash64("offset", "line")), F.sum(F.xxhash64("line", "offset").cast("decimal(38,0)"))
+    hashes = read_text_lines(spark, large, root=landing).groupBy("path").agg(F.concat_ws(" ", low.cast("string"), high.cast("string")).alias("digest"))
+    return small.unionByName(sizes.join(hashes, "path"))
 
 
 def read_manifest(spark: SparkSession, table: str) -> DataFrame:
     """All published rows; empty before the first delivery."""
-    manifest = read_if_exists(spark, f"{table.rstrip('/')}/manifest")
-    return spark.createDataFrame([], MANIFEST) if manifest is None else manifest
+    path = f"{table.rstrip('/')}/manifest"
+    return spark.createDataFrame([], MANIFEST) if read_if_exists(spark, path) is None else spark.read.schema(MANIFEST).parquet(path)
 
 
 def _loaded(spark: SparkSession, table: str) -> DataFrame:
     """The last published row of every file that has lines."""
-    last = read_manifest(spark, table).groupBy("path").agg(F.max_by(F.struct("size", "low", "high", "run", "delivery"), "delivery").alias("last"))
+    last = read_manifest(spark, table).groupBy("path").agg(F.max_by(F.struct("size", "digest", "run", "delivery"), "delivery").alias("last"))
     return last.select("path", "last.*").filter("run is not null")
 
 
@@ -66,7 +71,9 @@ def load_delivery(spark: SparkSession, landing: str, table: str) -> int:
     n = published.count()
     if not n:
         return 0
-    lines = read_text_lines(spark, landing, root=landing).join(published.filter("run is not null").select("path"), "path", "left_semi")
+    # Only names reach the driver, where the reader needs them as its input list.
+    names = [literal_path(landing.rstrip("/") + r["path"]) for r in published.filter("run is not null").select("path").collect()]
+    lines = read_text_lines(spark, names, root=landing)
     append_table(lines.withColumn("run", F.lit(run)), f"{table.rstrip('/')}/lines", ["run"])
     # Gone files keep the number of the delivery that took them away.
     number = (read_manifest(spark, table).agg(F.max("delivery")).first()[0] or 0) + 1

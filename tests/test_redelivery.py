@@ -55,3 +55,15 @@ def test_a_stop_before_publishing_leaves_the_old_lines(spark, tmp_path, monkeypa
     monkeypatch.setattr(redelivery, "append_table", append)
     redelivery.load_delivery(spark, second, table)
     assert rows(spark, table) == [("/a/f.txt", 0, "new", 2)]
+
+
+def test_small_files_are_hashed_without_a_shuffle_and_large_ones_by_lines(spark, tmp_path):
+    # Made up: the second folder holds the same lines, two of them in another order.
+    first = deliver(tmp_path / "1", {"a/f.txt": b"x\ny\n", "a/g [1].txt": b"1\n2\n3\n", "a/none.txt": b""})
+    second = deliver(tmp_path / "2", {"a/f.txt": b"x\ny\n", "a/g [1].txt": b"2\n1\n3\n"})
+    assert "Exchange" not in redelivery.fingerprints(spark, first)._jdf.queryExecution().executedPlan().toString()
+    for whole in (0, 4, 100):
+        one, two = ({r.path: (r["size"], r.digest) for r in redelivery.fingerprints(spark, root, whole).collect()} for root in (first, second))
+        assert set(one) == set(two) == {"/a/f.txt", "/a/g [1].txt"}
+        assert one["/a/f.txt"] == two["/a/f.txt"]
+        assert one["/a/g [1].txt"] != two["/a/g [1].txt"]
