@@ -99,3 +99,18 @@ def test_shard_order_follows_from_the_values_alone(spark):
     df = spark.createDataFrame([(v,) for v in values], "value int")
     first, again = (sorted(tuple(r) for r in shard_order(df.repartition(n)).collect()) for n in (3, 11))
     assert first == again and len(set(first)) == len(values)
+
+
+def test_folders_are_listed_in_few_tasks(spark, tmp_path):
+    for i in range(40):  # more names than Spark lists without a job
+        (tmp_path / f"{i}.txt").write_text(f"{i}\n")
+    limit = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, tracker = spark.conf.get(limit), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("listing", "")
+    try:
+        read_text_lines(spark, [str(tmp_path / f"{i}.txt") for i in range(40)])
+        stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and max(s.numTasks for s in stages) <= spark.sparkContext.defaultParallelism
+    assert spark.conf.get(limit) == before
