@@ -27,7 +27,7 @@ from lineworks.functions.text import words
 from lineworks.operators.parse import parse_scores, score_rejects
 from lineworks.sources.sinks import append_table, write_table
 from lineworks.sources.tables import read_if_exists
-from lineworks.sources.text import decoded_path
+from lineworks.sources.text import LISTING_TASKS, decoded_path
 
 # Far beyond any landing delay: older files must still count.
 MAX_FILE_AGE = "36500d"
@@ -59,11 +59,11 @@ def _changelog_writer(table: str):
     return write
 
 
-def state_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
-    """The session a stateful query is built in.
+def state_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """The session a streaming query is built in.
 
-    It is a child session that copies the caller's settings and keeps state in RocksDB, leaving
-    the caller's session unchanged. A stateful query fixes its number of state partitions at its
+    It is a child session that copies the caller's settings, keeps state in RocksDB and lists the
+    landing folder with one task for each core, leaving the caller's session unchanged. A stateful query fixes its number of state partitions at its
     first start (later restarts read it from the checkpoint); ``state_partitions`` sets it.
     """
     child = spark.newSession()
@@ -71,6 +71,7 @@ def state_session(spark: SparkSession, state_partitions: int | None) -> SparkSes
         if key.startswith("spark.sql.") and child.conf.isModifiable(key) and child.conf.get(key, None) != value:
             child.conf.set(key, value)
     child.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    child.conf.set(LISTING_TASKS, str(min(int(child.conf.get(LISTING_TASKS)), spark.sparkContext.defaultParallelism)))
     if state_partitions is not None:
         child.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     return child
@@ -153,7 +154,7 @@ def start_score_totals(
 
 def start_score_rejects(spark: SparkSession, landing: str, out: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Sets aside non-empty lines that are not valid scores, with their file path."""
-    bad = score_rejects(landing_stream(spark, landing), "line").select("path", "line")
+    bad = score_rejects(landing_stream(state_session(spark), landing), "line").select("path", "line")
     return _start(bad, checkpoint, available_now, path=out)
 
 

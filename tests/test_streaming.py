@@ -134,3 +134,10 @@ def test_compaction_keeps_totals_and_restarts(spark, tmp_path):
     assert arrive("c.txt", "a c\n") == {"a": 2, "b": 2, "c": 2}
     landing.compact(spark, totals)
     assert arrive("d.txt", "d\n") == {"a": 2, "b": 2, "c": 2, "d": 1}
+
+
+def test_streams_list_their_folder_in_few_tasks(spark):
+    limit = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(limit)
+    assert int(landing.state_session(spark).conf.get(limit)) <= spark.sparkContext.defaultParallelism < int(before)
+    assert spark.conf.get(limit) == before
