@@ -31,7 +31,7 @@ from lineworks.llm.workers import send_library
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # Texts are worked through in blocks of about this many characters, words in blocks of this many bytes.
-TEXT_BLOCK = 2_000_000
+TEXT_BLOCK = 400_000
 WORD_BLOCK = 200_000
 # Merge steps per query. Longer words go on from where they stopped, which bounds the rows of one query.
 STEPS = 48

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from lineworks.llm.hashing import blocks, shingle_sets
 from lineworks.operators.graph import connected_components
-from lineworks.llm.workers import send_library
+from lineworks.llm.workers import send_library, small_batches
 from lineworks.session import scratch_path
 
 # N-gram frequencies are counted in this many hashed counters, which every task gets a copy of.
@@ -72,7 +72,8 @@ def bits_apart(x: Column, y: Column) -> Column:
 
 def _stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
@@ -83,7 +84,7 @@ def frequencies(texts: DataFrame, width: int) -> np.ndarray:
         totals = np.zeros(COUNTERS, np.uint32)
         for _, raw in blocks(batches, 1):
             grams = np.concatenate(shingle_sets(raw, width))
-            totals += np.bincount((grams % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS).astype(np.uint32)
+            np.add.at(totals, (grams % np.uint64(COUNTERS)).astype(np.int64), 1)
         if totals.any():
             slices = totals.reshape(-1, SLICE)
             yield pa.record_batch([pa.array(range(len(slices)), pa.int32()), pa.array([s.tobytes() for s in slices])], names=["slice", "counts"])
@@ -99,7 +100,8 @@ def frequencies(texts: DataFrame, width: int) -> np.ndarray:
         )
 
     schema = "slice int, counts binary"
-    rows = texts.mapInArrow(count, schema).repartition(COUNTERS // SLICE, "slice").mapInArrow(add, schema).collect()
+    with small_batches(texts.sparkSession):
+        rows = texts.mapInArrow(count, schema).repartition(COUNTERS // SLICE, "slice").mapInArrow(add, schema).collect()
     totals = np.zeros((COUNTERS // SLICE, SLICE), np.uint32)
     for row in rows:
         totals[row["slice"]] = np.frombuffer(row["counts"], np.uint32)
