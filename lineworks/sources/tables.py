@@ -60,10 +60,10 @@ def listing(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "landed_files").distinct()
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    """A Parquet table, or None when nothing was written at ``path`` yet."""
+def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
+    """A Parquet table, or None when nothing was written at ``path`` yet. With ``schema``, Spark opens no file to find it out."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except Exception as exc:
         if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
             return None

@@ -19,7 +19,6 @@ from lineworks.sources.tables import read_if_exists
 from lineworks.sources.text import literal_path, read_text_lines, read_whole_files, relative_path
 
 MANIFEST = "path string, size long, digest string, run string, delivery int"
-CONTENT = ["path", "size", "digest"]
 # Files up to so many bytes are hashed whole.
 WHOLE = 16 << 20
 
@@ -42,8 +41,8 @@ def fingerprints(spark: SparkSession, landing: str, whole: int = WHOLE) -> DataF
 
 def read_manifest(spark: SparkSession, table: str) -> DataFrame:
     """All published rows; empty before the first delivery."""
-    path = f"{table.rstrip('/')}/manifest"
-    return spark.createDataFrame([], MANIFEST) if read_if_exists(spark, path) is None else spark.read.schema(MANIFEST).parquet(path)
+    manifest = read_if_exists(spark, f"{table.rstrip('/')}/manifest", MANIFEST)
+    return spark.createDataFrame([], MANIFEST) if manifest is None else manifest
 
 
 def _loaded(spark: SparkSession, table: str) -> DataFrame:
@@ -52,34 +51,39 @@ def _loaded(spark: SparkSession, table: str) -> DataFrame:
     return last.select("path", "last.*").filter("run is not null")
 
 
+def changes(delivered: DataFrame, loaded: DataFrame) -> DataFrame:
+    """``path``, ``size``, ``digest`` and ``gone`` of the files that are new, changed or no longer ``delivered``.
+
+    One join finds all of them, so each file is hashed once and the manifest is read once.
+    """
+    new, old = (files.select("path", F.struct("size", "digest").alias(name)) for files, name in ((delivered, "new"), (loaded, "old")))
+    differing = new.join(old, "path", "full").filter(~F.col("new").eqNullSafe(F.col("old")))
+    return differing.select("path", F.coalesce("new", "old").alias("content"), F.col("new").isNull().alias("gone")).select("path", "content.*", "gone")
+
+
 def load_delivery(spark: SparkSession, landing: str, table: str) -> int:
     """Brings ``table`` in line with the folder ``landing``; returns the number of files that were new, changed or gone.
 
     The folder is taken as a whole: files that are gone or empty now lose their lines. Loading the same
     delivery again changes nothing. After a stop, call it again.
     """
-    path = scratch_path(spark, "delivered-files")
-    write_table(fingerprints(spark, landing), path)
-    delivered, loaded = spark.read.parquet(path), _loaded(spark, table)
-    changed = delivered.join(loaded, CONTENT, "left_anti")
-    gone = loaded.join(delivered, "path", "left_anti").select(*CONTENT)
     run = uuid.uuid4().hex
-    published = changed.withColumn("run", F.lit(run)).unionByName(gone.withColumn("run", F.lit(None).cast("string")))
     path = scratch_path(spark, "changed-files")
-    write_table(published, path)
-    published = spark.read.parquet(path)
-    n = published.count()
-    if not n:
-        return 0
+    found = changes(fingerprints(spark, landing), _loaded(spark, table))
+    write_table(found.select("path", "size", "digest", F.when(~F.col("gone"), F.lit(run)).alias("run")), path)
+    published = spark.read.schema("path string, size long, digest string, run string").parquet(path)
     # Only names reach the driver, where the reader needs them as its input list.
-    names = [literal_path(landing.rstrip("/") + r["path"]) for r in published.filter("run is not null").select("path").collect()]
+    rows = published.select("path", F.col("run").isNull().alias("gone")).collect()
+    if not rows:
+        return 0
+    names = [literal_path(landing.rstrip("/") + r["path"]) for r in rows if not r["gone"]]
     lines = read_text_lines(spark, names, root=landing)
     append_table(lines.withColumn("run", F.lit(run)), f"{table.rstrip('/')}/lines", ["run"])
     # Gone files keep the number of the delivery that took them away.
     number = (read_manifest(spark, table).agg(F.max("delivery")).first()[0] or 0) + 1
     # One part file, so the delivery is published as a whole or not at all.
     append_table(published.withColumn("delivery", F.lit(number)).coalesce(1), f"{table.rstrip('/')}/manifest")
-    return n
+    return len(rows)
 
 
 def read_delivered(spark: SparkSession, table: str) -> DataFrame:

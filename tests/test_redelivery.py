@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from lineworks.sources.text import read_whole_files
 from lineworks.streaming import redelivery
 
 
@@ -67,3 +68,22 @@ def test_small_files_are_hashed_without_a_shuffle_and_large_ones_by_lines(spark,
         assert set(one) == set(two) == {"/a/f.txt", "/a/g [1].txt"}
         assert one["/a/f.txt"] == two["/a/f.txt"]
         assert one["/a/g [1].txt"] != two["/a/g [1].txt"]
+
+
+def test_one_join_finds_new_changed_and_gone_files(spark, tmp_path):
+    columns = "path string, size long, digest string"
+    # Made up: /d has the old size and another digest, /e the old digest and another size.
+    old = spark.createDataFrame([("/a", 1, "x"), ("/b", 1, "x"), ("/d", 1, "x"), ("/e", 1, "x")], columns)
+    new = spark.createDataFrame([("/a", 1, "x"), ("/c", 2, "y"), ("/d", 1, "y"), ("/e", 2, "x")], columns)
+    found = redelivery.changes(new, old)
+    assert sorted(map(tuple, found.collect())) == [("/b", 1, "x", True), ("/c", 2, "y", False), ("/d", 1, "y", False), ("/e", 2, "x", False)]
+    assert redelivery.changes(new, old.limit(0)).count() == 4
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and plan.count("LogicalRDD") == 2
+
+
+def test_files_are_chosen_by_size_before_tasks_start(spark, tmp_path):
+    root = deliver(tmp_path / "1", {"a/f.txt": b"x\ny\n", "a/g.txt": b"1\n"})
+    files = read_whole_files(spark, root)
+    assert files.filter("length > 4").rdd.getNumPartitions() == 0
+    assert [(r.path[-6:], r.length) for r in files.filter("length > 2").collect()] == [("/f.txt", 4)]
