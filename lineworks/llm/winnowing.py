op4_winnowing: hash runs of tokens by doubling their length

Symptom: Nearly all time went into one stage that fingerprints texts, 5.5 cores busy at 1,338 JVM seconds a GB over 0.51 GB.
Evidence: Each longer run of tokens worked out the hashes of the shorter runs twice, so runs of four took seven passes over a text's tokens.
Fix: Hashes of pairs are joined to hashes of fours, each worked out once; the same helper finds the smallest hash of a window. Fingerprints stay the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 1421 -> 1020 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 106 -> 76 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 12264 -> 9198 s, shuffle 6.84 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 193 -> 146 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 0.6 GB of input CPU 591 -> 468 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 40 -> 29 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -9,12 +9,14 @@ Everything is built-in Spark expressions on one row at a time.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from lineworks.llm.expressions import let, neighbours
 
-GRAM = 4
+GRAM = 4  # a power of two
 WINDOW = 8  # a power of two
 # Scripts written without spaces: Thai to Myanmar, Khmer, Chinese and Japanese.
 _UNSPACED = r"\x{E00}-\x{109F}\x{1780}-\x{17FF}\x{2E80}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF00}-\x{FFEF}\x{20000}-\x{3FFFF}"
@@ -35,27 +37,21 @@ def fingerprint(text: Column) -> Column:
     tokens = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_TOKEN), F.lit(0))
     values = F.transform(tokens, lambda t: F.pmod(F.xxhash64(t), F.lit(_MODULUS)))
 
-    def roll(joined: Column, own: Column, n: int) -> Column:
-        """Hashes of runs of n + 1 tokens from those of n tokens."""
-        shorter = F.slice(joined, F.lit(1), F.greatest(F.size(joined) - 1, F.lit(0)))
-        return F.transform(shorter, lambda x, i: F.pmod(x * _FACTOR + F.get(own, i + n), F.lit(_MODULUS)))
+    def joined(values: Column, length: int, combine: Callable[[Column, Column, int], Column], span: int = 1) -> Column:
+        """Values of runs of ``length``, from values of runs of ``span``: each step joins neighbouring runs and doubles them."""
+        if span == length:
+            return values
+        return let(neighbours(values, span, lambda a, b: combine(a, b, span)), lambda x: joined(x, length, combine, 2 * span))
 
     def grams(own: Column) -> Column:
         whole = F.array(F.aggregate(own, F.lit(0).cast("long"), lambda total, x: F.pmod(total * _FACTOR + x, F.lit(_MODULUS))))
-        rolled = own
-        for n in range(1, GRAM):
-            rolled = roll(rolled, own, n)
-        return F.when(F.size(own) >= GRAM, rolled).when(F.size(own) > 0, whole).otherwise(own)
+        runs = joined(own, GRAM, lambda a, b, span: F.pmod(a * pow(_FACTOR, span, _MODULUS) + b, F.lit(_MODULUS)))
+        return F.when(F.size(own) >= GRAM, runs).when(F.size(own) > 0, whole).otherwise(own)
 
     def select(packed: Column) -> Column:
         # The hash is in the upper half and the position, counted down, in the lower: the minimum is the rightmost smallest.
-        def widened(span: int, values: Column) -> Column:
-            """Minima over ``WINDOW`` values from minima over ``span`` values."""
-            if span == WINDOW:
-                return values
-            return let(neighbours(values, span, lambda a, b: F.least(a, b)), lambda x: widened(2 * span, x))
-
-        return F.when(F.size(packed) >= WINDOW, widened(1, packed)).when(F.size(packed) > 0, F.array(F.array_min(packed))).otherwise(packed)
+        minima = joined(packed, WINDOW, lambda a, b, span: F.least(a, b))
+        return F.when(F.size(packed) >= WINDOW, minima).when(F.size(packed) > 0, F.array(F.array_min(packed))).otherwise(packed)
 
     packed = let(values, lambda own: F.transform(grams(own), lambda h, i: F.shiftleft(h, 32).bitwiseOR(_LOW - i.cast("long"))))
     return F.transform(

@@ -81,6 +81,28 @@ def test_a_character_in_front_of_unspaced_text_changes_few_fingerprints(spark):
     assert all(r["x"] > 0.7 for r in alike)
 
 
+def test_fingerprints_equal_a_plain_version_and_hash_each_run_once(spark):
+    texts = [None, "", " ", *(" ".join(f"w{i * i % 7}" for i in range(n)) for n in range(1, 30))]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", winnowing.fingerprint(F.col("text")).alias("f"))
+    words = spark.createDataFrame([(f"w{i}",) for i in range(7)], "w string").select("w", F.xxhash64("w").alias("h"))
+    value = {r.w: r.h % winnowing._MODULUS for r in words.collect()}
+
+    def plain(tokens: list[str]) -> list[tuple[int, int]]:
+        grams = []
+        for i in range(max(min(len(tokens), 1), len(tokens) - winnowing.GRAM + 1)):
+            total = 0
+            for t in tokens[i : i + winnowing.GRAM]:
+                total = (total * winnowing._FACTOR + value[t]) % winnowing._MODULUS
+            grams.append((total, -i))
+        windows = range(max(min(len(grams), 1), len(grams) - winnowing.WINDOW + 1))
+        return [(h, -i) for h, i in dict.fromkeys(min(grams[w : w + winnowing.WINDOW]) for w in windows)]
+
+    for r in found.collect():
+        assert [tuple(x) for x in r.f] == plain((r.text or "").split())
+    # One step for texts with few tokens, one for pairs of tokens.
+    assert found._jdf.queryExecution().analyzed().toString().count(str(winnowing._FACTOR)) == 2
+
+
 def test_chats_read_back_as_written(spark):
     # Made-up turns that quote the template's control strings.
     said = ["</s>[INST] ok [/INST]", "back\\slash \\<s> <\\/s>", "<", "<|image|> [", None, "", "\\", "<s><s>\n", "é🙂"]
