@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql.utils import AnalysisException
 
 from lineworks.plans.numbers import read_sharded_sorted, shard_order, write_sharded_sorted
+from lineworks.sources import text
 from lineworks.sources.sinks import tsv_sink, tsv_sink_header
 from lineworks.sources.text import read_text_lines
 
@@ -21,7 +22,9 @@ def test_offsets_paths_and_empty_lines(spark, tmp_path):
     assert got == [("/b.txt", 0, "ab"), ("/b.txt", 3, "x"), ("/x y/é+1.txt", 0, "l1"), ("/x y/é+1.txt", 3, ""), ("/x y/é+1.txt", 4, "l3 é")]
 
 
-def test_offsets_across_splits(spark, tmp_path):
+@pytest.mark.parametrize("one_pass", [text.ONE_PASS, 1000])
+def test_offsets_across_splits(spark, tmp_path, monkeypatch, one_pass):
+    monkeypatch.setattr(text, "ONE_PASS", one_pass)
     lines = [("w" * (i % 37)) + str(i) for i in range(20000)]
     path = tmp_path / "big.txt"
     path.write_text("".join(x + "\n" for x in lines), encoding="utf-8")
@@ -38,6 +41,21 @@ def test_offsets_across_splits(spark, tmp_path):
     assert got == expected
 
 
+def test_only_large_files_are_read_twice(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(text, "ONE_PASS", 10)
+    (tmp_path / "small.txt").write_bytes(b"a\n\nb")
+    assert _scans(read_text_lines(spark, str(tmp_path))) == 1
+    (tmp_path / "large.txt").write_bytes(b"0123\n5678\n\nx\n")
+    both = read_text_lines(spark, str(tmp_path), root=str(tmp_path))
+    assert _scans(both) == 3
+    large = [("/large.txt", 0, "0123"), ("/large.txt", 5, "5678"), ("/large.txt", 10, ""), ("/large.txt", 11, "x")]
+    assert sorted(map(tuple, both.collect())) == [*large, ("/small.txt", 0, "a"), ("/small.txt", 2, ""), ("/small.txt", 3, "b")]
+
+
+def _scans(df) -> int:
+    return df._jdf.queryExecution().executedPlan().toString().count("FileScan text")
+
+
 def test_tsv_sinks(spark, tmp_path):
     df = spark.createDataFrame([("a,\"b\"\\", 1), ("t ", None)], "k string, v long")
     out = str(tmp_path / "t")
